@@ -22,7 +22,7 @@ def java_string_hash(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     hexed = F.hex(F.encode(col, "UTF-16BE"))
     units = F.transform(
-        F.sequence(F.lit(0), F.length(hexed) / 4 - 1),
+        F.sequence(F.lit(0), F.floor(F.length(hexed) / 4).cast("int") - 1),
         lambda i: F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("bigint"),
     )
     folded = F.aggregate(

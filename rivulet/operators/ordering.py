@@ -158,7 +158,7 @@ def running_aggregates(
     joined = join_on_keys(local, carry, part)
     for name in names:
         joined = joined.withColumn(name, _combine(aggs[name][0], F.col(f"_rv_l_{name}"), F.col(f"_rv_c_{name}")))
-    drop = [c for c in joined.columns if c.startswith("_rv_")]
+    drop = [c for c in joined.columns if c.startswith("_rv_") and c not in aggs]
     return joined.drop(*drop)
 
 
