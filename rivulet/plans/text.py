@@ -132,3 +132,19 @@ SELECT coalesce(l.pair_no, r.pair_no) AS pair_no, coalesce(l.position, r.positio
 FROM (SELECT * FROM placed WHERE is_left) l FULL OUTER JOIN (SELECT * FROM placed WHERE NOT is_left) r
   ON l.pair_no = r.pair_no AND l.position = r.position
 """
+
+
+def stream_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running count of each word over a stream of text lines; returns the final counts.
+
+    Counts are updated per micro-batch (update mode) and recorded as a
+    changelog; the latest count per word is the result.
+    """
+    from rivulet.session import workspace
+    from rivulet.streaming import runner
+    from rivulet.streaming.sources import stream_table
+
+    out = out_dir or workspace(spark, "stream_word_count")
+    counts = word_counts(stream_table(spark, data_dir, "text_lines"), "line")
+    runner.changelog(counts, out, "update")
+    return runner.latest_by_key(spark, out, counts.schema, ["word"])
