@@ -123,20 +123,22 @@ def running_aggregates(
     df: DataFrame,
     keys: Sequence[str],
     order_cols: Sequence[str],
-    aggs: dict[str, tuple[str, Column]],
+    aggs: dict[str, tuple],
     exclusive: bool = False,
     ties_share: bool = False,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Running aggregates per key in the order ``order_cols``.
 
-    ``aggs`` maps an output name to ``(kind, expression)`` with kind one of
-    ``sum``, ``count`` (non-null values), ``max`` and ``min``.  The frame is
-    every earlier row and, unless ``exclusive``, the row itself; with
-    ``ties_share`` rows equal on ``order_cols[0]`` share one frame (a RANGE
-    frame).  ``order_cols[0]`` must be integral.  Results are exact: each
-    bucket is aggregated by a window and the totals of earlier buckets are
-    added from a per-bucket summary.
+    ``aggs`` maps an output name to ``(kind, expression)`` or
+    ``(kind, expression, frame)`` with kind one of ``sum``, ``count``
+    (non-null values), ``max`` and ``min``.  The frame is every earlier row
+    and, unless ``exclusive``, the row itself.  With frame ``range`` (or
+    ``ties_share`` as the default) rows equal on ``order_cols[0]`` share one
+    result (a RANGE frame); ``rows`` frames count rows one by one.  All
+    frames are computed in the same pass.  ``order_cols[0]`` must be
+    integral.  Results are exact: each bucket is aggregated by a window and
+    the totals of earlier buckets are added from a per-bucket summary.
     """
     staged = order_buckets(df, keys, order_cols[0], rows_per_bucket)
     part = list(keys) + [BUCKET]
@@ -144,14 +146,18 @@ def running_aggregates(
     for name in names:
         staged = staged.withColumn(f"_rv_v_{name}", aggs[name][1])
     end = -1 if exclusive else 0
-    if ties_share:
-        w = Window.partitionBy(*part).orderBy(order_cols[0]).rangeBetween(Window.unboundedPreceding, end)
-    else:
-        w = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
-    local = staged
-    for name in names:
-        kind = aggs[name][0]
-        local = local.withColumn(f"_rv_l_{name}", _LOCAL[kind](f"_rv_v_{name}").over(w))
+    windows = {
+        "range": Window.partitionBy(*part).orderBy(order_cols[0]).rangeBetween(Window.unboundedPreceding, end),
+        "rows": Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end),
+    }
+    default_frame = "range" if ties_share else "rows"
+    local = staged.select(
+        "*",
+        *[
+            _LOCAL[aggs[n][0]](f"_rv_v_{n}").over(windows[aggs[n][2] if len(aggs[n]) > 2 else default_frame]).alias(f"_rv_l_{n}")
+            for n in names
+        ],
+    )
     summary = staged.groupBy(*part).agg(*[_LOCAL[aggs[n][0]](f"_rv_v_{n}").alias(f"_rv_s_{n}") for n in names])
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*part, *[_CARRY[aggs[n][0]](f"_rv_s_{n}").over(earlier).alias(f"_rv_c_{n}") for n in names])

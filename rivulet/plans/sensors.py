@@ -34,9 +34,14 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
     return readings.dropDuplicates(["seq"])
 
 
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The de-duplicated readings."""
-    return dedup_readings(_raw(spark, data_dir))
+def readings(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+    """The de-duplicated readings.
+
+    With ``materialize`` they are written once to the shared checkpoint
+    folder, so jobs that read them in several passes shuffle the input once.
+    """
+    unique = dedup_readings(_raw(spark, data_dir))
+    return unique.checkpoint() if materialize else unique
 
 
 def dedup_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> JobResult:
@@ -101,7 +106,7 @@ def lateness(readings_df: DataFrame, allowance_ms: int = 1000, rows_per_bucket:
 
 def sensor_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-order arrivals per sensor against one second of allowed disorder."""
-    return lateness(readings(spark, data_dir))
+    return lateness(readings(spark, data_dir, materialize=True))
 
 
 def recent_average(readings_df: DataFrame, preceding: int = 3, rows_per_bucket: int | None = None) -> DataFrame:
@@ -120,7 +125,7 @@ def recent_average(readings_df: DataFrame, preceding: int = 3, rows_per_bucket:
 
 def sensor_recent_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature of each reading and the sensor's three readings before it."""
-    return recent_average(readings(spark, data_dir))
+    return recent_average(readings(spark, data_dir, materialize=True))
 
 
 def daily_running_totals(readings_df: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
@@ -128,20 +133,21 @@ def daily_running_totals(readings_df: DataFrame, rows_per_bucket: int | None = N
     kw = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
     staged = readings_df.withColumn("_day", F.to_date(F.timestamp_millis("event_ms")))
     temp = F.col("temperature")
-    by_rows = running_aggregates(
-        staged, ["sensor_id", "_day"], ["event_ms", "seq"], {"rows_sum": ("sum", temp), "_rows_n": ("count", temp)}, **kw
-    )
-    by_time = running_aggregates(
-        by_rows, ["sensor_id", "_day"], ["event_ms"], {"range_sum": ("sum", temp)}, ties_share=True, **kw
+    totals = running_aggregates(
+        staged,
+        ["sensor_id", "_day"],
+        ["event_ms", "seq"],
+        {"rows_sum": ("sum", temp, "rows"), "_rows_n": ("count", temp, "rows"), "range_sum": ("sum", temp, "range")},
+        **kw,
     )
-    return by_time.select(
+    return totals.select(
         "seq", "sensor_id", "rows_sum", (F.col("rows_sum") / F.nullif(F.col("_rows_n"), F.lit(0))).alias("rows_avg"), "range_sum"
     )
 
 
 def sensor_daily_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running temperature totals per sensor and day, by rows and by time."""
-    return daily_running_totals(readings(spark, data_dir))
+    return daily_running_totals(readings(spark, data_dir, materialize=True))
 
 
 def trailing_window(readings_df: DataFrame, span_ms: int = 10_000, rows_per_bucket: int | None = None) -> DataFrame:
@@ -155,7 +161,7 @@ def trailing_window(readings_df: DataFrame, span_ms: int = 10_000, rows_per_buck
 
 def sensor_trailing_10s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and mean temperature of each sensor's readings in the 10 seconds up to each reading."""
-    return trailing_window(readings(spark, data_dir))
+    return trailing_window(readings(spark, data_dir, materialize=True))
 
 
 def sensor_key_hash(spark: SparkSession, data_dir: str, factor: int = 22) -> DataFrame:
