@@ -13,7 +13,7 @@ not parse counts as missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.numbers import UNSIGNED_PATTERN, parse_number, ratio_percent_text
@@ -29,7 +29,7 @@ from rivulet.operators.quality import (
     min_max_scale,
 )
 from rivulet.plans.reporting import JobResult, write_report
-from rivulet.session import workspace
+from rivulet.session import cut_lineage, workspace
 from rivulet.sinks.files import write_csv
 from rivulet.sources.tables import read_table
 
@@ -74,9 +74,10 @@ def remove_anomalies(shops: DataFrame) -> DataFrame:
 def remove_anomalies_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> JobResult:
     """Stage 1: count anomalies, remove them with duplicates and the stray header, save as CSV."""
     out_dir = out_dir or workspace(spark, "delivery_clean")
-    shops = _shops(spark, data_dir)
-    report = {"anomalous_rows": shops.where(anomalous()).count()}
-    clean = remove_anomalies(shops).checkpoint()
+    seen = Observation("delivery_anomalies")
+    shops = _shops(spark, data_dir).observe(seen, F.count_if(anomalous()).alias("anomalous_rows"))
+    clean = cut_lineage(remove_anomalies(shops))
+    report = {"anomalous_rows": seen.get["anomalous_rows"]}
     write_csv(clean, f"{out_dir}/clean")
     write_report(spark, f"{out_dir}/report", report)
     return JobResult(clean, report, {"clean": f"{out_dir}/clean"})
@@ -109,7 +110,7 @@ def fill_price_median(clean: DataFrame) -> tuple[DataFrame, dict]:
 def fill_price_median_job(spark: SparkSession, clean: DataFrame, out_dir: str) -> JobResult:
     """Stage 2: fill missing prices with the median and save the table as CSV."""
     filled, report = fill_price_median(clean)
-    filled = filled.checkpoint()
+    filled = cut_lineage(filled)
     write_csv(filled, f"{out_dir}/filled")
     write_report(spark, f"{out_dir}/fill_report", report)
     return JobResult(filled, report, {"filled": f"{out_dir}/filled"})
@@ -157,7 +158,7 @@ def features_job(spark: SparkSession, filled: DataFrame, out_dir: str) -> JobRes
     with_ratio, unscaled, result = features(filled)
     write_csv(with_ratio, f"{out_dir}/with_proportion")
     write_csv(unscaled, f"{out_dir}/core_unscaled")
-    result = result.checkpoint()
+    result = cut_lineage(result)
     write_csv(result, f"{out_dir}/features")
     return JobResult(result, {}, {k: f"{out_dir}/{k}" for k in ("with_proportion", "core_unscaled", "features")})
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.render import double_text
 from rivulet.operators.layout import sample_bernoulli, sample_with_replacement, write_compacted, write_key_buckets
 from rivulet.plans.sensors import dedup_readings
-from rivulet.session import workspace
+from rivulet.session import cut_lineage, workspace
 from rivulet.sinks.files import write_text_lines
 from rivulet.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def render_lines(readings_df: DataFrame) -> DataFrame:
 def readings_export_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each reading (replays once) rendered as a comma-separated line and written to a text folder."""
     out = out_dir or workspace(spark, "readings_text")
-    lines = render_lines(dedup_readings(_raw(spark, data_dir))).checkpoint()
+    lines = cut_lineage(render_lines(dedup_readings(_raw(spark, data_dir))))
     write_text_lines(lines, out)
     return lines
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rivulet.functions.numbers import parse_int
-from rivulet.session import workspace
+from rivulet.session import cut_lineage, workspace
 from rivulet.sources.tables import read_table
 from rivulet.streaming import runner
 from rivulet.streaming.sinks import TopicTarget, publish
@@ -46,7 +46,7 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def relay_parse_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed fields of every message; invalid messages are written with their raw value to a quarantine folder."""
     out = out_dir or workspace(spark, "relay_parse")
-    parsed = parse_messages(_messages(spark, data_dir)).checkpoint()
+    parsed = cut_lineage(parse_messages(_messages(spark, data_dir)))
     parsed.where(~F.col("valid")).select("msg_offset", "value").write.mode("errorifexists").parquet(f"{out}/quarantine")
     return parsed.select("msg_offset", "field1", "field2", "field3", "valid")
 

@@ -13,13 +13,13 @@ one task: they use the bucketed operators of :mod:`rivulet.operators.ordering`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.registered import register_key_hash, register_mean_merge, register_split_words
 from rivulet.operators.ordering import range_frame, rows_frame, running_aggregates
 from rivulet.plans.reporting import JobResult, write_report
-from rivulet.session import workspace
+from rivulet.session import cut_lineage, workspace
 from rivulet.sources.tables import read_table
 
 READING_COLUMNS = ["seq", "sensor_id", "event_ms", "temperature", "arrival_ts"]
@@ -41,18 +41,19 @@ def readings(spark: SparkSession, data_dir: str, materialize: bool = False) -> D
     folder, so jobs that read them in several passes shuffle the input once.
     """
     unique = dedup_readings(_raw(spark, data_dir))
-    return unique.checkpoint() if materialize else unique
+    return cut_lineage(unique) if materialize else unique
 
 
 def dedup_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> JobResult:
     """Remove replayed copies, report how many, and write the readings to a table folder."""
     out_dir = out_dir or workspace(spark, "readings_dedup")
-    raw = _raw(spark, data_dir)
-    unique = dedup_readings(raw)
+    seen_in, seen_out = Observation("readings_in"), Observation("readings_out")
+    raw = _raw(spark, data_dir).observe(seen_in, F.count(F.lit(1)).alias("rows"))
+    unique = dedup_readings(raw).observe(seen_out, F.count(F.lit(1)).alias("rows"))
     unique.write.mode("errorifexists").parquet(f"{out_dir}/readings")
     written = spark.read.parquet(f"{out_dir}/readings")
-    counts = raw.agg(F.count(F.lit(1)).alias("rows")).first()["rows"], written.count()
-    report = {"input_rows": counts[0], "readings": counts[1], "removed_copies": counts[0] - counts[1]}
+    rows_in, rows_out = seen_in.get["rows"], seen_out.get["rows"]
+    report = {"input_rows": rows_in, "readings": rows_out, "removed_copies": rows_in - rows_out}
     write_report(spark, f"{out_dir}/report", report)
     return JobResult(written.select(*READING_COLUMNS), report, {"readings": f"{out_dir}/readings"})
 

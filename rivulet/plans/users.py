@@ -14,6 +14,7 @@ from rivulet.functions.times import VISIT_TIME_FORMAT, format_time, parse_time
 from rivulet.operators.ordering import forward_fill, lookahead
 from rivulet.operators.quality import row_null_histogram, split_sparse_columns
 from rivulet.plans.reporting import JobResult
+from rivulet.session import cut_lineage
 from rivulet.sources.tables import read_table
 
 
@@ -64,7 +65,7 @@ def fill_visits(users: DataFrame, fmt: str = VISIT_TIME_FORMAT) -> JobResult:
         (F.col("_first").isNull() & F.col("FIRST_VISIT").isNotNull()).alias("first_filled"),
         (F.col("_last").isNull() & last.isNotNull()).alias("last_filled"),
     )
-    out = out.checkpoint()
+    out = cut_lineage(out)
     counts = out.agg(F.count_if("first_filled").alias("first"), F.count_if("last_filled").alias("last")).first()
     report = {"filled_first_visits": counts["first"], "filled_last_visits": counts["last"], "mean_gap_ms": gap_ms}
     return JobResult(out, report)

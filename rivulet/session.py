@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock, ANSI casts, adaptive execution
 # (runtime re-planning, skew-join splitting, broadcast of measured-small sides).
@@ -32,15 +33,31 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their outputs, stream checkpoints and lineage cuts below it, so
-    every executor sees the same files.  It is never a machine-local default:
-    a session without the setting is an error.
+    every executor sees the same files.  On a cluster a session without the
+    setting is an error; a local-mode session, whose executors share the
+    driver's disk, gets a new scratch folder instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="rivulet-shared-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
 def workspace(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below :func:`shared_root` for one job run."""
     return f"{shared_root(spark)}/rivulet/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared folder and return a frame that reads it back.
+
+    Later actions reuse the written rows instead of recomputing the plan, and
+    a lost executor costs a re-read rather than a recomputation from sources.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/lineage")
+    return df.checkpoint(eager=True)

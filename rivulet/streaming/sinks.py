@@ -50,18 +50,26 @@ def latest_per_key(batch: DataFrame, keys: Sequence[str], order_col: str, value_
     return batch.groupBy(*keys).agg(row.alias("_rv_row")).select(*keys, *[F.col("_rv_row").getField(c).alias(c) for c in value_cols])
 
 
-def hash_writer(client_factory: Callable[[], object], hash_name: str, field_col: str, value_col: str) -> Callable[[DataFrame, int], None]:
+def hash_writer(
+    client_factory: Callable[[], object], hash_name: str, field_col: str, value_col: str, chunk: int = 1000
+) -> Callable[[DataFrame, int], None]:
     """A batch handler that sets ``field -> value`` entries of the hash ``hash_name``.
 
     ``client_factory`` builds a client with ``hset(name, mapping=...)`` (for
-    example a Redis client) inside each task; rows go out one partition at a
-    time.
+    example a Redis client) once per task; entries are sent ``chunk`` at a
+    time, so no task holds a whole partition in memory.
     """
 
     def write_partition(rows) -> None:
-        mapping = {r[field_col]: r[value_col] for r in rows}
+        client, mapping = None, {}
+        for r in rows:
+            mapping[r[field_col]] = r[value_col]
+            if len(mapping) >= chunk:
+                client = client or client_factory()
+                client.hset(hash_name, mapping=mapping)
+                mapping = {}
         if mapping:
-            client_factory().hset(hash_name, mapping=mapping)
+            (client or client_factory()).hset(hash_name, mapping=mapping)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         batch.select(field_col, value_col).foreachPartition(write_partition)
