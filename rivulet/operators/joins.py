@@ -77,3 +77,25 @@ def zip_by_position(
         if nl != nr:
             raise ValueError(f"zip needs equal sizes, got {nl} and {nr}")
     return lpos.join(rpos, position_col, "full_outer")
+
+
+def cogroup_first(sides: dict[str, DataFrame], key: str, value: Column, order: Column, default=0, name_format: str = "{}") -> DataFrame:
+    """One row per non-null key of any side with each side's first value (smallest ``order``), or ``default``.
+
+    The sides are tagged and unioned so one shuffle groups them; each side
+    keeps only its running ``min_by`` per key, so no group is collected.
+    """
+    tagged = None
+    for tag, frame in sides.items():
+        part = frame.select(F.col(key).alias("_rv_key"), value.alias("_rv_v"), order.alias("_rv_o"), F.lit(tag).alias("_rv_side"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    tagged = tagged.where(F.col("_rv_key").isNotNull())
+    firsts = [
+        F.min_by(F.col("_rv_v"), F.when(F.col("_rv_side") == tag, F.col("_rv_o"))).alias(f"_rv_{i}")
+        for i, tag in enumerate(sides)
+    ]
+    grouped = tagged.groupBy("_rv_key").agg(*firsts)
+    return grouped.select(
+        F.col("_rv_key").alias(key),
+        *[F.coalesce(F.col(f"_rv_{i}"), F.lit(default)).alias(name_format.format(tag)) for i, tag in enumerate(sides)],
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.numbers import INTEGER_PATTERN, parse_int, parse_long
 from rivulet.functions.strings import is_missing_token, normalize_token
-from rivulet.operators.joins import cogroup_lists
+from rivulet.operators.joins import cogroup_first, cogroup_lists
 from rivulet.operators.quality import missing_report, unpivot_cells
 from rivulet.operators.ranking import top_k
 from rivulet.operators.setops import intersect_distinct, subtract_keep_duplicates, union_all
@@ -140,6 +140,17 @@ def meal_orders_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cogroup_lists(sides, "order_id", parse_int("amounts"), "amounts_{}")
 
 
+def meal_orders_first_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order id, the amount of the first detail row (smallest ``detail_id``) in each detail table, or 0.
+
+    Amounts are integers after trimming (null when unparseable); an order
+    missing from a table gets 0 for it.
+    """
+    sides = {t: _detail(spark, data_dir, t) for t in DETAIL_TABLES}
+    first = cogroup_first(sides, "order_id", parse_int("amounts"), F.col("detail_id"), 0, "first_amount_{}")
+    return first.select("order_id", *[F.col(f"first_amount_{t}").cast("int") for t in DETAIL_TABLES])
+
+
 def meal_orders_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum, minimum, mean, sample variance and count of each all-integer order column.
 
@@ -265,3 +276,19 @@ ORDERS_PROFILE_SQL = "SELECT * FROM (" + " UNION ALL ".join(
     for c in _ORDER_COLS
 ) + ") WHERE value_count > 0 AND ok"
 ORDERS_PROFILE_SQL = "SELECT column_name, max_value, min_value, mean_value, variance, value_count FROM (" + ORDERS_PROFILE_SQL + ")"
+
+ORDERS_FIRST_DETAIL_SQL = """
+WITH d AS (
+  SELECT 'a' AS t, order_id, detail_id, amounts FROM meal_detail_a
+  UNION ALL SELECT 'b', order_id, detail_id, amounts FROM meal_detail_b
+  UNION ALL SELECT 'c', order_id, detail_id, amounts FROM meal_detail_c
+), f AS (
+  SELECT t, order_id, amounts FROM (
+    SELECT *, row_number() OVER (PARTITION BY t, order_id ORDER BY detail_id) AS r FROM d WHERE detail_id IS NOT NULL AND order_id IS NOT NULL
+  ) WHERE r = 1
+), ids AS (SELECT DISTINCT order_id FROM d WHERE order_id IS NOT NULL)
+SELECT ids.order_id,
+""" + ",\n".join(
+    f"  CAST(coalesce((SELECT {_int('amounts')} FROM f WHERE f.t = '{t}' AND f.order_id = ids.order_id), 0) AS INTEGER) AS first_amount_{t}"
+    for t in ("a", "b", "c")
+) + "\nFROM ids"

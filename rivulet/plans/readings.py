@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.render import double_text
-from rivulet.operators.layout import sample_bernoulli, sample_with_replacement, write_compacted, write_key_buckets
+from rivulet.operators.layout import partition_profile, sample_bernoulli, sample_with_replacement, write_compacted, write_key_buckets
 from rivulet.plans.sensors import dedup_readings
 from rivulet.session import cut_lineage, workspace
 from rivulet.sinks.files import write_text_lines
@@ -43,6 +43,15 @@ def readings_bucketed_write(spark: SparkSession, data_dir: str, n: int = 8, out_
     return spark.read.schema(staged.schema).parquet(out).select(*raw.columns, "bucket")
 
 
+def readings_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and the smallest and largest ``seq`` per physical partition of the readings scan.
+
+    A size and skew report of the input layout: uneven row counts show
+    files or splits that will make uneven tasks.
+    """
+    return partition_profile(_raw(spark, data_dir), "seq")
+
+
 def render_lines(readings_df: DataFrame) -> DataFrame:
     """``seq, line`` with line ``sensor_id,event_ms,temperature`` (empty temperature field when null)."""
     line = F.concat_ws(

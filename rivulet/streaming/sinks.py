@@ -44,6 +44,11 @@ def publish(batch: DataFrame, batch_id: int, target: TopicTarget, value_col: str
     write_batch(messages.select("value"), batch_id, f"{target.folder}/{target.topic}", fmt="text")
 
 
+def csv_messages(df: DataFrame, cols: Sequence[str], value_col: str = "value") -> DataFrame:
+    """One CSV text message per row holding ``cols`` in order (the payload of a CSV-format topic)."""
+    return df.select(F.to_csv(F.struct(*[F.col(c) for c in cols])).alias(value_col))
+
+
 def latest_per_key(batch: DataFrame, keys: Sequence[str], order_col: str, value_cols: Sequence[str]) -> DataFrame:
     """Per key, the values of the row with the greatest ``order_col`` in this batch."""
     row = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(order_col))

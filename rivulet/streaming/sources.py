@@ -69,3 +69,13 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, **options) -> Da
         F.col("timestamp").alias("msg_ts"),
         F.col("value").cast("string").alias("value"),
     )
+
+
+def parse_csv_messages(messages: DataFrame, schema_ddl: str, value_col: str = "value") -> DataFrame:
+    """Typed columns parsed from CSV text messages with a declared schema.
+
+    Fields that do not fit their type become null, and so do empty fields
+    (quoted or not).
+    """
+    parsed = F.from_csv(F.col(value_col), schema_ddl, {"mode": "PERMISSIVE"})
+    return messages.select("*", parsed.alias("_rv_csv")).select(*messages.columns, "_rv_csv.*")

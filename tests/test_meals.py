@@ -49,3 +49,20 @@ def test_subtract_keeps_duplicates_and_matches_nulls(spark):
     a = spark.createDataFrame([(1,), (2,), (2,), (3,), (7,), (None,)], "x int")
     b = spark.createDataFrame([(5,), (2,), (3,), (4,), (None,)], "x int")
     assert sorted(r[0] for r in subtract_keep_duplicates(a, b, ["x"]).collect()) == [1, 7]
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_first_detail_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(meals.meal_orders_first_detail(spark, data_dir), meals.ORDERS_FIRST_DETAIL_SQL, data_dir)
+
+
+def test_cogroup_first_defaults(spark):
+    from pyspark.sql import functions as F
+
+    from rivulet.operators.joins import cogroup_first
+
+    a = spark.createDataFrame([("x", 5, 2), ("x", 7, 1), ("y", 3, 1)], "k string, v int, o int")
+    b = spark.createDataFrame([("y", 9, 4), (None, 1, 1)], "k string, v int, o int")
+    got = {r["k"]: (r["a"], r["b"]) for r in cogroup_first({"a": a, "b": b}, "k", F.col("v"), F.col("o")).collect()}
+    assert got == {"x": (7, 0), "y": (3, 9)}

@@ -67,3 +67,22 @@ def test_buckets_keep_each_sensor_together(spark, odd_dir, scratch):
     assert back.drop("bucket").exceptAll(raw).count() == 0 and raw.exceptAll(back.drop("bucket")).count() == 0
     assert back.groupBy("sensor_id").agg(F.countDistinct("bucket").alias("n")).where("n > 1").count() == 0
     assert sorted(d for d in os.listdir(out) if d.startswith("bucket=")) == [f"bucket={i}" for i in range(4)]
+
+
+def test_partition_profile_covers_every_row(spark, sf_mid):
+    prof = readings.readings_partition_profile(spark, sf_mid)
+    raw = spark.read.parquet(f"{sf_mid}/readings.parquet")
+    total = prof.agg(F.sum("rows")).first()[0]
+    assert total == raw.count()
+    assert prof.agg(F.min("min_value")).first()[0] == raw.agg(F.min("seq")).first()[0]
+
+
+def test_csv_messages_round_trip(spark):
+    from rivulet.streaming.sinks import csv_messages
+    from rivulet.streaming.sources import parse_csv_messages
+
+    rows = spark.createDataFrame([("aa1", 5), ("b,c", None), ("", 7)], "field1 string, field3 int")
+    back = parse_csv_messages(csv_messages(rows, ["field1", "field3"]), "field1 string, field3 int").select("field1", "field3")
+    # Empty text reads back as null; everything else round-trips, commas included.
+    assert sorted(tuple(r) for r in back.collect() if r[0]) == [("aa1", 5), ("b,c", None)]
+    assert [tuple(r) for r in back.collect() if not r[0]] == [(None, 7)]
