@@ -72,3 +72,22 @@ def test_features_order_is_receive_desc(spark, sf_small):
     present = [x for x in nums if x is not None]
     assert present == sorted(present, reverse=True)
     assert all(x is None for x in nums[len(present):])
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 4, 5, 10, 101, 1000])
+def test_upper_median_matches_sorted_index(spark, n):
+    import random
+
+    rng = random.Random(n)
+    vals = [rng.choice([rng.random() * 100, 7.0, 7.0, None]) for _ in range(n)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    present = sorted(v for v in vals if v is not None)
+    row = delivery.upper_median(df, F.col("x")).first()
+    assert row["n"] == len(present)
+    assert row["median"] == (present[len(present) // 2] if present else None)
+
+
+def test_upper_median_with_narrow_bracket_falls_back(spark):
+    df = spark.createDataFrame([(float(i % 7),) for i in range(500)], "x double")
+    row = delivery.upper_median(df, F.col("x"), margin=0.0, accuracy=10).first()
+    assert row["median"] == sorted(float(i % 7) for i in range(500))[250]
