@@ -146,18 +146,37 @@ def sensor_running_reduce(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _latest(spark, agg, "running_reduce", ["sensor_id"], out_dir)
 
 
-def sensor_tumble_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: str = "10 seconds") -> DataFrame:
+def _event_time(stream: DataFrame, lateness: str | None) -> DataFrame:
+    """The stream, with an event-time watermark when a ``lateness`` bound is given.
+
+    Without a bound every reading counts however late, and window state is
+    kept for the whole stream; with one, windows older than the bound are
+    finalized, their state dropped, and later readings for them ignored.
+    """
+    return stream.withWatermark("event_ts", lateness) if lateness else stream
+
+
+def sensor_tumble_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: str = "10 seconds", lateness: str | None = None
+) -> DataFrame:
     """Per sensor and event-time tumbling window: readings, mean temperature and window end."""
-    agg = readings_stream(spark, data_dir).groupBy("sensor_id", F.window("event_ts", size)).agg(
+    agg = _event_time(readings_stream(spark, data_dir), lateness).groupBy("sensor_id", F.window("event_ts", size)).agg(
         F.count(F.lit(1)).alias("reading_count"), F.avg("temperature").alias("avg_temperature")
     )
     shaped = agg.select("sensor_id", F.col("window.end").alias("window_end"), "reading_count", "avg_temperature")
     return _latest(spark, shaped, "tumble_stats", ["sensor_id", "window_end"], out_dir)
 
 
-def sensor_slide_sum(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
+def sensor_slide_sum(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    size: str = "10 minutes",
+    slide: str = "5 minutes",
+    lateness: str | None = None,
+) -> DataFrame:
     """Per sensor, temperature sums over sliding event-time windows."""
-    agg = readings_stream(spark, data_dir).groupBy("sensor_id", F.window("event_ts", size, slide)).agg(
+    agg = _event_time(readings_stream(spark, data_dir), lateness).groupBy("sensor_id", F.window("event_ts", size, slide)).agg(
         F.sum("temperature").alias("temperature_sum"), F.count(F.lit(1)).alias("reading_count")
     )
     shaped = agg.select("sensor_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "temperature_sum", "reading_count")

@@ -96,3 +96,9 @@ def test_late_rows_are_dropped_after_window_closes(spark, scratch):
     got = {(r["window_start"].timestamp(), r["reading_count"]) for r in out.collect()}
     assert (0.0, 1) in got
     assert all(c == 1 for _, c in got)
+
+
+def test_lateness_bound_wider_than_disorder_keeps_every_reading(spark, odd_dir, replay_dir, monkeypatch):
+    original = ss.readings_stream
+    monkeypatch.setattr(ss, "readings_stream", lambda spark_, d, m=None: original(spark_, d, 1))
+    assert_same_rows(ss.sensor_tumble_stats(spark, replay_dir, lateness="1 day"), ss.TUMBLE_STATS_SQL, odd_dir)
