@@ -45,10 +45,18 @@ def dedup_stream(df: DataFrame, key: str = "seq", time_col: str = "arrival_ts",
     return df.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark([key])
 
 
-def readings_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """De-duplicated readings as a stream, with ``event_ts`` (event time as a timestamp)."""
-    raw = stream_table(spark, data_dir, "readings", max_files_per_trigger)
-    return dedup_stream(raw).withColumn("event_ts", F.timestamp_millis("event_ms"))
+def readings_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, lateness: str | None = None) -> DataFrame:
+    """De-duplicated readings as a stream, with ``event_ts`` (event time as a timestamp).
+
+    Without ``lateness`` the replay watermark runs on arrival time and event
+    time carries none, so event-time windows keep every reading.  With a
+    ``lateness`` bound the watermark runs on event time instead: copies are
+    dropped within the bound and readings later than it are dropped as late.
+    """
+    raw = stream_table(spark, data_dir, "readings", max_files_per_trigger).withColumn("event_ts", F.timestamp_millis("event_ms"))
+    if lateness:
+        return dedup_stream(raw, "seq", "event_ts", lateness)
+    return dedup_stream(raw)
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -146,21 +154,15 @@ def sensor_running_reduce(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _latest(spark, agg, "running_reduce", ["sensor_id"], out_dir)
 
 
-def _event_time(stream: DataFrame, lateness: str | None) -> DataFrame:
-    """The stream, with an event-time watermark when a ``lateness`` bound is given.
-
-    Without a bound every reading counts however late, and window state is
-    kept for the whole stream; with one, windows older than the bound are
-    finalized, their state dropped, and later readings for them ignored.
-    """
-    return stream.withWatermark("event_ts", lateness) if lateness else stream
-
-
 def sensor_tumble_stats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: str = "10 seconds", lateness: str | None = None
 ) -> DataFrame:
-    """Per sensor and event-time tumbling window: readings, mean temperature and window end."""
-    agg = _event_time(readings_stream(spark, data_dir), lateness).groupBy("sensor_id", F.window("event_ts", size)).agg(
+    """Per sensor and event-time tumbling window: readings, mean temperature and window end.
+
+    Every reading counts however late unless ``lateness`` bounds it (see
+    :func:`readings_stream`), which also bounds the window state kept.
+    """
+    agg = readings_stream(spark, data_dir, lateness=lateness).groupBy("sensor_id", F.window("event_ts", size)).agg(
         F.count(F.lit(1)).alias("reading_count"), F.avg("temperature").alias("avg_temperature")
     )
     shaped = agg.select("sensor_id", F.col("window.end").alias("window_end"), "reading_count", "avg_temperature")
@@ -176,7 +178,7 @@ def sensor_slide_sum(
     lateness: str | None = None,
 ) -> DataFrame:
     """Per sensor, temperature sums over sliding event-time windows."""
-    agg = _event_time(readings_stream(spark, data_dir), lateness).groupBy("sensor_id", F.window("event_ts", size, slide)).agg(
+    agg = readings_stream(spark, data_dir, lateness=lateness).groupBy("sensor_id", F.window("event_ts", size, slide)).agg(
         F.sum("temperature").alias("temperature_sum"), F.count(F.lit(1)).alias("reading_count")
     )
     shaped = agg.select("sensor_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "temperature_sum", "reading_count")

@@ -66,7 +66,7 @@ STATEFUL = [
 def test_multi_batch_replay_equals_batch(spark, odd_dir, replay_dir, monkeypatch, name):
     sql = dict(CASES)[name]
     original = ss.readings_stream
-    monkeypatch.setattr(ss, "readings_stream", lambda spark_, d, m=None: original(spark_, d, 1))
+    monkeypatch.setattr(ss, "readings_stream", lambda spark_, d, m=None, **kw: original(spark_, d, 1, **kw))
     assert_same_rows(getattr(ss, name)(spark, replay_dir), sql, odd_dir)
 
 
@@ -100,5 +100,5 @@ def test_late_rows_are_dropped_after_window_closes(spark, scratch):
 
 def test_lateness_bound_wider_than_disorder_keeps_every_reading(spark, odd_dir, replay_dir, monkeypatch):
     original = ss.readings_stream
-    monkeypatch.setattr(ss, "readings_stream", lambda spark_, d, m=None: original(spark_, d, 1))
+    monkeypatch.setattr(ss, "readings_stream", lambda spark_, d, m=None, **kw: original(spark_, d, 1, **kw))
     assert_same_rows(ss.sensor_tumble_stats(spark, replay_dir, lateness="1 day"), ss.TUMBLE_STATS_SQL, odd_dir)
