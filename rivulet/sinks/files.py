@@ -11,10 +11,18 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
 
     Output is one file per partition; ``single_file`` coalesces to one file,
     which funnels the write through one task and is only for small outputs.
-    Empty strings are quoted so that they read back distinct from nulls.
+    Values are written exactly, surrounding spaces included; empty strings
+    are quoted so that they read back distinct from nulls.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").option("header", header).option("emptyValue", '""').csv(path)
+    (
+        out.write.mode("errorifexists")
+        .option("header", header)
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_text_lines(df: DataFrame, path: str, line_col: str = "line") -> None:
