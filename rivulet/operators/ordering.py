@@ -293,3 +293,33 @@ def range_frame(
     w = Window.partitionBy(*keys, BUCKET).orderBy(order_col).rangeBetween(-lower, 0)
     out = own.unionByName(halo).select("*", *[agg.over(w).alias(name) for name, agg in aggs.items()]).where(F.col("_rv_own"))
     return out.drop(*[c for c in out.columns if c.startswith("_rv_")])
+
+
+def sessionize(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    tiebreak_col: str,
+    gap: int,
+    aggs: dict[str, Column],
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Per key, sessions of rows whose consecutive ``time_col`` values are at most ``gap`` apart.
+
+    Returns one row per key and session: ``session_start`` (first time),
+    ``session_end`` (last time plus ``gap``) and ``aggs`` over its rows.  The
+    previous time of each row and the running count of session breaks are
+    bucketed running scans, so a key with a very long history is spread over
+    many tasks.
+    """
+    order = [time_col, tiebreak_col]
+    with_prev = running_aggregates(df, keys, order, {"_rv_prev": ("max", F.col(time_col))}, exclusive=True, rows_per_bucket=rows_per_bucket)
+    breaks = F.when(F.col("_rv_prev").isNull() | (F.col(time_col) - F.col("_rv_prev") > gap), 1).otherwise(0)
+    numbered = running_aggregates(
+        with_prev.withColumn("_rv_break", breaks), keys, order, {"_rv_session": ("sum", F.col("_rv_break"))}, rows_per_bucket=rows_per_bucket
+    )
+    return numbered.groupBy(*keys, "_rv_session").agg(
+        F.min(time_col).alias("session_start"),
+        (F.max(time_col) + F.lit(gap)).alias("session_end"),
+        *[agg.alias(name) for name, agg in aggs.items()],
+    ).drop("_rv_session")

@@ -185,18 +185,26 @@ def sensor_slide_sum(
     return _latest(spark, shaped, "slide_sum", ["sensor_id", "window_start"], out_dir)
 
 
-def sensor_session_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None, gap: str = "10 seconds") -> DataFrame:
+def sensor_session_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, gap: str = "10 seconds", lateness: str | None = None
+) -> DataFrame:
     """Per sensor, event-time sessions split by ``gap`` of silence: bounds, readings and mean temperature.
 
-    Session windows cannot run in update mode, so the stream keeps complete
-    results and the last batch's snapshot is the final content.
+    Session windows cannot run in update mode.  Without ``lateness`` the
+    stream keeps complete results, so every reading counts however late, and
+    the last batch's snapshot is the final content.  With a ``lateness``
+    bound it runs in append mode: a session is written once the event-time
+    watermark passes its end and its state is dropped, so state stays
+    bounded; sessions still open when the input ends are not written.
     """
-    agg = readings_stream(spark, data_dir).groupBy("sensor_id", F.session_window("event_ts", gap)).agg(
+    agg = readings_stream(spark, data_dir, lateness=lateness).groupBy("sensor_id", F.session_window("event_ts", gap)).agg(
         F.count(F.lit(1)).alias("reading_count"), F.avg("temperature").alias("avg_temperature")
     )
     shaped = agg.select(
         "sensor_id", F.col("session_window.start").alias("session_start"), F.col("session_window.end").alias("session_end"), "reading_count", "avg_temperature"
     )
+    if lateness:
+        return _append(spark, shaped, "session_stats", out_dir)
     out = _out(spark, "session_stats", out_dir)
     runner.snapshots(shaped, out)
     return runner.last_snapshot(spark, out, shaped.schema)

@@ -102,3 +102,29 @@ def test_lateness_bound_wider_than_disorder_keeps_every_reading(spark, odd_dir,
     original = ss.readings_stream
     monkeypatch.setattr(ss, "readings_stream", lambda spark_, d, m=None, **kw: original(spark_, d, 1, **kw))
     assert_same_rows(ss.sensor_tumble_stats(spark, replay_dir, lateness="1 day"), ss.TUMBLE_STATS_SQL, odd_dir)
+
+
+@pytest.mark.parametrize("bucket", [3, 1_000_000])
+def test_batch_sessionize_matches_sessions_sql(spark, odd_dir, bucket):
+    from pyspark.sql import functions as F
+
+    from rivulet.operators.ordering import sessionize
+    from rivulet.plans.sensors import readings
+
+    sessions = sessionize(
+        readings(spark, odd_dir), ["sensor_id"], "event_ms", "seq", 10_000,
+        {"reading_count": F.count(F.lit(1)), "avg_temperature": F.avg("temperature")}, rows_per_bucket=bucket,
+    )
+    shaped = sessions.select(
+        "sensor_id", F.timestamp_millis("session_start").alias("session_start"), F.timestamp_millis("session_end").alias("session_end"),
+        "reading_count", "avg_temperature",
+    )
+    assert_same_rows(shaped, ss.SESSION_STATS_SQL, odd_dir)
+
+
+def test_bounded_sessions_write_only_closed_sessions(spark, odd_dir, replay_dir, monkeypatch):
+    original = ss.readings_stream
+    monkeypatch.setattr(ss, "readings_stream", lambda spark_, d, m=None, **kw: original(spark_, d, 1, **kw))
+    bounded = {tuple(r) for r in ss.sensor_session_stats(spark, replay_dir, lateness="1 minute").collect()}
+    exact = {tuple(r) for r in ss.sensor_session_stats(spark, replay_dir).collect()}
+    assert bounded and bounded <= exact
