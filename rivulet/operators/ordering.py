@@ -164,8 +164,8 @@ def running_aggregates(
     joined = join_on_keys(local, carry, part)
     for name in names:
         joined = joined.withColumn(name, _combine(aggs[name][0], F.col(f"_rv_l_{name}"), F.col(f"_rv_c_{name}")))
-    drop = [c for c in joined.columns if c.startswith("_rv_") and c not in aggs]
-    return joined.drop(*drop)
+    helpers = [BUCKET, LOW, WIDTH] + [f"_rv_{p}_{n}" for n in names for p in ("v", "l", "c")]
+    return joined.drop(*[c for c in helpers if c not in aggs])
 
 
 def keyed_positions(
@@ -210,7 +210,7 @@ def forward_fill(
     joined = join_on_keys(local, carry, part)
     chain = [v, F.col("_rv_local"), F.col("_rv_carry")] + ([F.col("_rv_wrap")] if wrap else [])
     out = joined.withColumn(out_col, F.coalesce(*chain))
-    return out.drop(*[c for c in out.columns if c.startswith("_rv_")])
+    return out.drop(BUCKET, LOW, WIDTH, "_rv_local", "_rv_carry", "_rv_wrap")
 
 
 def lookahead(
@@ -237,7 +237,7 @@ def lookahead(
     joined = join_on_keys(local, carry, part)
     nxt = F.when(F.col("_rv_has_next").isNotNull(), F.col("_rv_next")).otherwise(F.col("_rv_next_bucket"))
     out = joined.withColumn(out_col, F.coalesce(nxt, v))
-    return out.drop(*[c for c in out.columns if c.startswith("_rv_")])
+    return out.drop(BUCKET, LOW, WIDTH, "_rv_next", "_rv_has_next", "_rv_next_bucket")
 
 
 def rows_frame(
@@ -267,7 +267,7 @@ def rows_frame(
     both = own.unionByName(halo) if preceding > 0 else own
     w = Window.partitionBy(*keys, "_rv_pb").orderBy("_rv_pos").rowsBetween(-preceding, 0)
     out = both.select("*", *[agg.over(w).alias(name) for name, agg in aggs.items()]).where(F.col("_rv_own"))
-    return out.drop(*[c for c in out.columns if c.startswith("_rv_")])
+    return out.drop("_rv_pos", "_rv_pb", "_rv_own")
 
 
 def range_frame(
@@ -292,7 +292,7 @@ def range_frame(
     halo = staged.where(o + F.lit(lower) >= next_start).withColumn(BUCKET, F.col(BUCKET) + 1).withColumn("_rv_own", F.lit(False))
     w = Window.partitionBy(*keys, BUCKET).orderBy(order_col).rangeBetween(-lower, 0)
     out = own.unionByName(halo).select("*", *[agg.over(w).alias(name) for name, agg in aggs.items()]).where(F.col("_rv_own"))
-    return out.drop(*[c for c in out.columns if c.startswith("_rv_")])
+    return out.drop(BUCKET, LOW, WIDTH, "_rv_own")
 
 
 def sessionize(
