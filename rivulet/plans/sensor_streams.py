@@ -15,11 +15,13 @@ change per key is the result.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rivulet.functions.registered import MeanState
+from rivulet.functions.registered import MeanState, register_mean_merge
 from rivulet.functions.render import double_text
 from rivulet.session import workspace
 from rivulet.sinks.tables import RelationalTarget
@@ -268,7 +270,13 @@ def sensor_top2_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def sensor_avg_udaf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per sensor, the mean temperature kept by the ``(sum, count)`` state of the registered mean aggregate."""
+    """Per sensor, the mean temperature kept by the ``(sum, count)`` state of the registered mean aggregate.
+
+    The aggregate is also registered as ``merge_means(mean, count)`` so query
+    text can compute the same result in batch
+    (:func:`rivulet.plans.sensors.average_with_registered_aggregate`).
+    """
+    register_mean_merge(spark)
     means = running_mean(readings_stream(spark, data_dir), "sensor_id", "temperature", MeanState)
     return _latest(spark, means.withColumnRenamed("mean_value", "avg_temperature"), "avg_udaf", ["sensor_id"], out_dir)
 
@@ -359,29 +367,51 @@ def sensor_latest_hash(
     return rows.groupBy("field").agg(F.max_by("value", F.struct("seq", runner.BATCH_COL)).alias("value"))
 
 
+def _stable_name(prefix: str, path: str) -> str:
+    return f"{prefix}_{hashlib.sha1(path.encode()).hexdigest()[:12]}"
+
+
+def not_null(c: str, message: str) -> F.Column:
+    """``c``, failing the write instead of letting a null through."""
+    return F.when(F.col(c).isNull(), F.raise_error(F.lit(message))).otherwise(F.col(c))
+
+
 def sensor_log_append(spark: SparkSession, data_dir: str, out_dir: str | None = None, target: RelationalTarget | None = None) -> DataFrame:
-    """Append each reading's ``id, data`` to a log whose columns reject nulls; null readings are set aside.
+    """Append each reading's ``id, data`` to a table ``(id VARCHAR(20) NOT NULL, data DOUBLE NOT NULL)``.
 
-    Batches are written by batch id, so a restart neither loses nor repeats
-    rows.  With a JDBC ``target`` the rows are also appended to that table,
-    created with ``id VARCHAR(20) NOT NULL, data DOUBLE NOT NULL``.
+    Readings with a null temperature are set aside in their own folder.  The
+    table is partitioned by micro-batch and each batch overwrites only its
+    own partition, so a restart neither loses nor repeats rows; a null that
+    reached the writer would fail the batch.  With a JDBC ``target`` the rows
+    are also appended there, the table being created with the same DDL.
     """
     from rivulet.sinks.tables import append_rows
 
     out = _out(spark, "log_append", out_dir)
+    table = _stable_name("reading_log", out)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} (id VARCHAR(20) NOT NULL, data DOUBLE NOT NULL, batch_id BIGINT) "
+        f"USING parquet PARTITIONED BY (batch_id) LOCATION '{out}/log'"
+    )
     stream = readings_stream(spark, data_dir).select("seq", "sensor_id", "temperature")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good = batch.where(F.col("temperature").isNotNull() & F.col("sensor_id").isNotNull()).select(
-            F.col("sensor_id").alias("id"), F.col("temperature").alias("data")
+            not_null("sensor_id", "reading log: id must not be null").alias("id"),
+            not_null("temperature", "reading log: data must not be null").alias("data"),
+        )
+        batch.sparkSession.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {int(batch_id)}) SELECT id, data FROM {{good}}", good=good
         )
-        runner.write_batch(good, batch_id, f"{out}/changes")
         runner.write_batch(batch.where(F.col("temperature").isNull()), batch_id, f"{out}/set_aside")
         if target is not None:
+            if target.column_types is None:
+                target.column_types = "id VARCHAR(20) NOT NULL, data DOUBLE NOT NULL"
             append_rows(good, target)
 
     runner.for_each_batch(stream, f"{out}/checkpoint", handle)
-    return runner.all_batches(spark, out, StructType.fromDDL("id string, data double"))
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select("id", "data")
 
 
 def sensor_tumble_watermark(

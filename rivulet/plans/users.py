@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from rivulet.functions.times import VISIT_TIME_FORMAT, format_time, parse_time
 from rivulet.operators.ordering import forward_fill, lookahead
 from rivulet.operators.quality import row_null_histogram, split_sparse_columns
-from rivulet.plans.reporting import JobResult
-from rivulet.session import cut_lineage
+from rivulet.plans.reporting import JobResult, write_report
+from rivulet.session import cut_lineage, workspace
 from rivulet.sources.tables import read_table
 
 
@@ -72,8 +72,10 @@ def fill_visits(users: DataFrame, fmt: str = VISIT_TIME_FORMAT) -> JobResult:
 
 
 def user_visits_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User visit times with both visit columns filled and fill flags."""
-    return fill_visits(_users(spark, data_dir)).frame
+    """User visit times with both visit columns filled and fill flags; the fill counts are reported."""
+    result = fill_visits(_users(spark, data_dir))
+    write_report(spark, f"{workspace(spark, 'user_visits_fill')}/report", result.report)
+    return result.frame
 
 
 def sparse_columns(users: DataFrame, threshold: float = 0.95, exclude: tuple[str, ...] = ("line_no",)) -> JobResult:
@@ -85,8 +87,10 @@ def sparse_columns(users: DataFrame, threshold: float = 0.95, exclude: tuple[str
 
 
 def user_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Histogram of per-row null counts over the columns that are not mostly null."""
-    return sparse_columns(_users(spark, data_dir)).frame
+    """Histogram of per-row null counts over the columns that are not mostly null; kept and dropped names are reported."""
+    result = sparse_columns(_users(spark, data_dir))
+    write_report(spark, f"{workspace(spark, 'user_sparse_columns')}/report", result.report)
+    return result.frame
 
 
 def user_visit_gap(spark: SparkSession, data_dir: str, fmt: str = VISIT_TIME_FORMAT) -> DataFrame:

@@ -77,9 +77,12 @@ def test_restart_resumes_without_loss_or_repeats(spark, odd_dir, tmp_path, scrat
     ss.sensor_csv_filter_stream(spark, src, out)
     upsert_out = os.path.join(scratch, "upsert")
     ss.sensor_latest_upsert(spark, src, upsert_out)
+    log_out = os.path.join(scratch, "log")
+    ss.sensor_log_append(spark, src, log_out)
     split_table(odd_dir, src, "readings", "seq", 4, 2, 4)
     assert_same_rows(ss.sensor_csv_filter_stream(spark, src, out), ss.CSV_FILTER_SQL, odd_dir)
     assert_same_rows(ss.sensor_latest_upsert(spark, src, upsert_out), ss.LATEST_UPSERT_SQL, odd_dir)
+    assert_same_rows(ss.sensor_log_append(spark, src, log_out), ss.LOG_APPEND_SQL, odd_dir)
 
 
 def test_late_rows_are_dropped_after_window_closes(spark, scratch):
@@ -128,3 +131,29 @@ def test_bounded_sessions_write_only_closed_sessions(spark, odd_dir, replay_dir,
     bounded = {tuple(r) for r in ss.sensor_session_stats(spark, replay_dir, lateness="1 minute").collect()}
     exact = {tuple(r) for r in ss.sensor_session_stats(spark, replay_dir).collect()}
     assert bounded and bounded <= exact
+
+
+def test_log_table_rejects_nulls_and_long_ids(spark, scratch):
+    from pyspark.sql import functions as F
+
+    ss_table = ss._stable_name("reading_log", os.path.join(scratch, "unused"))
+    spark.sql(f"CREATE TABLE {ss_table} (id VARCHAR(20) NOT NULL, data DOUBLE NOT NULL, batch_id BIGINT) USING parquet PARTITIONED BY (batch_id) LOCATION '{scratch}/t'")
+    bad = spark.createDataFrame([(None, 1.0)], "sensor_id string, temperature double")
+    with pytest.raises(Exception):
+        bad.select(ss.not_null("sensor_id", "id must not be null").alias("id"), F.col("temperature").alias("data"), F.lit(0).cast("bigint").alias("batch_id")).write.insertInto(ss_table)
+    long_id = spark.createDataFrame([("x" * 25, 1.0, 0)], "id string, data double, batch_id bigint")
+    with pytest.raises(Exception):
+        long_id.write.insertInto(ss_table)
+
+
+def test_session_gap_of_exactly_ten_seconds_shares_a_session(spark, scratch):
+    from pyspark.sql import functions as F
+
+    # Made-up readings 0 s, 10 s and 20.001 s apart in event time.
+    data_dir = os.path.join(scratch, "gap")
+    rows = [(1, "s", 0, 1.0), (2, "s", 10_000, 2.0), (3, "s", 20_001, 3.0)]
+    spark.createDataFrame(rows, "seq long, sensor_id string, event_ms long, temperature double").withColumn(
+        "arrival_ts", F.timestamp_millis(F.col("seq") * 1000)
+    ).coalesce(1).write.parquet(os.path.join(data_dir, "readings.parquet"))
+    got = sorted((r["reading_count"], r["session_end"].timestamp()) for r in ss.sensor_session_stats(spark, data_dir).collect())
+    assert got == [(1, 30.001), (2, 20.0)]
