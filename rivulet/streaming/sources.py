@@ -16,15 +16,20 @@ def table_files_glob(name: str) -> str:
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The Parquet table ``name`` of ``data_dir`` read as a stream.
 
-    New files ``name-<part>.parquet`` dropped into ``data_dir`` become new
-    micro-batches, in file-time order.
+    The table is either a folder ``name.parquet/`` of part files or a file
+    ``name.parquet`` with later parts ``name-<part>.parquet`` beside it; new
+    files become new micro-batches, in file-time order.
     """
+    base = data_dir.rstrip("/")
     pattern = table_files_glob(name)
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{pattern}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    batch = spark.read.parquet(f"{base}/{pattern}")
+    folder_table = any(f"/{name}.parquet/" in f for f in batch.inputFiles())
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    if folder_table:
+        return reader.parquet(f"{base}/{name}.parquet")
+    return reader.option("pathGlobFilter", pattern).parquet(base)
 
 
 def stream_folder(
