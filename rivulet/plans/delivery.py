@@ -256,7 +256,7 @@ def delivery_by_receive_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     shops = _shops(spark, data_dir)
     order = [parse_number(F.col("receiveNum")).desc_nulls_last(), F.col("id").asc()]
     order += [F.col(c).asc_nulls_first() for c in shops.columns if c != "id"]
-    return ordered_positions(shops, order, "sort_pos").select("sort_pos", "id", "receiveNum")
+    return ordered_positions(shops, order, "sort_pos", materialize=True).select("sort_pos", "id", "receiveNum")
 
 
 # Reference SQL for the delivery jobs.
