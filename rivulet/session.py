@@ -7,14 +7,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job relies on: UTC wall-clock, ANSI casts, adaptive execution
-# (runtime re-planning, skew-join splitting, broadcast of measured-small sides).
+# Settings every job relies on: UTC wall-clock, adaptive execution (runtime
+# re-planning, skew-join splitting, broadcast of measured-small sides), and a
+# disk-backed stream state store whose checkpoints upload only changes, so
+# large keyed state does not live on the heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
