@@ -75,6 +75,7 @@ def test_text_lines_round_trip(spark, scratch):
 
 
 def test_csv_round_trips(spark, scratch):
+    # Made-up merchant rows for the test.
     rows = spark.createDataFrame([("1", " 东君", None), ("2", "", "3.5")], "id string, name string, price string")
     path = os.path.join(scratch, "csv")
     write_csv(rows, path)
@@ -93,6 +94,7 @@ def test_csv_other_encoding(spark, scratch):
     path = os.path.join(scratch, "gbk")
     os.makedirs(path)
     with open(os.path.join(path, "part.csv"), "wb") as fh:
+        # A made-up two-line GBK file for the test.
         fh.write("city,name\n上海,帝豪\n".encode("gbk"))
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     back = read_csv_header(spark, path, encoding="GBK")

@@ -25,6 +25,7 @@ def test_matches_reference_sql(spark, request, name, sql, which):
 
 
 def test_merge_normalizes_tokens(spark):
+    # Made-up detail rows for the test, with padded and look-alike NA tokens.
     cols = "detail_id string, order_id string, dishes_name string"
     a = spark.createDataFrame([("1", " NA", "BANANA"), ("2", "NA ", " NANA "), (None, "x", "y")], cols)
     b = spark.createDataFrame([("3", "na", ""), ("4", None, "   ")], cols)

@@ -32,6 +32,7 @@ def test_forward_fill_wraps_and_counts(spark):
 
 
 def test_fill_visits_gap_and_report(spark):
+    # Made-up visit rows for the test: a missing first visit, a missing last visit, an unparseable time.
     rows = [
         (1, "a", None, "2020/1/2 0:00"),
         (2, "b", "2020/1/1 0:00", "2020/1/3 0:00"),
