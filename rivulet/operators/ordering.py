@@ -30,18 +30,35 @@ WIDTH = "_rv_width"
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+# Largest summary (rows) that is broadcast to every task; larger ones are joined
+# with a shuffle, where adaptive execution splits skewed keys.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", broadcast: bool = False) -> DataFrame:
     """Join on ``keys`` with null-safe equality, keeping the left key columns only."""
     if not keys:
         raise ValueError("join_on_keys needs at least one key")
     renamed = right
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"_rv_r_{k}")
+    if broadcast:
+        renamed = F.broadcast(renamed)
     cond = [left[k].eqNullSafe(renamed[f"_rv_r_{k}"]) for k in keys]
     joined = left.join(renamed, cond, how)
     return joined.drop(*[f"_rv_r_{k}" for k in keys])
 
 
+def join_summary(left: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a per-key or per-bucket ``summary`` back to ``left``.
+
+    The summary is written once to the shared folder and counted; it is
+    broadcast only when it has at most :data:`BROADCAST_ROW_LIMIT` rows.
+    """
+    summary = cut_lineage(summary)
+    return join_on_keys(left, summary, keys, how, broadcast=summary.count() <= BROADCAST_ROW_LIMIT)
+
+
 def ordered_positions(
     df: DataFrame, order_by: Sequence[Column], name: str = "position", partitions: int | None = None, materialize: bool = False
 ) -> DataFrame:
@@ -103,7 +120,7 @@ def order_buckets(
     )
     if keys:
         stats = df.groupBy(*keys).agg(*aggs).select(*keys, LOW, width.alias(WIDTH))
-        staged = join_on_keys(df, stats, keys)
+        staged = join_summary(df, stats, keys)
     else:
         row = df.agg(*aggs).select(LOW, width.alias(WIDTH)).first()
         lo = row[LOW] if row[LOW] is not None else 0
@@ -172,7 +189,7 @@ def running_aggregates(
     summary = staged.groupBy(*part).agg(*[_LOCAL[aggs[n][0]](f"_rv_v_{n}").alias(f"_rv_s_{n}") for n in names])
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*part, *[_CARRY[aggs[n][0]](f"_rv_s_{n}").over(earlier).alias(f"_rv_c_{n}") for n in names])
-    joined = join_on_keys(local, carry, part)
+    joined = join_summary(local, carry, part)
     for name in names:
         joined = joined.withColumn(name, _combine(aggs[name][0], F.col(f"_rv_l_{name}"), F.col(f"_rv_c_{name}")))
     helpers = [BUCKET, LOW, WIDTH] + [f"_rv_{p}_{n}" for n in names for p in ("v", "l", "c")]
@@ -218,7 +235,7 @@ def forward_fill(
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         carry_cols.append(F.last("_rv_last", ignorenulls=True).over(whole).alias("_rv_wrap"))
     carry = summary.select(*part, *carry_cols)
-    joined = join_on_keys(local, carry, part)
+    joined = join_summary(local, carry, part)
     chain = [v, F.col("_rv_local"), F.col("_rv_carry")] + ([F.col("_rv_wrap")] if wrap else [])
     out = joined.withColumn(out_col, F.coalesce(*chain))
     return out.drop(BUCKET, LOW, WIDTH, "_rv_local", "_rv_carry", "_rv_wrap")
@@ -245,7 +262,7 @@ def lookahead(
     summary = staged.groupBy(*part).agg(F.min_by(F.struct(v.alias("v")), o).alias("_rv_first"))
     following = Window.partitionBy(*keys).orderBy(BUCKET)
     carry = summary.select(*part, F.lead("_rv_first").over(following).getField("v").alias("_rv_next_bucket"))
-    joined = join_on_keys(local, carry, part)
+    joined = join_summary(local, carry, part)
     nxt = F.when(F.col("_rv_has_next").isNotNull(), F.col("_rv_next")).otherwise(F.col("_rv_next_bucket"))
     out = joined.withColumn(out_col, F.coalesce(nxt, v))
     return out.drop(BUCKET, LOW, WIDTH, "_rv_next", "_rv_has_next", "_rv_next_bucket")
