@@ -86,3 +86,22 @@ def test_csv_messages_round_trip(spark):
     # Empty text reads back as null; everything else round-trips, commas included.
     assert sorted(tuple(r) for r in back.collect() if r[0]) == [("aa1", 5), ("b,c", None)]
     assert [tuple(r) for r in back.collect() if not r[0]] == [(None, 7)]
+
+
+def test_archive_restart_is_exactly_once(spark, odd_dir, tmp_path, scratch):
+    src = str(tmp_path / "src")
+    split_table(odd_dir, src, "relay_messages", "msg_offset", 3, 0, 1)
+    out = os.path.join(scratch, "archive")
+    relay.relay_stream_archive(spark, src, out)
+    split_table(odd_dir, src, "relay_messages", "msg_offset", 3, 1, 3)
+    assert_same_rows(relay.relay_stream_archive(spark, src, out), relay.STREAM_ARCHIVE_SQL, odd_dir)
+    hours = {d for d in os.listdir(os.path.join(out, "archive", "data")) if d.startswith("msg_hour=")}
+    assert len(hours) > 1
+
+
+def test_prefix_relay_over_several_batches(spark, odd_dir, tmp_path, scratch, monkeypatch):
+    src = str(tmp_path / "src")
+    split_table(odd_dir, src, "relay_messages", "msg_offset", 4)
+    original = relay.stream_table
+    monkeypatch.setattr(relay, "stream_table", lambda spark_, d, name, m=None: original(spark_, d, name, 1))
+    assert_same_rows(relay.relay_prefix_filter(spark, src, os.path.join(scratch, "prefix")), relay.PREFIX_FILTER_SQL, odd_dir)
