@@ -1,10 +1,11 @@
 """Document fingerprints that tell which paragraphs two versions of a text don't share.
 
-A fingerprint is an invertible Bloom lookup sketch: a few cells, into which the
-digests of a text's paragraphs are summed up.  The difference of two versions'
-cells holds only what the versions don't share.  A cell with a single digest
-gives it away; taking that digest out of its other cells frees more of them.
-If digests stay stuck, a larger sketch of the same paragraphs is tried.
+A fingerprint is an invertible Bloom lookup sketch: a few cells, each the
+exclusive or of the paragraph digests that fall into it.  Subtracting the cells
+of another version leaves only what the versions don't share.  A cell with a
+single digest gives it away, as a digest holds its own check bits; taking it out
+of its other cells frees more of them.  If digests stay stuck, a larger sketch
+of the same paragraphs is tried.
 
 Everything is built from Spark's own column functions.
 """
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 
 # Each digest goes into one cell of each of three rows.
 ROWS = 3
+CHECK_BITS = 20
 # Columns of the sketch that serves as a fingerprint.
 BASE_COLUMNS = 4
-# Larger sketches have a part for about so many paragraphs of both versions, and parts of these sizes in turn.
-DIGESTS_PER_PART = 16
-PART_COLUMNS = (8, 16, 64, 512)
-PEEL_ROUNDS = 12
+# Larger sketches have a part for about so many paragraphs of both versions.  A part is tried with these columns in
+# turn, and other cells for each digest every time; 21 columns are the most for which a 64-bit mask can name the cells.
+DIGESTS_PER_PART = 5
+PART_COLUMNS = (6, 12, 21, 21, 21, 21)
+PEEL_ROUNDS = 20
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -31,96 +34,96 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def paragraph_digests(text: Column, max_words: int = 12) -> Column:
+def sealed(value: Column) -> Column:
+    """``value`` with its low bits replaced by a check of the others."""
+    low = (1 << CHECK_BITS) - 1
+    return value.bitwiseAND(F.lit(~low)).bitwiseOR(F.xxhash64(F.shiftright(value, CHECK_BITS)).bitwiseAND(F.lit(low)))
+
+
+def paragraph_digests(text: Column, max_words: int = 24) -> Column:
     """Distinct 64-bit digests of a text's paragraphs; longer ones are cut every ``max_words`` words.
 
     Cutting keeps a small edit inside a long paragraph small.  White space
     around a piece doesn't count, and null and empty texts have no paragraphs.
     """
     pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"(?:\S++[^\S\n]*+){{1,{max_words}}}"), F.lit(0))
-    return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(F.rtrim(p))))
-
+    return F.array_distinct(F.transform(pieces, lambda p: sealed(F.xxhash64(F.rtrim(p)))))
 
-def _check(digest: Column) -> Column:
-    return F.xxhash64(digest, F.lit(1))
 
+def _placed(digests: Column, columns: int, turn: int) -> Column:
+    """Digests with a mask of the cells they go into."""
 
-def _column(digest: Column, row: int, columns: int) -> Column:
-    """Which of a row's columns a digest goes into: other bits for every row and size."""
-    return F.pmod(F.xxhash64(digest, F.lit(row * 1000 + columns)), F.lit(columns)).cast("int")
+    def cell(bits: Column, row: int) -> Column:
+        place = F.pmod(F.shiftright(bits, 16 * row).bitwiseAND(F.lit(0xFFFF)), F.lit(columns)) + row * columns
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
 
+    def mask(digest: Column) -> Column:
+        return let(F.xxhash64(digest, F.lit(turn)), lambda bits: cell(bits, 0).bitwiseOR(cell(bits, 1)).bitwiseOR(cell(bits, 2)))
 
-def sketch(digests: Column, columns: int = BASE_COLUMNS) -> Column:
-    """Cells of ``(n, key, check)``: the count of a cell's digests, and their exclusive or with that of their checks."""
+    return F.transform(digests, lambda d: F.struct(d.alias("digest"), mask(d).alias("cells")))
 
-    def cells(row: int) -> Column:
-        placed = F.transform(digests, lambda d: F.struct(_column(d, row, columns).alias("at"), d.alias("key"), _check(d).alias("check")))
-        empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("key"), F.lit(0).cast("bigint").alias("check"))
 
-        def add(cell: Column, d: Column) -> Column:
-            return F.struct((cell["n"] + 1).alias("n"), cell["key"].bitwiseXOR(d["key"]).alias("key"), cell["check"].bitwiseXOR(d["check"]).alias("check"))
+def _in_cell(placed: Column, n: Column) -> Column:
+    """Exclusive or of the digests that go into cell ``n``."""
+    own = F.filter(placed, lambda d: F.getbit(d["cells"], n) == 1)
+    return F.aggregate(own, F.lit(0).cast("bigint"), lambda a, d: a.bitwiseXOR(d["digest"]))
 
-        return let(placed, lambda all_: F.transform(F.sequence(F.lit(0), F.lit(columns - 1)), lambda c: F.aggregate(F.filter(all_, lambda d: d["at"] == c), empty, add)))
 
-    return F.concat(*[cells(row) for row in range(ROWS)])
+def sketch(digests: Column, columns: int = BASE_COLUMNS, turn: int = 0) -> Column:
+    """The cells of a set of digests, row after row."""
+    return let(_placed(digests, columns, turn), lambda placed: F.transform(F.sequence(F.lit(0), F.lit(ROWS * columns - 1)), lambda n: _in_cell(placed, n)))
 
 
 def subtract(a: Column, b: Column) -> Column:
-    """Cells of what is in only one of two sketches of equal size: positive counts for ``a``, negative ones for ``b``."""
-    return F.zip_with(
-        a, b, lambda x, y: F.struct((x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key"), x["check"].bitwiseXOR(y["check"]).alias("check"))
-    )
+    """The cells of what only one of two sketches of equal size holds."""
+    return F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
 
 
-def peel(cells: Column, columns: int = BASE_COLUMNS) -> Column:
+def peel(cells: Column, columns: int = BASE_COLUMNS, turn: int = 0) -> Column:
     """The digests in a difference of sketches, or null if some can't be told apart."""
 
-    def alone(cells: Column) -> Column:
-        single = F.filter(cells, lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["key"])))
-        places = [lambda d, row=row: _column(d["key"], row, columns) + row * columns for row in range(ROWS)]
-        return F.transform(F.array_distinct(single), lambda d: F.struct(d.alias("cell"), F.array(*[p(d) for p in places]).alias("at")))
-
-    def take_out(cells: Column, singles: Column) -> Column:
-        def without(cell: Column, d: Column) -> Column:
-            return F.struct(
-                (cell["n"] - d["cell"]["n"]).alias("n"), cell["key"].bitwiseXOR(d["cell"]["key"]).alias("key"), cell["check"].bitwiseXOR(d["cell"]["check"]).alias("check")
-            )
-
-        return F.transform(cells, lambda cell, at: F.aggregate(F.filter(singles, lambda d: F.array_contains(d["at"], at)), cell, without))
-
-    def once(state: Column, _: Column) -> Column:
-        following = let(
-            alone(state["cells"]),
-            lambda singles: F.struct(
-                take_out(state["cells"], singles).alias("cells"), F.concat(state["found"], F.transform(singles, lambda d: d["cell"]["key"])).alias("found")
-            ),
-        )
-        return F.when(F.exists(state["cells"], lambda c: c["n"] != 0), following).otherwise(state)
+    def state(cells: Column, found: Column) -> Column:
+        single = F.array_distinct(F.filter(cells, lambda c: (c != 0) & (c == sealed(c))))
+        return F.struct(cells.alias("cells"), _placed(single, columns, turn).alias("singles"), found.alias("found"))
 
-    start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("found"))
+    def take_out(now: Column, _: Column) -> Column:
+        rest = F.transform(now["cells"], lambda cell, n: cell.bitwiseXOR(_in_cell(now["singles"], n)))
+        found = F.concat(now["found"], F.transform(now["singles"], lambda d: d["digest"]))
+        return F.when(F.size(now["singles"]) > 0, let(rest, lambda cells: state(cells, found))).otherwise(now)
 
-    def complete(state: Column) -> Column:
-        return F.when(F.forall(state["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0) & (c["check"] == 0)), state["found"])
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), start, once, complete)
+    start = let(cells, lambda c: state(c, F.array().cast("array<bigint>")))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), start, take_out, lambda s: F.when(F.forall(s["cells"], lambda c: c == 0), s["found"]))
 
 
 def differing_digests(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
     """Digests of the paragraphs that only one of two versions has.
 
     ``a`` and ``b`` are their :func:`paragraph_digests`, the sketches those of
-    :func:`sketch`.  What these can't hold is read from larger sketches, whose
-    parts each take the digests of one remainder; a part that still can't be
+    :func:`sketch`.  What these can't hold is read from larger sketches, which
+    have a part for each remainder of the digests; a part that still can't be
     read is made larger.
     """
-    parts = F.ceil((F.size(a) + F.size(b)) / DIGESTS_PER_PART).cast("int")
 
-    def part(n: Column) -> Column:
-        own = [F.filter(d, lambda x: F.pmod(x, parts) == n) for d in (a, b)]
-        return let(F.struct(own[0].alias("a"), own[1].alias("b")), lambda d: F.coalesce(*[peel(subtract(sketch(d["a"], c), sketch(d["b"], c)), c) for c in PART_COLUMNS]))
+    def attempt(d: Column) -> Column:
+        return F.coalesce(*[peel(subtract(sketch(d["a"], c, turn), sketch(d["b"], c, turn)), c, turn) for turn, c in enumerate(PART_COLUMNS, 1)])
+
+    def larger(side: Column) -> Column:
+        # Digests are dealt out in two steps, so that a long text isn't searched once for every part.
+        def dealt(digests: Column) -> Column:
+            hashed = F.transform(digests, lambda d: F.struct(d.alias("digest"), F.pmod(F.hash(d), side * side).alias("part")))
+            return F.transform(hashed, lambda h: F.struct(h["digest"].alias("digest"), F.pmod(h["part"], side).alias("first"), F.floor(h["part"] / side).alias("second")))
+
+        def pick(both: Column, field: str, n: Column, keep: Callable[[Column], Column]) -> Column:
+            return F.struct(*[keep(F.filter(both[x], lambda d: d[field] == n)).alias(x) for x in ("a", "b")])
+
+        def parts(group: Column) -> Column:
+            return F.flatten(F.transform(places, lambda n: let(pick(group, "second", n, lambda ds: F.transform(ds, lambda d: d["digest"])), attempt)))
+
+        places = F.sequence(F.lit(0), side - 1)
+        return let(F.struct(dealt(a).alias("a"), dealt(b).alias("b")), lambda both: F.flatten(F.transform(places, lambda n: let(pick(both, "first", n, lambda ds: ds), parts))))
 
-    larger = F.flatten(F.transform(F.sequence(F.lit(0), parts - 1), part))
-    return F.coalesce(peel(subtract(sketch_a, sketch_b)), larger)
+    side = F.ceil(F.sqrt((F.size(a) + F.size(b)) / DIGESTS_PER_PART)).cast("int")
+    return F.coalesce(peel(subtract(sketch_a, sketch_b)), let(side, larger))
 
 
 def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
@@ -129,5 +132,5 @@ def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column
 
 
 def fingerprint_text(cells: Column) -> Column:
-    """A sketch as text: count and key of every cell in hexadecimal."""
-    return F.concat_ws("", F.transform(cells, lambda c: F.lower(F.concat(F.lpad(F.hex(c["n"]), 4, "0"), F.lpad(F.hex(c["key"]), 16, "0")))))
+    """A sketch as text: every cell in hexadecimal."""
+    return F.lower(F.array_join(F.transform(cells, lambda c: F.lpad(F.hex(c), 16, "0")), ""))
