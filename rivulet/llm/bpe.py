@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.vocabulary import ByteVocabulary, ChunkResults, parsed_on_workers
+from rivulet.llm.vocabulary import ByteVocabulary, ChunkResults, in_portions, parsed_on_workers
 
 NEVER = 1 << 60
 
@@ -118,7 +118,7 @@ def bpe_encode(spark: SparkSession, text: Column, vocabulary_path: str) -> Colum
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([b"".join(ids) for ids in chunks().of(texts.to_pylist())], pa.binary())
+            yield pa.array(in_portions(lambda part: [b"".join(ids) for ids in chunks().of(part)], texts.to_pylist()), pa.binary())
 
     return encode(F.coalesce(text, F.lit("")))
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.automata import SuffixAutomaton
+from rivulet.llm.vocabulary import in_portions
 
 UNDETERMINED = "und"
 # Longer words are cut, which bounds the steps of a parse.
@@ -111,7 +112,7 @@ class CrossParser:
         if chunks:
             self.counts = np.vstack([self.counts, np.add.reduceat(counts[words], starts)])
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and score of each text."""
         if len(self.counts) > HELD_CHUNKS:
             self.forget()
@@ -121,13 +122,13 @@ class CrossParser:
         self.learn(list(new - self.known.keys()))
         sums = np.array([self.counts[list(map(self.known.__getitem__, c))].sum(0) if c else self.counts[:0].sum(0) for c in chunks])
         if not self.languages or not texts:
-            return [UNDETERMINED] * len(texts), [0.0] * len(texts)
+            return [(UNDETERMINED, 0.0)] * len(texts)
         letters, cost = sums[:, -1], sums[:, :-1] * np.array(self.bits)
         best, lowest = cost.argmin(1), cost.min(1)
         cost[np.arange(len(cost)), best] = np.inf
         score = 1 - lowest / np.maximum(cost.min(1), 1)
         names = [self.languages[b] if n else UNDETERMINED for b, n in zip(best, letters, strict=True)]
-        return names, np.where(letters > 0, score, 0.0).tolist()
+        return list(zip(names, np.where(letters > 0, score, 0.0).tolist(), strict=True))
 
 
 def identify_language(spark: SparkSession, text: Column, samples: dict[str, str]) -> Column:
@@ -147,7 +148,8 @@ def identify_language(spark: SparkSession, text: Column, samples: dict[str, str]
         if "parser" not in held:
             held["parser"] = CrossParser(held["samples"])
         for texts in batches:
-            lang, score = held["parser"].predict(texts.to_pylist())
-            yield pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64())], ["lang", "score"])
+            found = in_portions(held["parser"].predict, texts.to_pylist())
+            lang, score = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
+            yield pa.StructArray.from_arrays([lang, score], ["lang", "score"])
 
     return identify(text)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.vocabulary import ByteVocabulary, ChunkResults, parsed_on_workers
+from rivulet.llm.vocabulary import ByteVocabulary, ChunkResults, in_portions, parsed_on_workers
 
 NO_PAIR = np.int32(2**31 - 1)
 # Symbols merged together at most: small enough for the arrays to stay in a processor's cache.
@@ -106,6 +106,6 @@ def count_tokens(spark: SparkSession, text: Column, vocabulary_path: str) -> Col
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([sum(counts) for counts in chunks().of(texts.to_pylist())], pa.int64())
+            yield pa.array(in_portions(lambda part: [sum(counts) for counts in chunks().of(part)], texts.to_pylist()), pa.int64())
 
     return count(F.coalesce(text, F.lit("")))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rivulet.llm.vocabulary import parsed_on_workers
+from rivulet.llm.vocabulary import in_portions, parsed_on_workers
 
 MANIFEST = "part int, file string, token_bytes int, n_docs bigint, n_tokens bigint"
 WORDS_PER_CALL = 50
@@ -95,7 +95,7 @@ def write_token_files(documents: DataFrame, out_dir: str, tokenizer_path: str, e
         path, at, n_docs = f"{folder}/part-{part:05d}-{name}", 0, 0
         with store.open_output_stream(f"{path}.tokens") as tokens, store.open_output_stream(f"{path}.offsets") as offsets, store.open_output_stream(f"{path}.ids") as ids:
             for batch in batches:
-                encoded = [e + end for e in encode(batch.column(1).to_pylist())]
+                encoded = [e + end for e in in_portions(encode, batch.column(1).to_pylist())]
                 tokens.write(b"".join(encoded))
                 starts = at + np.cumsum([0, *map(len, encoded)]) // dtype.itemsize
                 offsets.write(starts[:-1].astype("<i8").tobytes())

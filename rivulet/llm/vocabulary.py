@@ -88,6 +88,18 @@ def parsed_on_workers(spark: SparkSession, path: str, parse: Callable[[str], obj
     return parsed
 
 
+def in_portions(solve: Callable[[list], list], texts: list, chars: int = 6 << 20) -> list:
+    """``solve(texts)``, for some of them at a time, so that what it holds meanwhile stays small."""
+    out, portion, size = [], [], 0
+    for text in texts:
+        portion.append(text)
+        size += len(text or "")
+        if size > chars:
+            out += solve(portion)
+            portion, size = [], 0
+    return out + solve(portion)
+
+
 class ChunkResults:
     """Results of texts, put together from results of their space-separated chunks.
 
