@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rivulet.llm.vocabulary import ByteVocabulary, ChunkResults, in_portions, parsed_on_workers
 
 NEVER = 1 << 60
+PAIRS_HELD = 500_000
 
 
 class TrieEncoder:
@@ -32,7 +33,8 @@ class TrieEncoder:
         for pair, (rank, token) in vocabulary.merges.items():
             self.made_from.setdefault(token, (*pair, rank))
         self._edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
-        self._apart: dict[tuple[int, int], bool] = {}
+        # Pairs that were looked at, left << 32 | right; the table starts afresh when it is full.
+        self._apart: dict[int, bool] = {}
 
     def edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stood at one end of ``token`` while it was merged, with the rank that ended each.
@@ -56,14 +58,11 @@ class TrieEncoder:
         They don't if, at some time, what stands left and right of the border
         has a merge that comes first.  Of equal merges, the leftmost does.
         """
-        if (left, right) not in self._apart:
-            merges = self.vocabulary.merges
-            self._apart[left, right] = not any(
-                (pair := merges.get((a, b))) and pair[0] < until_a and pair[0] <= until_b
-                for a, until_a in self.edge(left, 1)
-                for b, until_b in self.edge(right, 0)
-            )
-        return self._apart[left, right]
+        merges = self.vocabulary.merges
+        apart = self._apart[left << 32 | right] = not any(
+            (pair := merges.get((a, b))) and pair[0] < until_a and pair[0] <= until_b for a, until_a in self.edge(left, 1) for b, until_b in self.edge(right, 0)
+        )
+        return apart
 
     def encode(self, words: set[str]) -> dict[str, bytes]:
         """Little-endian 32-bit token ids of each word.
@@ -73,6 +72,8 @@ class TrieEncoder:
         holds the state of every node on the current path, the root first.
         """
         token_ids, token_bytes, longest = self.vocabulary.token_ids, self.vocabulary.token_bytes, self.longest
+        if len(self._apart) > PAIRS_HELD:
+            self._apart.clear()
         known_apart = self._apart.get
         out, last, before = {}, [-1], b""
         for word, text in sorted((w.encode(), w) for w in words):
@@ -85,7 +86,7 @@ class TrieEncoder:
                     token = token_ids.get(word[start:end])
                     if token is None:
                         continue
-                    if not start or ((fits := known_apart((last[start], token))) is None and self.apart(last[start], token)) or fits:
+                    if not start or ((fits := known_apart(last[start] << 32 | token)) is None and self.apart(last[start], token)) or fits:
                         last.append(token)
                         break
             ids, at = [], len(word)
@@ -128,13 +129,13 @@ def bpe_decode(spark: SparkSession, ids: Column, vocabulary_path: str) -> Column
 
     Bytes that are not valid UTF-8 become U+FFFD, and null ids give null.
     """
-    vocabulary = parsed_on_workers(spark, vocabulary_path, ByteVocabulary)
+    token_bytes = parsed_on_workers(spark, vocabulary_path, lambda source: ByteVocabulary(source).token_bytes)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        as_bytes = vocabulary().token_bytes.__getitem__
+        as_bytes = token_bytes().__getitem__
         for rows in batches:
-            texts = (None if r is None else b"".join(map(as_bytes, np.frombuffer(r, "<u4").tolist())) for r in rows.to_pylist())
-            yield pa.array([None if t is None else t.decode("utf-8", "replace") for t in texts], pa.string())
+            texts = (b"".join(map(as_bytes, np.frombuffer(r.as_buffer(), "<u4").tolist())) if r.is_valid else None for r in rows)
+            yield pa.array((None if t is None else t.decode("utf-8", "replace") for t in texts), pa.string(), size=len(rows))
 
     return decode(ids)

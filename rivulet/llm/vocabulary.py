@@ -7,6 +7,7 @@ corpus.  Each Python worker parses it once, however many tasks it runs.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 from collections.abc import Callable
@@ -53,14 +54,14 @@ class ByteVocabulary:
         self.merges = {(names[a], names[b]): (rank, names[a + b]) for rank, (a, b) in enumerate(pairs)}
         self._find = regex.compile(PRE_TOKEN).findall
         specials = "|".join(regex.escape(s) for s in sorted(self.special_ids, key=len, reverse=True))
-        self._cut = regex.compile(f"({specials})").split if specials else None
+        self._special = regex.compile(f"({specials})") if specials else None
 
     def pre_tokens(self, text: str) -> list[str]:
         """The units that BPE works on; a special token's text is a unit of its own."""
-        if self._cut is None or not any(s in text for s in self.special_ids):
+        if self._special is None or not self._special.search(text):
             return self._find(text)
         out: list[str] = []
-        for part in self._cut(text):
+        for part in self._special.split(text):
             out += [part] if part in self.special_ids else self._find(part)
         return out
 
@@ -88,16 +89,24 @@ def parsed_on_workers(spark: SparkSession, path: str, parse: Callable[[str], obj
     return parsed
 
 
-def in_portions(solve: Callable[[list], list], texts: list, chars: int = 6 << 20) -> list:
-    """``solve(texts)``, for some of them at a time, so that what it holds meanwhile stays small."""
+def in_portions(solve: Callable[[list], list], texts: list, chars: int = 3 << 20) -> list:
+    """``solve(texts)``, for some of them at a time, so that what it holds meanwhile stays small.
+
+    The many small objects that word tables are made of never refer to each
+    other in circles, so Python needn't search them for that meanwhile.
+    """
     out, portion, size = [], [], 0
-    for text in texts:
-        portion.append(text)
-        size += len(text or "")
-        if size > chars:
-            out += solve(portion)
-            portion, size = [], 0
-    return out + solve(portion)
+    gc.disable()
+    try:
+        for text in texts:
+            portion.append(text)
+            size += len(text or "")
+            if size > chars:
+                out += solve(portion)
+                portion, size = [], 0
+        return out + solve(portion)
+    finally:
+        gc.enable()
 
 
 class ChunkResults:
@@ -113,7 +122,7 @@ class ChunkResults:
     which costs time and changes no result.
     """
 
-    def __init__(self, solve: Callable[[list[str]], list], limit: int = 1_000_000):
+    def __init__(self, solve: Callable[[list[str]], list], limit: int = 300_000):
         self.solve = solve
         self.limit = limit
         self.known: dict[str, object] = {}
