@@ -21,6 +21,7 @@ from rivulet.llm.vocabulary import ByteVocabulary, ChunkResults, in_portions, pa
 
 NEVER = 1 << 60
 PAIRS_HELD = 500_000
+ROWS_DECODED = 500
 
 
 class TrieEncoder:
@@ -119,7 +120,8 @@ def bpe_encode(spark: SparkSession, text: Column, vocabulary_path: str) -> Colum
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(in_portions(lambda part: [b"".join(ids) for ids in chunks().of(part)], texts.to_pylist()), pa.binary())
+            for portion in in_portions(texts):
+                yield pa.array((b"".join(ids) for ids in chunks().of(portion)), pa.binary(), size=len(portion))
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -134,7 +136,7 @@ def bpe_decode(spark: SparkSession, ids: Column, vocabulary_path: str) -> Column
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         as_bytes = token_bytes().__getitem__
-        for rows in batches:
+        for rows in (batch.slice(n, ROWS_DECODED) for batch in batches for n in range(0, len(batch), ROWS_DECODED)):
             texts = (b"".join(map(as_bytes, np.frombuffer(r.as_buffer(), "<u4").tolist())) if r.is_valid else None for r in rows)
             yield pa.array((None if t is None else t.decode("utf-8", "replace") for t in texts), pa.string(), size=len(rows))
 

@@ -147,8 +147,7 @@ def identify_language(spark: SparkSession, text: Column, samples: dict[str, str]
         held = shared.value
         if "parser" not in held:
             held["parser"] = CrossParser(held["samples"])
-        for texts in batches:
-            found = in_portions(held["parser"].predict, texts.to_pylist())
+        for found in (held["parser"].predict(portion) for texts in batches for portion in in_portions(texts)):
             lang, score = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
             yield pa.StructArray.from_arrays([lang, score], ["lang", "score"])
 

@@ -106,6 +106,7 @@ def count_tokens(spark: SparkSession, text: Column, vocabulary_path: str) -> Col
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(in_portions(lambda part: [sum(counts) for counts in chunks().of(part)], texts.to_pylist()), pa.int64())
+            for portion in in_portions(texts):
+                yield pa.array([sum(counts) for counts in chunks().of(portion)], pa.int64())
 
     return count(F.coalesce(text, F.lit("")))

@@ -95,12 +95,12 @@ def write_token_files(documents: DataFrame, out_dir: str, tokenizer_path: str, e
         path, at, n_docs = f"{folder}/part-{part:05d}-{name}", 0, 0
         with store.open_output_stream(f"{path}.tokens") as tokens, store.open_output_stream(f"{path}.offsets") as offsets, store.open_output_stream(f"{path}.ids") as ids:
             for batch in batches:
-                encoded = [e + end for e in in_portions(encode, batch.column(1).to_pylist())]
-                tokens.write(b"".join(encoded))
-                starts = at + np.cumsum([0, *map(len, encoded)]) // dtype.itemsize
-                offsets.write(starts[:-1].astype("<i8").tobytes())
                 ids.write(batch.column(0).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
-                at, n_docs = int(starts[-1]), n_docs + len(encoded)
+                for encoded in ([e + end for e in encode(portion)] for portion in in_portions(batch.column(1))):
+                    tokens.write(b"".join(encoded))
+                    starts = at + np.cumsum([0, *map(len, encoded)]) // dtype.itemsize
+                    offsets.write(starts[:-1].astype("<i8").tobytes())
+                    at, n_docs = int(starts[-1]), n_docs + len(encoded)
             offsets.write(np.array([at], "<i8").tobytes())
         summary = [pa.array([part], pa.int32()), pa.array([path.rsplit("/", 1)[1]]), pa.array([dtype.itemsize], pa.int32()), pa.array([n_docs]), pa.array([at])]
         yield pa.RecordBatch.from_arrays(summary, ["part", "file", "token_bytes", "n_docs", "n_tokens"])

@@ -10,8 +10,9 @@ from __future__ import annotations
 import gc
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 import regex
 from pyspark.sql import SparkSession
 
@@ -89,22 +90,22 @@ def parsed_on_workers(spark: SparkSession, path: str, parse: Callable[[str], obj
     return parsed
 
 
-def in_portions(solve: Callable[[list], list], texts: list, chars: int = 3 << 20) -> list:
-    """``solve(texts)``, for some of them at a time, so that what it holds meanwhile stays small.
+def in_portions(texts: pa.Array, chars: int = 3 << 20) -> Iterator[list[str | None]]:
+    """The texts of an Arrow batch, some at a time, so that what is made of them meanwhile stays small.
 
     The many small objects that word tables are made of never refer to each
     other in circles, so Python needn't search them for that meanwhile.
     """
-    out, portion, size = [], [], 0
+    portion, size = [], 0
     gc.disable()
     try:
         for text in texts:
-            portion.append(text)
-            size += len(text or "")
+            portion.append(text.as_py())
+            size += len(portion[-1] or "")
             if size > chars:
-                out += solve(portion)
+                yield portion
                 portion, size = [], 0
-        return out + solve(portion)
+        yield portion
     finally:
         gc.enable()
 
