@@ -9,6 +9,7 @@ from rivulet.functions.render import double_text
 
 # Optional sign followed by ASCII digits, anchored at the true end of input.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 UNSIGNED_PATTERN = r"^[0-9]+\z"
 
 
@@ -33,8 +34,12 @@ def parse_long(c: Column | str, trim: bool = True) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """The number written in ``c`` after trimming spaces, as a double; null if it is not one."""
-    return F.trim(_col(c)).try_cast("double")
+    """The decimal number written in ``c`` after trimming spaces, as a double; null if it is not one.
+
+    Forms that only a cast knows (``12d``, ``0x1p3``, ``NaN``, ``Infinity``) are not numbers.
+    """
+    text = F.trim(_col(c))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def round_half_even(c: Column | str, scale: int = 2) -> Column:

@@ -102,3 +102,17 @@ def register_mean_merge(spark: SparkSession, name: str = "merge_means") -> None:
         return MeanState.merge_means(means, counts)
 
     spark.udf.register(name, merge_means)
+
+
+def register_mean(spark: SparkSession, name: str = "mean_value") -> None:
+    """Register the aggregate ``name(value)``: the mean of a column's non-null values, null without any.
+
+    A Python aggregate sees a whole group at once.  For groups of any size, take
+    it per key and a salt first and join the parts with :func:`register_mean_merge`.
+    """
+
+    @F.pandas_udf(DoubleType())
+    def mean_value(values: pd.Series) -> float:
+        return MeanState.finish(MeanState.add(MeanState.create(), values))
+
+    spark.udf.register(name, mean_value)

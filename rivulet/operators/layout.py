@@ -2,18 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _uniform(seed: int) -> Column:
+    """A number in [0, 1) for each row of a file: the same for the same seed, however the files are split."""
+    bits = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return F.shiftrightunsigned(bits, 11) / F.lit(float(1 << 53))
+
+
 def sample_bernoulli(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; same seed, same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each row independently with probability ``fraction``; same seed, same rows.
+
+    ``df`` is read from files: a row is known by its file's name and its place in it.
+    """
+    return df.where(_uniform(seed) < fraction)
 
 
 def sample_with_replacement(df: DataFrame, mean: float, seed: int) -> DataFrame:
-    """Repeat each row a Poisson(``mean``) number of times; same seed, same rows."""
-    return df.sample(withReplacement=True, fraction=mean, seed=seed)
+    """Repeat each row of files a Poisson(``mean``) number of times; same seed, same rows."""
+    limits, chance, below = [], math.exp(-mean), 0.0
+    while below + chance > below or len(limits) <= mean:
+        below += chance
+        limits.append(below)
+        chance *= mean / len(limits)
+    times = F.size(F.filter(F.array(*map(F.lit, limits)), lambda limit: limit <= F.col("_rv_draw")))
+    drawn = df.select("*", _uniform(seed).alias("_rv_draw"))
+    return drawn.select(*df.columns, F.explode(F.array_repeat(F.lit(1), times)).alias("_rv_copy")).drop("_rv_copy")
 
 
 def write_compacted(df: DataFrame, path: str, n_files: int, fmt: str = "parquet") -> None:
@@ -30,17 +48,15 @@ def key_bucket(key: str, n: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int")
 
 
-def write_key_buckets(df: DataFrame, path: str, key: str, n: int, bucket_col: str = "bucket", spread: int = 4, fmt: str = "parquet") -> DataFrame:
+def write_key_buckets(df: DataFrame, path: str, key: str, n: int, bucket_col: str = "bucket", fmt: str = "parquet") -> DataFrame:
     """Write rows into ``n`` key buckets, one subfolder per bucket.
 
-    Equal keys always share a bucket.  Rows of one bucket are spread over up
-    to ``spread`` writer tasks (by a hash of the whole row), so a bucket that
-    holds a hot key is not written by a single task.  Returns the staged
-    frame that was written.
+    Equal keys always share a bucket.  Adaptive execution sizes the writer
+    tasks: it splits a bucket that holds a hot key and joins small ones.
+    Returns the staged frame that was written.
     """
     staged = df.withColumn(bucket_col, key_bucket(key, n))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    staged.repartition(n * spread, F.col(bucket_col), salt).write.format(fmt).partitionBy(bucket_col).mode("errorifexists").save(path)
+    staged.hint("rebalance", bucket_col).write.format(fmt).partitionBy(bucket_col).mode("errorifexists").save(path)
     return staged
 
 

@@ -60,18 +60,16 @@ def join_summary(left: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def ordered_positions(
-    df: DataFrame, order_by: Sequence[Column], name: str = "position", partitions: int | None = None, materialize: bool = False
+    df: DataFrame, order_by: Sequence[Column], name: str = "position", partitions: int | None = None
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row in the order ``order_by``.
 
     Rows that tie on every ordering column get adjacent positions in an
     unspecified order.  Cost: one range shuffle plus an aggregate of one row
     per partition, which is broadcast (its size is the partition count).
-    The sorted rows are read twice (partition sizes, then positions); both
-    reads give the same partitions, as sampling and row ids are
-    deterministic.  With ``materialize`` the sorted rows are written once to
-    the shared folder and both reads use that copy, which pays off for large
-    inputs.
+    The sorted rows are needed twice (partition sizes, then positions) and a
+    range shuffle may choose other borders each time, so they are written once
+    to the shared folder and both reads use that copy.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -83,8 +81,7 @@ def ordered_positions(
         .withColumn("_rv_pid", F.spark_partition_id())
         .withColumn("_rv_rid", F.monotonically_increasing_id())
     )
-    if materialize:
-        indexed = cut_lineage(indexed)
+    indexed = cut_lineage(indexed)
     sizes = indexed.groupBy("_rv_pid").agg(F.count(F.lit(1)).alias("_rv_n"))
     before = Window.orderBy("_rv_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_rv_pid", F.coalesce(F.sum("_rv_n").over(before), F.lit(0)).alias("_rv_offset"))

@@ -1,8 +1,7 @@
 """Sensor readings as a stream: routing, running aggregates, windows, changelogs and sinks.
 
 Every job reads ``readings`` with ``readStream``, removes replayed copies
-(same ``seq``) with a watermark on arrival time, and writes through a
-checkpointed sink under a new folder of the shared root.  The returned
+(same ``seq``) however late they come, and writes through a checkpointed sink under a new folder of the shared root.  The returned
 DataFrame is the sink's final content: the appended rows, or for
 upserting results the latest row per key.
 
@@ -17,48 +16,30 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rivulet.functions.registered import MeanState, register_mean_merge
 from rivulet.functions.render import double_text
-from rivulet.session import workspace
+from rivulet.operators.counting import count_blocks, count_changelog, count_slides
+from rivulet.operators.ordering import range_frame, rows_frame, running_aggregates
+from rivulet.session import workspace, written
 from rivulet.sinks.tables import RelationalTarget
 from rivulet.streaming import runner
 from rivulet.streaming.sinks import JdbcUpsertTarget, hash_writer, jdbc_upsert, latest_per_key
 from rivulet.streaming.sources import land_in_order, stream_folder, stream_table
-from rivulet.streaming.state import (
-    arrival_frames,
-    changelog_counts,
-    count_sliding_mean,
-    count_tumbling_min,
-    event_time_frames,
-    running_mean,
-    running_top2,
-)
+from rivulet.streaming.state import running_mean, running_top2
 
-# How long after a message a replayed copy of it can still arrive.
-REPLAY_HORIZON = "10 minutes"
-
-
-def dedup_stream(df: DataFrame, key: str = "seq", time_col: str = "arrival_ts", horizon: str = REPLAY_HORIZON) -> DataFrame:
-    """Drop replayed copies of a message (same ``key``) arriving within ``horizon`` of the first."""
-    return df.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark([key])
-
-
-def readings_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, lateness: str | None = None) -> DataFrame:
+def readings_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """De-duplicated readings as a stream, with ``event_ts`` (event time as a timestamp).
 
-    Without ``lateness`` the replay watermark runs on arrival time and event
-    time carries none, so event-time windows keep every reading.  With a
-    ``lateness`` bound the watermark runs on event time instead: copies are
-    dropped within the bound and readings later than it are dropped as late.
+    A copy is dropped however long after the first message it arrives, and no
+    reading is dropped for being late: the ``seq`` of every message stays in
+    the disk-backed state store, dealt out over all tasks.
     """
     raw = stream_table(spark, data_dir, "readings", max_files_per_trigger).withColumn("event_ts", F.timestamp_millis("event_ms"))
-    if lateness:
-        return dedup_stream(raw, "seq", "event_ts", lateness)
-    return dedup_stream(raw)
+    return raw.dropDuplicates(["seq"])
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -71,6 +52,17 @@ def _append(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None)
     return spark.read.schema(df.schema).parquet(f"{out}/data")
 
 
+def _archive(spark: SparkSession, data_dir: str, name: str, out_dir: str | None) -> DataFrame:
+    """Append all new messages to an archive and return its readings, each once.
+
+    Results that depend on the order of readings are worked out from the
+    archive: a late reading changes them as if it had come in time, and no
+    task has to hold a sensor's history.
+    """
+    archived = _append(spark, stream_table(spark, data_dir, "readings"), name, out_dir)
+    return written(archived.dropDuplicates(["seq"]), f"{name}-readings")
+
+
 def _latest(spark: SparkSession, df: DataFrame, name: str, keys: list[str], out_dir: str | None, mode: str = "update") -> DataFrame:
     out = _out(spark, name, out_dir)
     runner.changelog(df, out, mode)
@@ -156,60 +148,33 @@ def sensor_running_reduce(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _latest(spark, agg, "running_reduce", ["sensor_id"], out_dir)
 
 
-def sensor_tumble_stats(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: str = "10 seconds", lateness: str | None = None
-) -> DataFrame:
-    """Per sensor and event-time tumbling window: readings, mean temperature and window end.
-
-    Every reading counts however late unless ``lateness`` bounds it (see
-    :func:`readings_stream`), which also bounds the window state kept.
-    """
-    agg = readings_stream(spark, data_dir, lateness=lateness).groupBy("sensor_id", F.window("event_ts", size)).agg(
+def sensor_tumble_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: str = "10 seconds") -> DataFrame:
+    """Per sensor and event-time tumbling window: readings, mean temperature and window end; late readings count."""
+    agg = readings_stream(spark, data_dir).groupBy("sensor_id", F.window("event_ts", size)).agg(
         F.count(F.lit(1)).alias("reading_count"), F.avg("temperature").alias("avg_temperature")
     )
     shaped = agg.select("sensor_id", F.col("window.end").alias("window_end"), "reading_count", "avg_temperature")
     return _latest(spark, shaped, "tumble_stats", ["sensor_id", "window_end"], out_dir)
 
 
-def sensor_slide_sum(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    size: str = "10 minutes",
-    slide: str = "5 minutes",
-    lateness: str | None = None,
-) -> DataFrame:
+def sensor_slide_sum(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
     """Per sensor, temperature sums over sliding event-time windows."""
-    agg = readings_stream(spark, data_dir, lateness=lateness).groupBy("sensor_id", F.window("event_ts", size, slide)).agg(
+    agg = readings_stream(spark, data_dir).groupBy("sensor_id", F.window("event_ts", size, slide)).agg(
         F.sum("temperature").alias("temperature_sum"), F.count(F.lit(1)).alias("reading_count")
     )
     shaped = agg.select("sensor_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "temperature_sum", "reading_count")
     return _latest(spark, shaped, "slide_sum", ["sensor_id", "window_start"], out_dir)
 
 
-def sensor_session_stats(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, gap: str = "10 seconds", lateness: str | None = None
-) -> DataFrame:
-    """Per sensor, event-time sessions split by ``gap`` of silence: bounds, readings and mean temperature.
-
-    Session windows cannot run in update mode.  Without ``lateness`` the
-    stream keeps complete results, so every reading counts however late, and
-    the last batch's snapshot is the final content.  With a ``lateness``
-    bound it runs in append mode: a session is written once the event-time
-    watermark passes its end and its state is dropped, so state stays
-    bounded; sessions still open when the input ends are not written.
-    """
-    agg = readings_stream(spark, data_dir, lateness=lateness).groupBy("sensor_id", F.session_window("event_ts", gap)).agg(
+def sensor_session_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None, gap: str = "10 seconds") -> DataFrame:
+    """Per sensor, event-time sessions split by ``gap`` of silence: bounds, readings and mean temperature."""
+    readings = _archive(spark, data_dir, "session_stats", out_dir).withColumn("event_ts", F.timestamp_millis("event_ms"))
+    sessions = readings.groupBy("sensor_id", F.session_window("event_ts", gap)).agg(
         F.count(F.lit(1)).alias("reading_count"), F.avg("temperature").alias("avg_temperature")
     )
-    shaped = agg.select(
+    return sessions.select(
         "sensor_id", F.col("session_window.start").alias("session_start"), F.col("session_window.end").alias("session_end"), "reading_count", "avg_temperature"
     )
-    if lateness:
-        return _append(spark, shaped, "session_stats", out_dir)
-    out = _out(spark, "session_stats", out_dir)
-    runner.snapshots(shaped, out)
-    return runner.last_snapshot(spark, out, shaped.schema)
 
 
 def sensor_arrival_tumble(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: str = "15 seconds") -> DataFrame:
@@ -232,34 +197,29 @@ def sensor_arrival_slide(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def sensor_arrival_session(spark: SparkSession, data_dir: str, out_dir: str | None = None, gap: str = "10 seconds") -> DataFrame:
     """Per sensor, arrival-time sessions split by ``gap`` without arrivals: bounds, readings, lowest temperature."""
-    agg = readings_stream(spark, data_dir).groupBy("sensor_id", F.session_window("arrival_ts", gap)).agg(
+    sessions = _archive(spark, data_dir, "arrival_session", out_dir).groupBy("sensor_id", F.session_window("arrival_ts", gap)).agg(
         F.count(F.lit(1)).alias("reading_count"), F.min("temperature").alias("min_temperature")
     )
-    shaped = agg.select(
+    return sessions.select(
         "sensor_id", F.col("session_window.start").alias("session_start"), F.col("session_window.end").alias("session_end"), "reading_count", "min_temperature"
     )
-    out = _out(spark, "arrival_session", out_dir)
-    runner.snapshots(shaped, out)
-    return runner.last_snapshot(spark, out, shaped.schema)
 
 
 def sensor_count_changelog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Retract/add changelog of each sensor's running reading count."""
-    return _append(spark, changelog_counts(readings_stream(spark, data_dir), "sensor_id"), "count_changelog", out_dir)
+    return count_changelog(_archive(spark, data_dir, "count_changelog", out_dir), ["sensor_id"], ["seq"], "reading_count")
 
 
 def sensor_count_tumble(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 5) -> DataFrame:
     """Per sensor, the lowest temperature of each full block of ``size`` consecutive arrivals."""
-    blocks = count_tumbling_min(readings_stream(spark, data_dir), "sensor_id", "seq", "temperature", size)
-    shaped = blocks.select("sensor_id", "block_no", F.col("min_value").alias("min_temperature"), F.col("last_order").alias("last_seq"))
-    return _append(spark, shaped, "count_tumble", out_dir)
+    lowest = {"min_temperature": F.min("temperature"), "last_seq": F.max("seq")}
+    return count_blocks(_archive(spark, data_dir, "count_tumble", out_dir), ["sensor_id"], ["seq"], size, lowest)
 
 
 def sensor_count_slide(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 10, slide: int = 5) -> DataFrame:
     """Per sensor, every ``slide`` arrivals, the mean temperature of the last ``size`` arrivals."""
-    windows = count_sliding_mean(readings_stream(spark, data_dir), "sensor_id", "seq", "temperature", size, slide)
-    shaped = windows.select("sensor_id", "end_no", F.col("window_count").alias("reading_count"), F.col("mean_value").alias("avg_temperature"))
-    return _append(spark, shaped, "count_slide", out_dir)
+    means = {"reading_count": F.count(F.lit(1)), "avg_temperature": F.avg("temperature")}
+    return count_slides(_archive(spark, data_dir, "count_slide", out_dir), ["sensor_id"], ["seq"], size, slide, means)
 
 
 def sensor_top2_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -281,35 +241,40 @@ def sensor_avg_udaf(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _latest(spark, means.withColumnRenamed("mean_value", "avg_temperature"), "avg_udaf", ["sensor_id"], out_dir)
 
 
+def _mean(total: str, count: str) -> Column:
+    return F.when(F.col(count) > 0, F.col(total) / F.col(count))
+
+
 def sensor_over_arrival_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per reading in arrival order: mean of its sensor's last three arrivals and the running mean."""
-    frames = arrival_frames(readings_stream(spark, data_dir), "sensor_id", "seq", "temperature", 2)
-    shaped = frames.select(
-        "seq", "sensor_id", F.col("frame_count").alias("last3_count"), F.col("frame_mean").alias("last3_avg"), F.col("running_mean").alias("running_avg")
+    temperature = F.col("temperature")
+    totals = running_aggregates(
+        _archive(spark, data_dir, "over_arrival", out_dir), ["sensor_id"], ["seq"], {"total": ("sum", temperature), "present": ("count", temperature)}
     )
-    return _append(spark, shaped, "over_arrival", out_dir)
-
-
-# Event time a sensor's frames stay open for revision by late readings.
-FRAME_RETENTION_MS = 15 * 60 * 1000
-
-
-def _event_frames(spark: SparkSession, data_dir: str, name: str, out_dir: str | None) -> DataFrame:
-    frames = event_time_frames(readings_stream(spark, data_dir), "sensor_id", "event_ms", "seq", "temperature", 2, 10_000, FRAME_RETENTION_MS)
-    return _latest(spark, frames, name, ["seq"], out_dir, mode="append")
+    frames = rows_frame(totals, ["sensor_id"], ["seq"], 2, {"last3_count": F.count(F.lit(1)), "last3_avg": F.avg("temperature")})
+    return frames.select("seq", "sensor_id", "last3_count", "last3_avg", _mean("total", "present").alias("running_avg"))
 
 
 def sensor_over_rows_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per reading: count and mean of it and the sensor's two readings before it in event-time order."""
-    frames = _event_frames(spark, data_dir, "over_rows", out_dir)
-    return frames.select("seq", "sensor_id", "event_ms", "frame_count", F.col("frame_mean").alias("frame_avg"))
+    frame = {"frame_count": F.count(F.lit(1)), "frame_avg": F.avg("temperature")}
+    frames = rows_frame(_archive(spark, data_dir, "over_rows", out_dir), ["sensor_id"], ["event_ms", "seq"], 2, frame)
+    return frames.select("seq", "sensor_id", "event_ms", "frame_count", "frame_avg")
 
 
 def sensor_over_frames_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per reading: running sum and mean by rows, running mean by time, and the trailing 10-second mean."""
-    frames = _event_frames(spark, data_dir, "over_frames", out_dir)
+    temperature = F.col("temperature")
+    running = {
+        "rows_sum": ("sum", temperature, "rows"),
+        "rows_count": ("count", temperature, "rows"),
+        "range_sum": ("sum", temperature, "range"),
+        "range_count": ("count", temperature, "range"),
+    }
+    totals = running_aggregates(_archive(spark, data_dir, "over_frames", out_dir), ["sensor_id"], ["event_ms", "seq"], running)
+    frames = range_frame(totals, ["sensor_id"], "event_ms", 10_000, {"trailing_avg": F.avg("temperature")})
     return frames.select(
-        "seq", "sensor_id", "rows_sum", F.col("rows_mean").alias("rows_avg"), F.col("range_mean").alias("range_avg"), F.col("trailing_mean").alias("trailing_avg")
+        "seq", "sensor_id", "rows_sum", _mean("rows_sum", "rows_count").alias("rows_avg"), _mean("range_sum", "range_count").alias("range_avg"), "trailing_avg"
     )
 
 
@@ -427,7 +392,7 @@ def sensor_tumble_watermark(
     raw = spark.read.parquet(f"{data_dir.rstrip('/')}/readings.parquet")
     land_in_order(raw, f"{out}/arrivals", "seq", batches)
     s = stream_folder(spark, f"{out}/arrivals", raw.schema, max_files_per_trigger=1).withColumn("event_ts", F.timestamp_millis("event_ms"))
-    s = dedup_stream(s, "seq", "event_ts", disorder)
+    s = s.withWatermark("event_ts", disorder).dropDuplicates(["seq"])
     agg = s.groupBy("sensor_id", F.window("event_ts", size)).agg(
         F.count(F.lit(1)).alias("reading_count"), F.avg("temperature").alias("avg_temperature")
     )

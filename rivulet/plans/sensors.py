@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.registered import register_key_hash, register_mean_merge, register_split_words
+from rivulet.functions.registered import register_key_hash, register_mean, register_mean_merge, register_split_words
 from rivulet.operators.ordering import range_frame, rows_frame, running_aggregates
 from rivulet.plans.reporting import JobResult, write_report
 from rivulet.session import cut_lineage, workspace
@@ -184,18 +184,19 @@ def sensor_id_split_words(spark: SparkSession, data_dir: str, sep: str = "_") ->
 
 
 def average_with_registered_aggregate(readings_df: DataFrame, salt_buckets: int = 16, name: str = "merge_means") -> DataFrame:
-    """Mean temperature per sensor through the registered aggregate ``name``.
+    """Mean temperature per sensor through two registered aggregates, called from query text.
 
-    Readings are first reduced to ``(mean, count)`` per sensor and salt with
-    built-in aggregation; the registered aggregate then merges at most
-    ``salt_buckets`` partial states per sensor, called from query text.
+    ``mean_value`` takes the temperatures of one sensor and salt, so a sensor
+    with many readings is spread over ``salt_buckets`` groups; ``name`` then
+    merges at most so many partial means.
     """
     spark = readings_df.sparkSession
+    register_mean(spark)
     register_mean_merge(spark, name)
-    salt = F.pmod(F.xxhash64("seq"), F.lit(salt_buckets))
-    parts = readings_df.groupBy("sensor_id", salt.alias("_salt")).agg(
-        F.avg("temperature").alias("part_mean"), F.count("temperature").alias("part_count")
-    )
+    salted = readings_df.select("sensor_id", "temperature", F.pmod(F.xxhash64("seq"), F.lit(salt_buckets)).alias("salt"))
+    means = spark.sql("SELECT sensor_id, salt, mean_value(temperature) AS part_mean FROM {salted} GROUP BY sensor_id, salt", salted=salted)
+    counts = salted.groupBy("sensor_id", "salt").agg(F.count("temperature").alias("part_count"))
+    parts = means.join(counts, ["sensor_id", "salt"])
     return spark.sql(
         f"SELECT sensor_id, {name}(part_mean, part_count) AS avg_temperature FROM {{parts}} GROUP BY sensor_id", parts=parts
     )

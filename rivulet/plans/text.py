@@ -82,7 +82,7 @@ def zip_consecutive_files(lines: DataFrame) -> DataFrame:
     files = lines.select("file_name").distinct()
     file_pos = ordered_positions(files, [F.col("file_name").asc()], "_rv_file_pos")
     numbered = ordered_positions(
-        lines.select("line_id", "file_name", "line"), [F.col("file_name").asc(), F.col("line_id").asc()], "_rv_global", materialize=True
+        lines.select("line_id", "file_name", "line"), [F.col("file_name").asc(), F.col("line_id").asc()], "_rv_global"
     )
     starts = numbered.groupBy("file_name").agg(F.min("_rv_global").alias("_rv_start"))
     placed = (

@@ -19,117 +19,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 NO_TIMEOUT = GroupStateTimeout.NoTimeout
 
 
-def _collect(pdfs: Iterator[pd.DataFrame], order_col: str) -> pd.DataFrame:
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return pd.DataFrame()
-    return pd.concat(frames, ignore_index=True).sort_values(order_col, kind="stable").reset_index(drop=True)
-
-
-def _none_if_nan(values):
-    return [None if (v is None or (isinstance(v, float) and np.isnan(v))) else float(v) for v in values]
-
-
-def changelog_counts(df: DataFrame, key: str, count_col: str = "reading_count") -> DataFrame:
-    """A retract/add changelog of the running row count per key.
-
-    The k-th row of a key emits ``(is_add=false, k-1)`` when ``k > 1`` and then
-    ``(is_add=true, k)``; ``change_no`` numbers a key's changes 1, 2, 3 ... in
-    emission order, independent of how rows fall into micro-batches.
-    """
-    out_schema = f"{key} string, change_no long, is_add boolean, {count_col} long"
-
-    def step(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n = state.get[0] if state.exists else 0
-        m = sum(len(p) for p in pdfs)
-        if m == 0:
-            return
-        counts = np.arange(n + 1, n + m + 1, dtype=np.int64)
-        adds = pd.DataFrame({"change_no": 2 * counts - 1, "is_add": True, count_col: counts})
-        prev = counts[counts > 1]
-        retracts = pd.DataFrame({"change_no": 2 * prev - 2, "is_add": False, count_col: prev - 1})
-        out = pd.concat([retracts, adds], ignore_index=True).sort_values("change_no")
-        out.insert(0, key, k[0])
-        state.update((int(n + m),))
-        yield out
-
-    return df.select(key).groupBy(key).applyInPandasWithState(step, out_schema, "n long", "append", NO_TIMEOUT)
-
-
-def count_tumbling_min(df: DataFrame, key: str, order_col: str, value_col: str, size: int = 5) -> DataFrame:
-    """Per key, the minimum ``value_col`` of each full block of ``size`` consecutive rows (in ``order_col`` order).
-
-    Output ``key, block_no, min_<value>, last_<order>``; an incomplete last
-    block stays in state and never fires.
-    """
-    out_schema = f"{key} string, block_no long, min_value double, last_order long"
-
-    def step(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n, part_min, part_count = state.get if state.exists else (0, None, 0)
-        rows = _collect(pdfs, order_col)
-        if rows.empty:
-            return
-        pos = np.arange(n, n + len(rows))
-        rows["block"] = pos // size
-        blocks = rows.groupby("block", sort=True).agg(
-            mn=(value_col, "min"), cnt=(value_col, "size"), last=(order_col, "max")
-        )
-        first_block = n // size
-        if part_count and first_block in blocks.index:
-            merged = blocks.loc[first_block, "mn"]
-            if part_min is not None:
-                merged = part_min if pd.isna(merged) else min(merged, part_min)
-            blocks.loc[first_block, "mn"] = merged
-            blocks.loc[first_block, "cnt"] += part_count
-        full = blocks[blocks["cnt"] == size]
-        tail = blocks[blocks["cnt"] < size]
-        if len(tail):
-            t_min = tail["mn"].iloc[-1]
-            state.update((int(n + len(rows)), None if pd.isna(t_min) else float(t_min), int(tail["cnt"].iloc[-1])))
-        else:
-            state.update((int(n + len(rows)), None, 0))
-        if len(full):
-            yield pd.DataFrame(
-                {key: k[0], "block_no": full.index.astype("int64"), "min_value": _none_if_nan(full["mn"]), "last_order": full["last"].astype("int64")}
-            )
-
-    cols = [key, order_col, value_col]
-    state_schema = "n long, part_min double, part_count long"
-    return df.select(*cols).groupBy(key).applyInPandasWithState(step, out_schema, state_schema, "append", NO_TIMEOUT)
-
-
-def count_sliding_mean(df: DataFrame, key: str, order_col: str, value_col: str, size: int = 10, slide: int = 5) -> DataFrame:
-    """Per key, every ``slide`` rows, the mean ``value_col`` of the last ``size`` rows.
-
-    Output ``key, end_no, window_count, mean_value``; windows before the
-    ``size``-th row are short.  State keeps the last ``size - 1`` values.
-    """
-    out_schema = f"{key} string, end_no long, window_count long, mean_value double"
-
-    def step(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n, tail = state.get if state.exists else (0, [])
-        rows = _collect(pdfs, order_col)
-        if rows.empty:
-            return
-        tail = list(tail or [])
-        values = pd.Series(tail + rows[value_col].tolist(), dtype="float64")
-        sums = values.rolling(size, min_periods=1).sum()
-        present = values.notna().astype("float64").rolling(size, min_periods=1).sum()
-        numbers = np.arange(n - len(tail) + 1, n + len(rows) + 1)
-        fire = (numbers > n) & (numbers % slide == 0)
-        state.update((int(n + len(rows)), values.iloc[-(size - 1):].tolist() if size > 1 else []))
-        if fire.any():
-            idx = np.nonzero(fire)[0]
-            means = np.where(present.iloc[idx] > 0, sums.iloc[idx] / present.iloc[idx].replace(0, np.nan), np.nan)
-            yield pd.DataFrame(
-                {key: k[0], "end_no": numbers[idx].astype("int64"), "window_count": np.minimum(size, numbers[idx]).astype("int64"), "mean_value": _none_if_nan(means)}
-            )
-
-    cols = [key, order_col, value_col]
-    state_schema = "n long, tail array<double>"
-    return df.select(*cols).groupBy(key).applyInPandasWithState(step, out_schema, state_schema, "append", NO_TIMEOUT)
-
-
 def running_top2(df: DataFrame, key: str, value_col: str) -> DataFrame:
     """Per key, the two highest non-null values seen so far with rank 1 and 2 (equal values take both ranks)."""
     out_schema = f"{key} string, rank int, value double"
@@ -163,161 +52,3 @@ def running_mean(df: DataFrame, key: str, value_col: str, state_ops=None) -> Dat
         yield pd.DataFrame({key: [k[0]], "mean_value": [ops.finish(acc)]})
 
     return df.select(key, value_col).groupBy(key).applyInPandasWithState(step, out_schema, "s double, c long", "update", NO_TIMEOUT)
-
-
-def arrival_frames(df: DataFrame, key: str, order_col: str, value_col: str, preceding: int = 2) -> DataFrame:
-    """Per row in arrival order: count and mean over it and ``preceding`` earlier rows, and the running mean.
-
-    Output ``order_col, key, frame_count, frame_mean, running_mean``.  State
-    keeps the last ``preceding`` values and the running ``(sum, count, rows)``.
-    """
-    out_schema = f"{order_col} long, {key} string, frame_count long, frame_mean double, running_mean double"
-
-    def step(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows_seen, run_sum, run_cnt, tail = state.get if state.exists else (0, 0.0, 0, [])
-        rows = _collect(pdfs, order_col)
-        if rows.empty:
-            return
-        tail = list(tail or [])
-        values = pd.Series(tail + rows[value_col].tolist(), dtype="float64")
-        width = preceding + 1
-        f_sum = pd.Series(_trailing_rows_sum(values.fillna(0).to_numpy(), width)).iloc[len(tail):]
-        f_cnt = pd.Series(_trailing_rows_sum(values.notna().to_numpy().astype("float64"), width)).iloc[len(tail):]
-        new = rows[value_col].astype("float64")
-        c_sum = run_sum + new.fillna(0).cumsum()
-        c_cnt = run_cnt + new.notna().cumsum()
-        numbers = np.arange(rows_seen + 1, rows_seen + len(rows) + 1)
-        out = pd.DataFrame(
-            {
-                order_col: rows[order_col].astype("int64"),
-                key: k[0],
-                "frame_count": np.minimum(width, numbers).astype("int64"),
-                "frame_mean": _none_if_nan(np.where(f_cnt.values > 0, f_sum.values / np.maximum(f_cnt.values, 1), np.nan)),
-                "running_mean": _none_if_nan(np.where(c_cnt.values > 0, c_sum.values / np.maximum(c_cnt.values, 1), np.nan)),
-            }
-        )
-        state.update((int(rows_seen + len(rows)), float(c_sum.iloc[-1]), int(c_cnt.iloc[-1]), values.iloc[-preceding:].tolist() if preceding else []))
-        yield out
-
-    state_schema = "rows long, s double, c long, tail array<double>"
-    cols = [key, order_col, value_col]
-    return df.select(*cols).groupBy(key).applyInPandasWithState(step, out_schema, state_schema, "append", NO_TIMEOUT)
-
-
-def _trailing_rows_sum(values: np.ndarray, width: int) -> np.ndarray:
-    """Sum of each value and up to ``width - 1`` values before it, added directly (no running differences)."""
-    out = values.astype("float64").copy()
-    for shift in range(1, width):
-        out[shift:] += values[:-shift]
-    return out
-
-
-def _slice_sums(values: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
-    """``values[lo[i]:hi[i]].sum()`` for every i (each slice non-empty), summed directly."""
-    padded = np.concatenate([values.astype("float64"), [0.0]])
-    bounds = np.empty(2 * len(lo), dtype=np.int64)
-    bounds[0::2], bounds[1::2] = lo, hi
-    return np.add.reduceat(padded, bounds)[0::2]
-
-
-def event_time_frames(
-    df: DataFrame,
-    key: str,
-    time_col: str,
-    seq_col: str,
-    value_col: str,
-    preceding: int = 2,
-    trailing_ms: int = 10_000,
-    retention_ms: int = 3_600_000,
-) -> DataFrame:
-    """Per row in ``(time, seq)`` order: OVER-window results that stay right when rows arrive late.
-
-    Emits, for new rows and for earlier-emitted rows whose frames a late row
-    changes, ``seq, key, time, frame_count, frame_mean`` (ROWS frame of
-    ``preceding`` rows), ``rows_sum, rows_mean`` (all rows so far),
-    ``range_mean`` (rows with time <= own) and ``trailing_mean`` (rows in
-    ``[t - trailing_ms, t]``).  A sink that keeps the latest row per ``seq``
-    holds the final values.  State keeps the rows within ``retention_ms`` of
-    the key's newest time (plus ``preceding`` rows of context); older rows are
-    folded into a running total.  A row older than the retained rows is still
-    counted in every total, but frames it would join are not revised.
-    """
-    out_schema = (
-        f"{seq_col} long, {key} string, {time_col} long, frame_count long, frame_mean double, "
-        "rows_sum double, rows_mean double, range_mean double, trailing_mean double"
-    )
-    keep_ms = max(retention_ms, trailing_ms)
-
-    def step(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            p_sum, p_cnt, p_rows, h_t, h_s, h_v = state.get
-        else:
-            p_sum, p_cnt, p_rows, h_t, h_s, h_v = 0.0, 0, 0, [], [], []
-        new = _collect(pdfs, seq_col)
-        if new.empty:
-            return
-        hist = pd.DataFrame({time_col: list(h_t or []), seq_col: list(h_s or []), value_col: list(h_v or [])})
-        hist["_new"] = False
-        add = new[[time_col, seq_col, value_col]].copy()
-        add["_new"] = True
-        allr = pd.concat([hist, add], ignore_index=True).astype({time_col: "int64", seq_col: "int64", value_col: "float64"})
-        allr = allr.sort_values([time_col, seq_col], kind="stable").reset_index(drop=True)
-        t = allr[time_col].to_numpy()
-        v = allr[value_col].to_numpy()
-        present = ~np.isnan(v)
-        vz = np.where(present, v, 0.0)
-        width = preceding + 1
-        ones = np.ones(len(allr))
-        numbers = p_rows + np.cumsum(ones)
-        f_sum = _trailing_rows_sum(vz, width)
-        f_cnt = _trailing_rows_sum(present.astype("float64"), width)
-        c_sum = p_sum + np.cumsum(vz)
-        c_cnt = p_cnt + np.cumsum(present)
-        last_of_time = np.searchsorted(t, t, side="right") - 1
-        cc = np.concatenate([[0], np.cumsum(present)])
-        lo = np.searchsorted(t, t - trailing_ms, side="left")
-        hi = np.searchsorted(t, t, side="right")
-        tr_sum, tr_cnt = _slice_sums(vz, lo, hi), cc[hi] - cc[lo]
-
-        def mean(s, c):
-            return _none_if_nan(np.where(c > 0, s / np.maximum(c, 1), np.nan))
-
-        is_new = allr["_new"].to_numpy()
-        first_new = int(np.argmax(is_new))
-        hit = np.zeros(len(allr), dtype=bool)
-        hit[first_new:] = True
-        out = allr[hit]
-        idx = np.nonzero(hit)[0]
-        rows_sum = np.where(c_cnt[idx] > 0, c_sum[idx], np.nan)
-        yield pd.DataFrame(
-            {
-                seq_col: out[seq_col].astype("int64"),
-                key: k[0],
-                time_col: out[time_col].astype("int64"),
-                "frame_count": np.minimum(width, numbers[idx]).astype("int64"),
-                "frame_mean": mean(f_sum[idx], f_cnt[idx]),
-                "rows_sum": _none_if_nan(rows_sum),
-                "rows_mean": mean(c_sum[idx], c_cnt[idx]),
-                "range_mean": mean(c_sum[last_of_time[idx]], c_cnt[last_of_time[idx]]),
-                "trailing_mean": mean(tr_sum[idx], tr_cnt[idx]),
-            }
-        )
-        cutoff = t.max() - keep_ms
-        keep = t >= cutoff
-        first_keep = int(np.argmax(keep)) if keep.any() else len(allr)
-        first_keep = max(0, first_keep - preceding)
-        dropped = slice(0, first_keep)
-        state.update(
-            (
-                float(p_sum + vz[dropped].sum()),
-                int(p_cnt + present[dropped].sum()),
-                int(p_rows + first_keep),
-                allr[time_col].iloc[first_keep:].tolist(),
-                allr[seq_col].iloc[first_keep:].tolist(),
-                _none_if_nan(allr[value_col].iloc[first_keep:].tolist()),
-            )
-        )
-
-    state_schema = "p_sum double, p_cnt long, p_rows long, t array<long>, s array<long>, v array<double>"
-    cols = [key, time_col, seq_col, value_col]
-    return df.select(*cols).groupBy(key).applyInPandasWithState(step, out_schema, state_schema, "append", NO_TIMEOUT)

@@ -33,7 +33,7 @@ def test_matches_reference_sql(spark, request, name, sql, which):
 def test_approx_median_rank_error(spark, sf_mid):
     row = delivery.delivery_approx_median_price(spark, sf_mid).first()
     values = sorted(
-        r[0] for r in spark.read.parquet(f"{sf_mid}/delivery_shops.parquet").select(delivery.price()).dropna().collect()
+        r[0] for r in spark.read.parquet(f"{sf_mid}/delivery_shops.parquet").select(delivery.price().alias("price")).dropna().collect()
     )
     n = len(values)
     assert row["value_count"] == n

@@ -120,3 +120,13 @@ def test_single_row(spark):
     one = spark.createDataFrame([("a", 5, 1, None)], SCHEMA)
     assert [tuple(r) for r in forward_fill(one.select("t", "v"), [], "t", "v", "f").collect()] == [(5, None, None)]
     assert [r["n"] for r in lookahead(one.select("t", "v"), [], "t", "v", "n").collect()] == [None]
+
+
+def test_positions_are_exact_when_range_borders_are_guessed(spark):
+    spark.conf.set("spark.sql.execution.rangeExchange.sampleSizePerPartition", 1)
+    try:
+        rows = spark.range(20_000).select((F.col("id") * 7919 % 20_000).alias("value"), F.col("id").cast("string").alias("note"))
+        numbered = ordered_positions(rows, [F.col("value").asc()], "place")
+        assert numbered.where("place = value + 1").select("place").distinct().count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.execution.rangeExchange.sampleSizePerPartition")

@@ -105,3 +105,24 @@ def test_prefix_relay_over_several_batches(spark, odd_dir, tmp_path, scratch, mo
     original = relay.stream_table
     monkeypatch.setattr(relay, "stream_table", lambda spark_, d, name, m=None: original(spark_, d, name, 1))
     assert_same_rows(relay.relay_prefix_filter(spark, src, os.path.join(scratch, "prefix")), relay.PREFIX_FILTER_SQL, odd_dir)
+
+
+def test_samples_do_not_depend_on_file_splits(spark, sf_mid):
+    from rivulet.plans import readings
+
+    samples = []
+    for size in ("128m", "256k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples.append([sorted(map(str, job(spark, sf_mid).collect())) for job in (readings.readings_sample, readings.readings_sample_with_replacement)])
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert samples[0] == samples[1] and samples[0][0] and samples[0][1]
+
+
+def test_only_decimal_numbers_are_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from rivulet.functions.numbers import parse_number
+
+    texts = {" 1.5 ": 1.5, "-2": -2.0, ".5": 0.5, "1e3": 1000.0, "12d": None, "1f": None, "0x1p3": None, "NaN": None, "Infinity": None, "": None, ".": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_number(F.col("t")).alias("n")).collect()
+    assert {r.t: r.n for r in rows} == texts

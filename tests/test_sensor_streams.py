@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.plans import sensor_streams as ss
 from tests.helpers import assert_same_rows
@@ -101,10 +102,25 @@ def test_late_rows_are_dropped_after_window_closes(spark, scratch):
     assert all(c == 1 for _, c in got)
 
 
-def test_lateness_bound_wider_than_disorder_keeps_every_reading(spark, odd_dir, replay_dir, monkeypatch):
-    original = ss.readings_stream
-    monkeypatch.setattr(ss, "readings_stream", lambda spark_, d, m=None, **kw: original(spark_, d, 1, **kw))
-    assert_same_rows(ss.sensor_tumble_stats(spark, replay_dir, lateness="1 day"), ss.TUMBLE_STATS_SQL, odd_dir)
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (ss.sensor_alert_comap, ss.ALERTS_SQL),
+        (ss.sensor_tumble_stats, ss.TUMBLE_STATS_SQL),
+        (ss.sensor_over_rows_stream, ss.OVER_ROWS_SQL),
+        (ss.sensor_over_frames_stream, ss.OVER_FRAMES_SQL),
+    ],
+)
+def test_older_messages_after_newer_ones_count_once(spark, odd_dir, scratch, job, sql):
+    # The later half arrives first; then, after a restart, the earlier half with copies of the later one.
+    rows = spark.read.parquet(f"{odd_dir}/readings.parquet").cache()
+    middle = rows.approxQuantile("seq", [0.5], 0.0)[0]
+    data_dir, out_dir = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    newer = rows.where(F.col("seq") > middle)
+    newer.coalesce(1).write.parquet(f"{data_dir}/readings.parquet")
+    job(spark, data_dir, out_dir=out_dir).count()
+    rows.where(F.col("seq") <= middle).union(newer.limit(50)).coalesce(1).write.mode("append").parquet(f"{data_dir}/readings.parquet")
+    assert_same_rows(job(spark, data_dir, out_dir=out_dir), sql, odd_dir)
 
 
 @pytest.mark.parametrize("bucket", [3, 1_000_000])
@@ -125,14 +141,6 @@ def test_batch_sessionize_matches_sessions_sql(spark, odd_dir, bucket):
     assert_same_rows(shaped, ss.SESSION_STATS_SQL, odd_dir)
 
 
-def test_bounded_sessions_write_only_closed_sessions(spark, odd_dir, replay_dir, monkeypatch):
-    original = ss.readings_stream
-    monkeypatch.setattr(ss, "readings_stream", lambda spark_, d, m=None, **kw: original(spark_, d, 1, **kw))
-    bounded = {tuple(r) for r in ss.sensor_session_stats(spark, replay_dir, lateness="1 minute").collect()}
-    exact = {tuple(r) for r in ss.sensor_session_stats(spark, replay_dir).collect()}
-    assert bounded and bounded <= exact
-
-
 def test_log_table_rejects_nulls_and_long_ids(spark, scratch):
     from pyspark.sql import functions as F
 
