@@ -129,7 +129,8 @@ def _search_block(spark: SparkSession, text: Column, left: Column, block: list,
                 rows.append((len(words), [{"first": a, "last": b} for a, b in spans], sorted(items), cleaned))
             yield pa.StructArray.from_arrays([pa.array([r[n] for r in rows], kind) for n, kind in enumerate(types)], names)
 
-    return search(text, left)
+    # Otherwise a filter on the result would have Spark work it out twice.
+    return search.asNondeterministic()(text, left)
 
 
 def find_contamination(

@@ -25,7 +25,7 @@ from rivulet.llm.vocabulary import in_portions
 UNDETERMINED = "und"
 # Longer words are cut, which bounds the steps of a parse.
 WORDS = regex.compile(r"\p{L}{1,64}")
-HELD_CHUNKS = 1_000_000
+HELD_CHUNKS = 300_000
 
 
 def sample_by_language(
@@ -69,7 +69,7 @@ class CrossParser:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.counts = np.zeros((0, len(self.languages) + 1), np.int64)
+        self.counts = np.zeros((0, len(self.languages) + 1), np.int32)
 
     def phrases(self, words: list[str]) -> np.ndarray:
         """Per word, the phrases it falls into for each language, and its letters."""
@@ -110,7 +110,7 @@ class CrossParser:
         starts = np.cumsum([0] + [len(ws) or 1 for ws in found])[:-1]
         self.known.update(zip(chunks, range(len(self.counts), len(self.counts) + len(chunks)), strict=True))
         if chunks:
-            self.counts = np.vstack([self.counts, np.add.reduceat(counts[words], starts)])
+            self.counts = np.vstack([self.counts, np.add.reduceat(counts[words], starts).astype(np.int32)])
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and score of each text."""
@@ -120,7 +120,7 @@ class CrossParser:
         for c in chunks:
             new.update(c)
         self.learn(list(new - self.known.keys()))
-        sums = np.array([self.counts[list(map(self.known.__getitem__, c))].sum(0) if c else self.counts[:0].sum(0) for c in chunks])
+        sums = np.array([self.counts[list(map(self.known.__getitem__, c))].sum(0, dtype=np.int64) if c else self.counts[:0].sum(0) for c in chunks])
         if not self.languages or not texts:
             return [(UNDETERMINED, 0.0)] * len(texts)
         letters, cost = sums[:, -1], sums[:, :-1] * np.array(self.bits)
@@ -151,4 +151,5 @@ def identify_language(spark: SparkSession, text: Column, samples: dict[str, str]
             lang, score = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
             yield pa.StructArray.from_arrays([lang, score], ["lang", "score"])
 
-    return identify(text)
+    # Otherwise a filter on the result would have Spark work it out twice.
+    return identify.asNondeterministic()(text)
