@@ -47,7 +47,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document (little-endian unsigned 32-bit integers), and whether they decode to its text."""
     path = tokenizer_file(BYTE_BPE)
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe_encode(spark, F.col("text"), path).alias("token_ids"))
+    # Written first, so that no task holds the tables for both directions.
+    encoded = written(docs.select("doc_id", "lang", "source", "text", bpe_encode(spark, F.col("text"), path).alias("token_ids")), "encoded")
     exact = bpe_decode(spark, F.col("token_ids"), path) == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids", exact.alias("decodes"))
 

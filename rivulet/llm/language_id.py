@@ -150,6 +150,8 @@ def identify_language(spark: SparkSession, text: Column, samples: dict[str, str]
         for found in (held["parser"].predict(portion) for texts in batches for portion in in_portions(texts)):
             lang, score = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
             yield pa.StructArray.from_arrays([lang, score], ["lang", "score"])
+        # The worker may have other work next, which needs the memory more.
+        held["parser"].forget()
 
     # Otherwise a filter on the result would have Spark work it out twice.
     return identify.asNondeterministic()(text)
