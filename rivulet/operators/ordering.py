@@ -7,10 +7,10 @@ columns.  Two building blocks keep the work distributed:
   shuffle (sampled boundaries, so partitions stay balanced even when one key
   or one run of equal values holds a large share of the rows) and a small
   table of per-partition offsets.
-* :func:`order_buckets` cuts each key's ordering range into buckets sized from
-  that key's row count.  Window functions then run per ``(key, bucket)`` and a
-  small per-bucket summary carries results across bucket edges, so a hot key
-  is spread over many tasks instead of one.
+* :func:`order_buckets` cuts the rows, in the order of their keys and their
+  ordering column, into buckets of about equal row counts.  Window functions
+  then run per ``(key, bucket)`` and a small per-bucket summary carries results
+  across bucket edges, so a hot key is spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -23,42 +23,22 @@ from pyspark.sql import functions as F
 from rivulet.session import cut_lineage
 
 BUCKET = "_rv_bucket"
-LOW = "_rv_lo"
-WIDTH = "_rv_width"
-# Rows a bucket should hold on average; a key with n rows gets about
-# n / DEFAULT_ROWS_PER_BUCKET buckets.
+# Rows a bucket should hold on average.
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
 
-# Largest summary (rows) that is broadcast to every task; larger ones are joined
-# with a shuffle, where adaptive execution splits skewed keys.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", broadcast: bool = False) -> DataFrame:
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null-safe equality, keeping the left key columns only."""
     if not keys:
         raise ValueError("join_on_keys needs at least one key")
     renamed = right
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"_rv_r_{k}")
-    if broadcast:
-        renamed = F.broadcast(renamed)
     cond = [left[k].eqNullSafe(renamed[f"_rv_r_{k}"]) for k in keys]
     joined = left.join(renamed, cond, how)
     return joined.drop(*[f"_rv_r_{k}" for k in keys])
 
 
-def join_summary(left: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a per-key or per-bucket ``summary`` back to ``left``.
-
-    The summary is written once to the shared folder and counted; it is
-    broadcast only when it has at most :data:`BROADCAST_ROW_LIMIT` rows.
-    """
-    summary = cut_lineage(summary)
-    return join_on_keys(left, summary, keys, how, broadcast=summary.count() <= BROADCAST_ROW_LIMIT)
-
-
 def ordered_positions(
     df: DataFrame, order_by: Sequence[Column], name: str = "position", partitions: int | None = None
 ) -> DataFrame:
@@ -93,37 +73,19 @@ def ordered_positions(
     )
 
 
-def order_buckets(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    min_width: int = 1,
-) -> DataFrame:
-    """Add ``BUCKET``, ``LOW`` and ``WIDTH``: equal-width buckets of ``order_col`` per key.
+def order_buckets(df: DataFrame, keys: Sequence[str], order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``BUCKET``: consecutive ranges of ``(keys, order_col)`` with about ``rows_per_bucket`` rows each.
 
-    ``order_col`` must be integral (a sequence number or epoch milliseconds).
-    Each key gets about ``count / rows_per_bucket`` buckets, never narrower
-    than ``min_width``; equal values always share a bucket.  The per-key
-    statistics are one row per key and are joined back (adaptive execution
-    broadcasts them when they are measured to be small).
+    A key's buckets ascend with ``order_col``, and its rows with equal values
+    share a bucket.  Borders come from a sample of the rows, not from the
+    span of the values, so a far-off value doesn't upset them.  The rows are
+    written once to the shared folder, as a second reading could choose other
+    borders.
     """
-    o = F.col(order_col)
-    aggs = [F.min(o).alias(LOW), F.max(o).alias("_rv_hi"), F.count(F.lit(1)).alias("_rv_n")]
-    n_buckets = F.ceil(F.col("_rv_n") / F.lit(rows_per_bucket))
-    width = F.greatest(
-        F.lit(min_width).cast("bigint"),
-        (F.floor((F.col("_rv_hi") - F.col(LOW)) / n_buckets) + F.lit(1)).cast("bigint"),
-    )
-    if keys:
-        stats = df.groupBy(*keys).agg(*aggs).select(*keys, LOW, width.alias(WIDTH))
-        staged = join_summary(df, stats, keys)
-    else:
-        row = df.agg(*aggs).select(LOW, width.alias(WIDTH)).first()
-        lo = row[LOW] if row[LOW] is not None else 0
-        wd = row[WIDTH] if row[WIDTH] is not None else 1
-        staged = df.withColumn(LOW, F.lit(lo).cast("bigint")).withColumn(WIDTH, F.lit(wd).cast("bigint"))
-    return staged.withColumn(BUCKET, F.floor((o - F.col(LOW)) / F.col(WIDTH)).cast("bigint"))
+    buckets = -(-df.count() // rows_per_bucket)
+    if buckets <= 1:
+        return df.withColumn(BUCKET, F.lit(0))
+    return cut_lineage(df.repartitionByRange(buckets, *keys, order_col).withColumn(BUCKET, F.spark_partition_id()))
 
 
 _LOCAL = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
@@ -161,8 +123,7 @@ def running_aggregates(
     and, unless ``exclusive``, the row itself.  With frame ``range`` (or
     ``ties_share`` as the default) rows equal on ``order_cols[0]`` share one
     result (a RANGE frame); ``rows`` frames count rows one by one.  All
-    frames are computed in the same pass.  ``order_cols[0]`` must be
-    integral.  Results are exact: each bucket is aggregated by a window and
+    frames are computed in the same pass.  Results are exact: each bucket is aggregated by a window and
     the totals of earlier buckets are added from a per-bucket summary.
     """
     staged = order_buckets(df, keys, order_cols[0], rows_per_bucket)
@@ -186,10 +147,10 @@ def running_aggregates(
     summary = staged.groupBy(*part).agg(*[_LOCAL[aggs[n][0]](f"_rv_v_{n}").alias(f"_rv_s_{n}") for n in names])
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*part, *[_CARRY[aggs[n][0]](f"_rv_s_{n}").over(earlier).alias(f"_rv_c_{n}") for n in names])
-    joined = join_summary(local, carry, part)
+    joined = join_on_keys(local, carry, part)
     for name in names:
         joined = joined.withColumn(name, _combine(aggs[name][0], F.col(f"_rv_l_{name}"), F.col(f"_rv_c_{name}")))
-    helpers = [BUCKET, LOW, WIDTH] + [f"_rv_{p}_{n}" for n in names for p in ("v", "l", "c")]
+    helpers = [BUCKET] + [f"_rv_{p}_{n}" for n in names for p in ("v", "l", "c")]
     return joined.drop(*[c for c in helpers if c not in aggs])
 
 
@@ -218,7 +179,7 @@ def forward_fill(
 
     With ``wrap``, nulls before the first non-null value take the key's last
     non-null value, as if the order wrapped round.  ``order_col`` must be
-    integral and unique per key.
+    unique per key.
     """
     staged = order_buckets(df, keys, order_col, rows_per_bucket)
     part = list(keys) + [BUCKET]
@@ -232,10 +193,10 @@ def forward_fill(
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         carry_cols.append(F.last("_rv_last", ignorenulls=True).over(whole).alias("_rv_wrap"))
     carry = summary.select(*part, *carry_cols)
-    joined = join_summary(local, carry, part)
+    joined = join_on_keys(local, carry, part)
     chain = [v, F.col("_rv_local"), F.col("_rv_carry")] + ([F.col("_rv_wrap")] if wrap else [])
     out = joined.withColumn(out_col, F.coalesce(*chain))
-    return out.drop(BUCKET, LOW, WIDTH, "_rv_local", "_rv_carry", "_rv_wrap")
+    return out.drop(BUCKET, "_rv_local", "_rv_carry", "_rv_wrap")
 
 
 def lookahead(
@@ -248,8 +209,8 @@ def lookahead(
 ) -> DataFrame:
     """``out_col``: the next row's ``value_col`` if that is not null, else the row's own.
 
-    The last row of a key uses its own value.  ``order_col`` must be integral
-    and unique per key.
+    The last row of a key uses its own value.  ``order_col`` must be unique
+    per key.
     """
     staged = order_buckets(df, keys, order_col, rows_per_bucket)
     part = list(keys) + [BUCKET]
@@ -259,10 +220,10 @@ def lookahead(
     summary = staged.groupBy(*part).agg(F.min_by(F.struct(v.alias("v")), o).alias("_rv_first"))
     following = Window.partitionBy(*keys).orderBy(BUCKET)
     carry = summary.select(*part, F.lead("_rv_first").over(following).getField("v").alias("_rv_next_bucket"))
-    joined = join_summary(local, carry, part)
+    joined = join_on_keys(local, carry, part)
     nxt = F.when(F.col("_rv_has_next").isNotNull(), F.col("_rv_next")).otherwise(F.col("_rv_next_bucket"))
     out = joined.withColumn(out_col, F.coalesce(nxt, v))
-    return out.drop(BUCKET, LOW, WIDTH, "_rv_next", "_rv_has_next", "_rv_next_bucket")
+    return out.drop(BUCKET, "_rv_next", "_rv_has_next", "_rv_next_bucket")
 
 
 def rows_frame(
@@ -296,28 +257,24 @@ def rows_frame(
 
 
 def range_frame(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    lower: int,
-    aggs: dict[str, Column],
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    df: DataFrame, keys: Sequence[str], order_col: str, lower: int, aggs: dict[str, Column], frames_per_bucket: int = 8
 ) -> DataFrame:
     """Window aggregates over ``RANGE BETWEEN lower PRECEDING AND CURRENT ROW`` per key.
 
-    The frame of a row at ``t`` is every row of its key with ``order_col`` in
-    ``[t - lower, t]``, equal values included.  Buckets are at least
-    ``lower + 1`` wide, and rows within ``lower`` of a bucket's end are copied
-    into the next bucket as context.
+    The frame of a row at ``t`` is every row of its key with ``order_col`` (an
+    integer) in ``[t - lower, t]``, equal values included.  Each key is cut into
+    buckets that span ``frames_per_bucket`` frames, however many rows it has,
+    and rows within ``lower`` of a bucket's end are copied into the next
+    bucket as context.
     """
-    staged = order_buckets(df, keys, order_col, rows_per_bucket, min_width=lower + 1)
-    o = F.col(order_col)
-    next_start = F.col(LOW) + (F.col(BUCKET) + 1) * F.col(WIDTH)
-    own = staged.withColumn("_rv_own", F.lit(True))
-    halo = staged.where(o + F.lit(lower) >= next_start).withColumn(BUCKET, F.col(BUCKET) + 1).withColumn("_rv_own", F.lit(False))
+    o, width = F.col(order_col), frames_per_bucket * (lower + 1)
+    own = df.withColumn(BUCKET, F.floor(o / width)).withColumn("_rv_own", F.lit(True))
+    halo = (
+        own.where(F.pmod(o, F.lit(width)) >= width - lower).withColumn(BUCKET, F.col(BUCKET) + 1).withColumn("_rv_own", F.lit(False))
+    )
     w = Window.partitionBy(*keys, BUCKET).orderBy(order_col).rangeBetween(-lower, 0)
     out = own.unionByName(halo).select("*", *[agg.over(w).alias(name) for name, agg in aggs.items()]).where(F.col("_rv_own"))
-    return out.drop(BUCKET, LOW, WIDTH, "_rv_own")
+    return out.drop(BUCKET, "_rv_own")
 
 
 def sessionize(

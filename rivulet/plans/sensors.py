@@ -13,11 +13,11 @@ one task: they use the bucketed operators of :mod:`rivulet.operators.ordering`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.registered import register_key_hash, register_mean, register_mean_merge, register_split_words
-from rivulet.operators.ordering import range_frame, rows_frame, running_aggregates
+from rivulet.operators.ordering import DEFAULT_ROWS_PER_BUCKET, join_on_keys, range_frame, rows_frame, running_aggregates
 from rivulet.plans.reporting import JobResult, write_report
 from rivulet.session import cut_lineage, workspace
 from rivulet.sources.tables import read_table
@@ -132,7 +132,7 @@ def sensor_recent_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_running_totals(readings_df: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
     """Per sensor and UTC day, in ``(event_ms, seq)`` order: running sum and mean by rows, running sum by time."""
     kw = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
-    staged = readings_df.withColumn("_day", F.to_date(F.timestamp_millis("event_ms")))
+    staged = readings_df.withColumn("_day", F.floor(F.col("event_ms") / 86_400_000))
     temp = F.col("temperature")
     totals = running_aggregates(
         staged,
@@ -151,12 +151,10 @@ def sensor_daily_running_totals(spark: SparkSession, data_dir: str) -> DataFrame
     return daily_running_totals(readings(spark, data_dir, materialize=True))
 
 
-def trailing_window(readings_df: DataFrame, span_ms: int = 10_000, rows_per_bucket: int | None = None) -> DataFrame:
+def trailing_window(readings_df: DataFrame, span_ms: int = 10_000) -> DataFrame:
     """Per reading: count and mean of the sensor's readings with event time in ``[t - span_ms, t]``."""
-    kw = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
-    framed = range_frame(
-        readings_df, ["sensor_id"], "event_ms", span_ms, {"frame_count": F.count(F.lit(1)), "frame_avg": F.avg("temperature")}, **kw
-    )
+    frame = {"frame_count": F.count(F.lit(1)), "frame_avg": F.avg("temperature")}
+    framed = range_frame(readings_df, ["sensor_id"], "event_ms", span_ms, frame)
     return framed.select("seq", "sensor_id", "frame_count", "frame_avg")
 
 
@@ -202,6 +200,72 @@ def average_with_registered_aggregate(readings_df: DataFrame, salt_buckets: int
     )
 
 
+def hot_episodes(readings_df: DataFrame, threshold: float = 30.0, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Per sensor, each unbroken run of readings above ``threshold`` by event time.
+
+    All readings of a run have seen the same number of readings at or below
+    the threshold.  Readings without a temperature are left out.
+    """
+    cold = F.when(F.col("temperature") <= threshold, 1).otherwise(0)
+    present = readings_df.where(F.col("temperature").isNotNull())
+    counted = running_aggregates(present, ["sensor_id"], ["event_ms", "seq"], {"cold_before": ("sum", cold)}, rows_per_bucket=rows_per_bucket)
+    first, last = F.struct("event_ms", "seq"), F.col("event_ms")
+    runs = counted.where(F.col("temperature") > threshold).groupBy("sensor_id", "cold_before").agg(
+        F.min(first).alias("first"),
+        F.max(last).alias("end_ms"),
+        F.count(F.lit(1)).alias("reading_count"),
+        F.max("temperature").alias("peak_temperature"),
+    )
+    totals = present.groupBy("sensor_id").agg(F.sum(cold).alias("cold_total"))
+    return join_on_keys(runs, totals, ["sensor_id"]).select(
+        "sensor_id",
+        F.col("first.seq").alias("start_seq"),
+        F.col("first.event_ms").alias("start_ms"),
+        "end_ms",
+        "reading_count",
+        "peak_temperature",
+        (F.col("cold_before") == F.col("cold_total")).alias("still_open"),
+    )
+
+
+def sensor_hot_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert log: runs of readings above 30 degrees with their start, end, length and peak."""
+    return hot_episodes(readings(spark, data_dir, materialize=True))
+
+
+def minute_series(readings_df: DataFrame) -> DataFrame:
+    """Per sensor, one row for each minute from its first to its last reading, gaps filled from the last known mean.
+
+    Readings are averaged per minute first; each minute with readings then
+    yields the empty ones up to the next, an hour at a time, so that a long
+    silence isn't held in one row.
+    """
+    minutes = readings_df.groupBy("sensor_id", F.floor(F.col("event_ms") / 60_000).alias("minute")).agg(
+        F.count(F.lit(1)).alias("reading_count"), F.avg("temperature").alias("avg_temperature")
+    )
+    by_minute = Window.partitionBy("sensor_id").orderBy("minute")
+    spans = minutes.select(
+        "*",
+        F.last("avg_temperature", ignorenulls=True).over(by_minute).alias("filled_temperature"),
+        F.coalesce(F.lead("minute").over(by_minute) - 1, F.col("minute")).alias("until"),
+    )
+    hours = spans.withColumn("hour", F.explode(F.sequence("minute", "until", F.lit(60).cast("bigint"))))
+    each = hours.withColumn("at", F.explode(F.sequence("hour", F.least(F.col("hour") + 59, F.col("until")))))
+    seen = F.col("at") == F.col("minute")
+    return each.select(
+        "sensor_id",
+        F.timestamp_seconds(F.col("at") * 60).alias("minute_start"),
+        F.when(seen, F.col("reading_count")).otherwise(F.lit(0)).alias("reading_count"),
+        F.when(seen, F.col("avg_temperature")).alias("avg_temperature"),
+        "filled_temperature",
+    )
+
+
+def sensor_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A regular one-minute temperature series per sensor."""
+    return minute_series(readings(spark, data_dir))
+
+
 # Reference SQL for the sensor batch jobs.
 _READINGS = "(SELECT DISTINCT * FROM readings)"
 
@@ -269,3 +333,20 @@ parts AS (SELECT sensor_id, string_split(regexp_replace(sensor_id, '_+$', ''), '
 SELECT sensor_id, CAST(i AS INTEGER) AS position, ws[i] AS word, CAST(length(ws[i]) AS INTEGER) AS word_length
 FROM parts, range(1, len(ws) + 1) t(i)
 """
+
+HOT_EPISODES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM readings WHERE temperature IS NOT NULL),
+c AS (SELECT *, count(*) FILTER (WHERE temperature <= 30) OVER (PARTITION BY sensor_id ORDER BY event_ms, seq) AS run,
+             row_number() OVER (PARTITION BY sensor_id ORDER BY event_ms DESC, seq DESC) = 1 AS is_last FROM r)
+SELECT sensor_id, arg_min(seq, (event_ms, seq)) AS start_seq, min(event_ms) AS start_ms, max(event_ms) AS end_ms,
+       count(*) AS reading_count, max(temperature) AS peak_temperature, bool_or(is_last) AS still_open
+FROM c WHERE temperature > 30 GROUP BY sensor_id, run
+"""
+
+MINUTE_SERIES_SQL = """
+WITH m AS (SELECT sensor_id, event_ms // 60000 AS minute, count(*) AS n, avg(temperature) AS a FROM (SELECT DISTINCT * FROM readings) GROUP BY ALL),
+g AS (SELECT sensor_id, unnest(range(min(minute), max(minute) + 1)) AS minute FROM m GROUP BY sensor_id)
+SELECT g.sensor_id, make_timestamp(g.minute * 60000000) AS minute_start, coalesce(n, 0) AS reading_count, a AS avg_temperature,
+       last_value(a IGNORE NULLS) OVER (PARTITION BY g.sensor_id ORDER BY g.minute) AS filled_temperature
+FROM g LEFT JOIN m ON g.sensor_id IS NOT DISTINCT FROM m.sensor_id AND g.minute = m.minute
+"""

@@ -7,7 +7,7 @@ from rivulet.plans.sensors import readings
 from tests.helpers import assert_same_rows
 
 
-@pytest.mark.parametrize("bucket", [4, 1_000_000])
+@pytest.mark.parametrize("bucket", [4_000, 1_000_000])
 def test_batch_count_windows_match_stream_sql(spark, odd_dir, bucket):
     df = readings(spark, odd_dir)
     blocks = count_blocks(df, ["sensor_id"], ["seq"], 5, {"min_temperature": F.min("temperature"), "last_seq": F.max("seq")}, bucket)

@@ -7,6 +7,7 @@ from rivulet.operators.ordering import (
     forward_fill,
     keyed_positions,
     lookahead,
+    order_buckets,
     ordered_positions,
     range_frame,
     rows_frame,
@@ -76,7 +77,7 @@ def test_rows_and_range_frames_brute_force(spark):
     rows = _rows(11, 150)
     df = spark.createDataFrame(rows, SCHEMA)
     framed = rows_frame(df, ["k"], ["t", "s"], 2, {"c": F.count(F.lit(1)), "m": F.max("s")}, rows_per_bucket=4)
-    ranged = range_frame(df, ["k"], "t", 5, {"c": F.count(F.lit(1))}, rows_per_bucket=4)
+    ranged = range_frame(df, ["k"], "t", 5, {"c": F.count(F.lit(1))}, frames_per_bucket=1)
     got_rows = {r["s"]: (r["c"], r["m"]) for r in framed.collect()}
     got_range = {r["s"]: r["c"] for r in ranged.collect()}
     assert len(got_rows) == len(rows) == len(got_range)
@@ -130,3 +131,9 @@ def test_positions_are_exact_when_range_borders_are_guessed(spark):
         assert numbered.where("place = value + 1").select("place").distinct().count() == 20_000
     finally:
         spark.conf.unset("spark.sql.execution.rangeExchange.sampleSizePerPartition")
+
+
+def test_buckets_stay_even_with_one_far_off_value(spark):
+    rows = spark.range(100_000).select(F.lit("a").alias("k"), F.when(F.col("id") == 0, 0).otherwise(F.col("id") + 10**12).alias("t"))
+    sizes = [r["count"] for r in order_buckets(rows, ["k"], "t", 1_000).groupBy("_rv_bucket").count().collect()]
+    assert sum(sizes) == 100_000 and max(sizes) < 3_000

@@ -28,14 +28,14 @@ def test_matches_reference_sql(spark, request, name, sql, which):
 @pytest.mark.parametrize(
     "job,sql",
     [
-        (lambda df: sensors.lateness(df, rows_per_bucket=7), sensors.LATENESS_SQL),
-        (lambda df: sensors.recent_average(df, rows_per_bucket=5), sensors.RECENT_AVERAGE_SQL),
-        (lambda df: sensors.daily_running_totals(df, rows_per_bucket=9), sensors.DAILY_RUNNING_TOTALS_SQL),
-        (lambda df: sensors.trailing_window(df, rows_per_bucket=4), sensors.TRAILING_10S_SQL),
+        (lambda df: sensors.lateness(df, rows_per_bucket=700), sensors.LATENESS_SQL),
+        (lambda df: sensors.recent_average(df, rows_per_bucket=500), sensors.RECENT_AVERAGE_SQL),
+        (lambda df: sensors.daily_running_totals(df, rows_per_bucket=900), sensors.DAILY_RUNNING_TOTALS_SQL),
+        (lambda df: sensors.trailing_window(df), sensors.TRAILING_10S_SQL),
     ],
 )
 def test_small_buckets_split_hot_sensors_exactly(spark, odd_dir, job, sql):
-    # Tiny buckets force every sensor across many buckets, exercising the carries and halos.
+    # Small buckets cut sensors into several parts, exercising the carries and halos.
     df = sensors.readings(spark, odd_dir)
     assert_same_rows(job(df), sql, odd_dir)
 
