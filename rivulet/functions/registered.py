@@ -42,8 +42,8 @@ CREATE OR REPLACE TEMPORARY FUNCTION key_hash(s STRING, factor INT) RETURNS INT
 """
 
 # Pieces of a string split at a literal separator: trailing empty pieces are
-# dropped, leading and interior ones kept; a string made only of separators
-# has no pieces.
+# dropped, leading and interior ones kept; an empty string or one made only of
+# separators has no pieces.
 SPLIT_WORDS_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION split_words(s STRING, sep STRING)
 RETURNS TABLE (position INT, word STRING, word_length INT)
@@ -51,7 +51,7 @@ RETURN
   SELECT p + 1, w, char_length(w)
   FROM (
     SELECT posexplode(
-      CASE WHEN s <> '' AND regexp_replace(s, concat('(\\\\Q', sep, '\\\\E)+$'), '') = '' THEN array()
+      CASE WHEN regexp_replace(s, concat('(\\\\Q', sep, '\\\\E)+$'), '') = '' THEN array()
            ELSE split(regexp_replace(s, concat('(\\\\Q', sep, '\\\\E)+$'), ''), concat('\\\\Q', sep, '\\\\E'), -1)
       END) AS (p, w)
   )

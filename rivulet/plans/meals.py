@@ -19,6 +19,7 @@ from rivulet.operators.joins import cogroup_first, cogroup_lists
 from rivulet.operators.quality import missing_report, unpivot_cells
 from rivulet.operators.ranking import top_k
 from rivulet.operators.setops import intersect_distinct, subtract_keep_duplicates, union_all
+from rivulet.session import written
 from rivulet.sources.tables import read_jdbc, read_table
 
 DETAIL_TABLES = {"a": "meal_detail_a", "b": "meal_detail_b", "c": "meal_detail_c"}
@@ -173,6 +174,30 @@ def meal_orders_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return numeric.select("column_name", "max_value", "min_value", "mean_value", "variance", "value_count")
 
 
+def dish_pairs(details: DataFrame) -> DataFrame:
+    """Pairs of dishes ordered together: their common orders, each dish's orders, and the lift over chance.
+
+    A dish counts once per order.  Orders meet only themselves, so the rows
+    between are as many as the pairs that share an order.
+    """
+    name = F.trim("dishes_name")
+    dishes = written(
+        details.select("order_id", name.alias("dish")).where(F.col("order_id").isNotNull() & (name != "") & (name != "NA")).distinct(), "order-dishes"
+    )
+    n_orders = dishes.agg(F.countDistinct("order_id")).first()[0]
+    totals = dishes.groupBy("dish").agg(F.count(F.lit(1)).alias("orders"))
+    left, right = dishes.withColumnRenamed("dish", "dish_a"), dishes.withColumnRenamed("dish", "dish_b")
+    pairs = left.join(right, "order_id").where(F.col("dish_a") < F.col("dish_b")).groupBy("dish_a", "dish_b").agg(F.count(F.lit(1)).alias("order_count"))
+    counted = pairs.join(totals.toDF("dish_a", "orders_a"), "dish_a").join(totals.toDF("dish_b", "orders_b"), "dish_b")
+    lift = F.col("order_count") * F.lit(float(n_orders)) / (F.col("orders_a") * F.col("orders_b"))
+    return counted.select("dish_a", "dish_b", "order_count", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def meal_dish_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dishes ordered together more or less often than chance, over all detail tables."""
+    return dish_pairs(union_all([_detail(spark, data_dir, tag).select("order_id", "dishes_name") for tag in DETAIL_TABLES]))
+
+
 # Reference SQL for the meal jobs.
 def _int(x: str) -> str:
     return f"(CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+') THEN TRY_CAST(trim({x}) AS INTEGER) END)"
@@ -292,3 +317,13 @@ SELECT ids.order_id,
     f"  CAST(coalesce((SELECT {_int('amounts')} FROM f WHERE f.t = '{t}' AND f.order_id = ids.order_id), 0) AS INTEGER) AS first_amount_{t}"
     for t in ("a", "b", "c")
 ) + "\nFROM ids"
+
+DISH_PAIRS_SQL = """
+WITH r AS (FROM meal_detail_a UNION ALL FROM meal_detail_b UNION ALL FROM meal_detail_c),
+d AS (SELECT DISTINCT order_id, trim(dishes_name) AS dish FROM r WHERE order_id IS NOT NULL AND trim(dishes_name) NOT IN ('', 'NA')),
+t AS (SELECT dish, count(*) AS n FROM d GROUP BY dish),
+p AS (SELECT a.dish AS dish_a, b.dish AS dish_b, count(*) AS order_count FROM d a JOIN d b ON a.order_id = b.order_id AND a.dish < b.dish GROUP BY ALL)
+SELECT dish_a, dish_b, order_count, ta.n AS orders_a, tb.n AS orders_b,
+       order_count * (SELECT count(DISTINCT order_id) FROM d) / (ta.n * tb.n) AS lift
+FROM p JOIN t ta ON ta.dish = dish_a JOIN t tb ON tb.dish = dish_b
+"""

@@ -1,8 +1,8 @@
 """Sensor readings as a stream: routing, running aggregates, windows, changelogs and sinks.
 
 Every job reads ``readings`` with ``readStream``, removes replayed copies
-(same ``seq``) however late they come, and writes through a checkpointed sink under a new folder of the shared root.  The returned
-DataFrame is the sink's final content: the appended rows, or for
+(same ``seq``) however late they come, and writes through a checkpointed sink
+under a new folder of the shared root.  The returned DataFrame is the sink's final content: the appended rows, or for
 upserting results the latest row per key.
 
 Event time is ``event_ms`` as a UTC timestamp; arrival time is
@@ -20,17 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rivulet.functions.registered import MeanState, register_mean_merge
+from rivulet.functions.registered import MeanState, register_mean, register_mean_merge
 from rivulet.functions.render import double_text
 from rivulet.operators.counting import count_blocks, count_changelog, count_slides
 from rivulet.operators.ordering import range_frame, rows_frame, running_aggregates
 from rivulet.session import workspace, written
 from rivulet.sinks.tables import RelationalTarget
 from rivulet.streaming import runner
-from rivulet.streaming.sinks import JdbcUpsertTarget, hash_writer, jdbc_upsert, latest_per_key
-from rivulet.streaming.sources import land_in_order, stream_folder, stream_table
+from rivulet.streaming.sinks import JdbcUpsertTarget, hash_writer, jdbc_upsert, keep_latest
+from rivulet.streaming.sources import stream_table
 from rivulet.streaming.state import running_mean, running_top2
 
+
 def readings_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """De-duplicated readings as a stream, with ``event_ts`` (event time as a timestamp).
 
@@ -232,10 +233,11 @@ def sensor_top2_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
 def sensor_avg_udaf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per sensor, the mean temperature kept by the ``(sum, count)`` state of the registered mean aggregate.
 
-    The aggregate is also registered as ``merge_means(mean, count)`` so query
-    text can compute the same result in batch
+    The aggregate is also registered for query text, as ``mean_value(temperature)``
+    and, to join the means of parts, ``merge_means(mean, count)``
     (:func:`rivulet.plans.sensors.average_with_registered_aggregate`).
     """
+    register_mean(spark)
     register_mean_merge(spark)
     means = running_mean(readings_stream(spark, data_dir), "sensor_id", "temperature", MeanState)
     return _latest(spark, means.withColumnRenamed("mean_value", "avg_temperature"), "avg_udaf", ["sensor_id"], out_dir)
@@ -281,55 +283,56 @@ def sensor_over_frames_stream(spark: SparkSession, data_dir: str, out_dir: str |
 def sensor_latest_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, target: JdbcUpsertTarget | None = None
 ) -> DataFrame:
-    """Each sensor's latest temperature, upserted by id as readings stream in.
+    """A table ``(id, temp, seq)`` with each sensor's latest temperature, updated in place as readings stream in.
 
-    With a ``target`` the rows are merged into a relational table in place;
-    otherwise each batch's latest rows are recorded by batch id and the
-    result is the latest row per id.  Either way a replayed batch changes
-    nothing.
+    The reading with the greatest ``seq`` counts, in whatever order readings
+    arrive.  With a ``target`` the changed rows are also merged into a
+    database table.
     """
     out = _out(spark, "latest_upsert", out_dir)
-    stream = readings_stream(spark, data_dir).select("sensor_id", "seq", "temperature")
+    table = _stable_name("sensor_latest", out)
+    stream = stream_table(spark, data_dir, "readings").select(F.col("sensor_id").alias("id"), F.col("temperature").alias("temp"), "seq")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(batch, ["sensor_id"], "seq", ["seq", "temperature"]).select(
-            F.col("sensor_id").alias("id"), F.col("temperature").alias("temp"), "seq"
-        )
+        changed = keep_latest(batch, batch_id, table, f"{out}/latest", "id", "seq")
         if target is not None:
-            jdbc_upsert(latest.select("id", "temp"), batch_id, target)
-        runner.write_batch(latest, batch_id, f"{out}/changes")
+            jdbc_upsert(changed.select("id", "temp"), batch_id, target)
 
     runner.for_each_batch(stream, f"{out}/checkpoint", handle)
-    schema = StructType.fromDDL("id string, temp double, seq long")
-    rows = runner.read_batches(spark, out, schema)
-    final = rows.groupBy("id").agg(F.max_by("temp", F.struct("seq", runner.BATCH_COL)).alias("temp"))
-    return final
+    return _table(spark, table, "id string, temp double")
 
 
 def sensor_latest_hash(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, client_factory=None, hash_name: str = "sensor_temp"
 ) -> DataFrame:
-    """Each sensor's latest non-null temperature as text, set as a field of a key-value hash.
+    """Each sensor's latest non-null temperature as text, kept as a field of a hash.
 
-    With ``client_factory`` each batch sets the fields through that client
-    (for example a Redis client); the fields are also recorded by batch id so
-    that the final hash content can be read back.
+    The hash is a table ``(field, value, seq)`` named after ``hash_name``.  With
+    ``client_factory`` the changed fields are also set in a key-value store
+    through that client (for example a Redis client).
     """
     out = _out(spark, "latest_hash", out_dir)
-    stream = readings_stream(spark, data_dir).where(F.col("temperature").isNotNull()).select("sensor_id", "seq", "temperature")
+    table = _stable_name(hash_name, out)
+    stream = stream_table(spark, data_dir, "readings").where(F.col("temperature").isNotNull()).select(
+        F.col("sensor_id").alias("field"), double_text("temperature").alias("value"), "seq"
+    )
     writer = hash_writer(client_factory, hash_name, "field", "value") if client_factory else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(batch, ["sensor_id"], "seq", ["seq", "temperature"]).select(
-            F.col("sensor_id").alias("field"), double_text("temperature").alias("value"), "seq"
-        )
+        changed = keep_latest(batch, batch_id, table, f"{out}/latest", "field", "seq")
         if writer:
-            writer(latest, batch_id)
-        runner.write_batch(latest, batch_id, f"{out}/changes")
+            writer(changed, batch_id)
 
     runner.for_each_batch(stream, f"{out}/checkpoint", handle)
-    rows = runner.read_batches(spark, out, StructType.fromDDL("field string, value string, seq long"))
-    return rows.groupBy("field").agg(F.max_by("value", F.struct("seq", runner.BATCH_COL)).alias("value"))
+    return _table(spark, table, "field string, value string")
+
+
+def _table(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """Columns of a table that a stream keeps; no rows if nothing has arrived yet."""
+    if not spark.catalog.tableExists(table):
+        return spark.createDataFrame([], schema)
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(*StructType.fromDDL(schema).names)
 
 
 def _stable_name(prefix: str, path: str) -> str:
@@ -380,24 +383,34 @@ def sensor_log_append(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def sensor_tumble_watermark(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: str = "2 seconds", disorder: str = "1 second", batches: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    size: str = "2 seconds",
+    disorder: str = "1 second",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Per sensor, event-time tumbling windows with bounded disorder; rows later than their closed window are dropped.
+    """Per sensor, event-time tumbling windows with bounded disorder; readings later than their closed window are dropped.
 
-    The readings are replayed in arrival order as ``batches`` micro-batches,
-    so the watermark (newest event time minus ``disorder``) advances between
-    batches; append mode emits each window once it has closed.
+    After each micro-batch, windows that end ``disorder`` before the newest
+    event time close and leave the state.  Windows still open when the input
+    ends are part of the result.
     """
-    out = _out(spark, "tumble_watermark", out_dir)
-    raw = spark.read.parquet(f"{data_dir.rstrip('/')}/readings.parquet")
-    land_in_order(raw, f"{out}/arrivals", "seq", batches)
-    s = stream_folder(spark, f"{out}/arrivals", raw.schema, max_files_per_trigger=1).withColumn("event_ts", F.timestamp_millis("event_ms"))
-    s = s.withWatermark("event_ts", disorder).dropDuplicates(["seq"])
+    s = readings_stream(spark, data_dir, max_files_per_trigger).withWatermark("event_ts", disorder)
     agg = s.groupBy("sensor_id", F.window("event_ts", size)).agg(
         F.count(F.lit(1)).alias("reading_count"), F.avg("temperature").alias("avg_temperature")
     )
     shaped = agg.select("sensor_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "reading_count", "avg_temperature")
-    return _append(spark, shaped, "tumble_watermark_out", f"{out}/windows")
+    return _latest(spark, shaped, "tumble_watermark", ["sensor_id", "window_start", "window_end"], out_dir)
+
+
+def sensor_stream_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Readings appended to a folder of text files, one ``SensorReading(id,event_ms,temperature)`` a line; null gives empty text."""
+    out = _out(spark, "stream_text", out_dir)
+    fields = [F.coalesce(c, F.lit("")) for c in (F.col("sensor_id"), F.col("event_ms").cast("string"), double_text("temperature"))]
+    line = F.concat(F.lit("SensorReading("), F.concat_ws(",", *fields), F.lit(")")).alias("line")
+    runner.append_to_files(readings_stream(spark, data_dir).select(line), out, fmt="text")
+    return spark.read.schema("line string").text(f"{out}/data")
 
 
 # Reference SQL: the final content of each stream equals these batch queries.
@@ -522,3 +535,15 @@ SELECT sensor_id AS field, CAST(arg_max(temperature, seq) AS VARCHAR) AS value F
 """
 
 LOG_APPEND_SQL = f"SELECT sensor_id AS id, temperature AS data FROM {_R} WHERE temperature IS NOT NULL"
+
+TUMBLE_WATERMARK_SQL = f"""
+SELECT sensor_id, make_timestamp(event_ms // 2000 * 2000000) AS window_start, make_timestamp((event_ms // 2000 + 1) * 2000000) AS window_end,
+       count(*) AS reading_count, avg(temperature) AS avg_temperature
+FROM {_R} GROUP BY ALL
+"""
+
+STREAM_TEXT_SQL = f"""
+SELECT 'SensorReading(' || coalesce(sensor_id, '') || ',' || coalesce(CAST(event_ms AS VARCHAR), '') || ','
+       || coalesce(CAST(temperature AS VARCHAR), '') || ')' AS line
+FROM {_R}
+"""

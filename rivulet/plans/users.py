@@ -7,7 +7,7 @@ which numbers the file's lines).  Visit times are text ``yyyy/M/d H:mm``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.times import VISIT_TIME_FORMAT, format_time, parse_time
@@ -106,6 +106,33 @@ def user_visit_gap(spark: SparkSession, data_dir: str, fmt: str = VISIT_TIME_FOR
     )
 
 
+def retention(users: DataFrame, fmt: str = VISIT_TIME_FORMAT) -> DataFrame:
+    """Per month of first visits and number of months since: users still visiting, and their share.
+
+    Users are counted by month and span first; every later step works on
+    these few counts.
+    """
+    first, last = parse_time("FIRST_VISIT", fmt), parse_time("LAST_VISITS", fmt)
+    months = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+    counts = users.where(last >= first).groupBy(F.trunc(first, "month").alias("cohort_month"), months.alias("span")).agg(
+        F.count(F.lit(1)).alias("users")
+    )
+    cohort = Window.partitionBy("cohort_month")
+    reached = counts.select(
+        "cohort_month",
+        F.sum("users").over(cohort).alias("cohort_size"),
+        F.sum("users").over(cohort.orderBy(F.desc("span"))).alias("active_users"),
+        F.coalesce(F.lag("span").over(cohort.orderBy("span")) + 1, F.lit(0)).alias("from_month"),
+        "span",
+    ).withColumn("month_no", F.explode(F.sequence("from_month", "span")))
+    return reached.select("cohort_month", "month_no", "cohort_size", "active_users", (F.col("active_users") / F.col("cohort_size")).alias("retention"))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users first seen in a month still visited months later."""
+    return retention(_users(spark, data_dir))
+
+
 # Reference SQL for the user jobs.
 _TS = "try_strptime({0}, '%Y/%-m/%-d %-H:%M')"
 
@@ -152,3 +179,12 @@ SELECT line_no, user_id, ff AS FIRST_VISIT,
                             '%Y/%-m/%-d %-H:%M')) IS NOT NULL AS last_filled
 FROM filled
 """
+
+RETENTION_SQL = f"""
+WITH u AS (SELECT {_TS.format('FIRST_VISIT')} AS a, {_TS.format('LAST_VISITS')} AS b FROM user_visits),
+s AS (SELECT CAST(date_trunc('month', a) AS DATE) AS cohort_month, date_diff('month', a, b) AS span FROM u WHERE b >= a),
+m AS (SELECT cohort_month, unnest(range(max(span) + 1)) AS month_no FROM s GROUP BY cohort_month)
+SELECT cohort_month, month_no, count(*) AS cohort_size, count(*) FILTER (WHERE span >= month_no) AS active_users,
+       count(*) FILTER (WHERE span >= month_no) / count(*) AS retention
+FROM m JOIN s USING (cohort_month) GROUP BY ALL
+"""

@@ -55,6 +55,29 @@ def latest_per_key(batch: DataFrame, keys: Sequence[str], order_col: str, value_
     return batch.groupBy(*keys).agg(row.alias("_rv_row")).select(*keys, *[F.col("_rv_row").getField(c).alias(c) for c in value_cols])
 
 
+def keep_latest(batch: DataFrame, batch_id: int, table: str, path: str, key: str, order_col: str) -> DataFrame:
+    """Update the catalog table ``table`` with a batch: per ``key``, the row with the greatest ``order_col`` stays.
+
+    The table has two versions below ``path``.  Each batch merges its rows
+    with the version of the batch before and writes the other one, to which
+    the table then points; so readers never see half a batch, and a batch
+    repeated after a restart or one with older rows changes nothing.
+    Returns the table's rows for the keys of this batch.
+    """
+    spark, current = batch.sparkSession, f"{path}/version={batch_id % 2}"
+    others = [c for c in batch.columns if c != key]
+    rows = batch
+    if batch_id > 0:
+        rows = rows.unionByName(spark.read.schema(batch.schema).parquet(f"{path}/version={(batch_id - 1) % 2}"))
+    latest_per_key(rows, [key], order_col, others).select(*batch.columns).write.mode("overwrite").parquet(current)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in batch.schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{current}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{current}'")
+    spark.catalog.refreshTable(table)
+    written = spark.read.schema(batch.schema).parquet(current)
+    return written.join(batch.select(key).distinct(), key, "left_semi").select(*batch.columns)
+
+
 def hash_writer(
     client_factory: Callable[[], object], hash_name: str, field_col: str, value_col: str, chunk: int = 1000
 ) -> Callable[[DataFrame, int], None]:

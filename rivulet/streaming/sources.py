@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
 
 
 def table_files_glob(name: str) -> str:
@@ -32,33 +30,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.option("pathGlobFilter", pattern).parquet(base)
 
 
-def stream_folder(
-    spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet", max_files_per_trigger: int | None = None, **options
-) -> DataFrame:
-    """Files arriving in ``path`` as a stream, in file-time order."""
-    reader = spark.readStream.schema(schema).format(fmt).options(**options)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
-
-
-def land_in_order(df: DataFrame, path: str, order_col: str, files: int) -> None:
-    """Write ``df`` into ``path`` as ``files`` files holding consecutive ranges of ``order_col``.
-
-    The ranges are written one after another, so a file stream source with
-    ``maxFilesPerTrigger=1`` replays them as micro-batches in order.
-    """
-    bounds = df.approxQuantile(order_col, [i / files for i in range(1, files)], 0.0) if files > 1 else []
-    edges = [None, *bounds, None]
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        part = df
-        if lo is not None:
-            part = part.where(F.col(order_col) > F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col(order_col) <= F.lit(hi))
-        part.coalesce(1).write.mode("append").parquet(path)
-
-
 def kafka_stream(spark: SparkSession, servers: str, topic: str, **options) -> DataFrame:
     """Messages of a Kafka topic with ``value`` as text (needs the Kafka connector on the classpath)."""
     raw = (

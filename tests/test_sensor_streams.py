@@ -1,4 +1,5 @@
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ CASES = [
     ("sensor_latest_upsert", ss.LATEST_UPSERT_SQL),
     ("sensor_latest_hash", ss.LATEST_HASH_SQL),
     ("sensor_log_append", ss.LOG_APPEND_SQL),
+    ("sensor_tumble_watermark", ss.TUMBLE_WATERMARK_SQL),
+    ("sensor_stream_text", ss.STREAM_TEXT_SQL),
 ]
 
 
@@ -80,26 +83,26 @@ def test_restart_resumes_without_loss_or_repeats(spark, odd_dir, tmp_path, scrat
     ss.sensor_latest_upsert(spark, src, upsert_out)
     log_out = os.path.join(scratch, "log")
     ss.sensor_log_append(spark, src, log_out)
+    text_out = os.path.join(scratch, "text")
+    ss.sensor_stream_text(spark, src, text_out)
     split_table(odd_dir, src, "readings", "seq", 4, 2, 4)
     assert_same_rows(ss.sensor_csv_filter_stream(spark, src, out), ss.CSV_FILTER_SQL, odd_dir)
     assert_same_rows(ss.sensor_latest_upsert(spark, src, upsert_out), ss.LATEST_UPSERT_SQL, odd_dir)
     assert_same_rows(ss.sensor_log_append(spark, src, log_out), ss.LOG_APPEND_SQL, odd_dir)
+    assert_same_rows(ss.sensor_stream_text(spark, src, text_out), ss.STREAM_TEXT_SQL, odd_dir)
 
 
-def test_late_rows_are_dropped_after_window_closes(spark, scratch):
-    # Made-up readings: the watermark passes 10 s before the late reading at 1.5 s arrives.
-    from pyspark.sql import functions as F
-
-    rows = [(1, "s", 1000, 1.0), (2, "s", 12_000, 2.0), (3, "s", 20_000, 3.0), (4, "s", 1_500, 9.0), (5, "s", 30_000, 4.0)]
+def test_only_readings_of_closed_windows_are_dropped(spark, scratch):
+    # Made-up readings, one micro-batch each.  At 1.5 s a window closed long ago; at 8.1 s one is still open at 8.5 s + 1 s.
     data_dir = os.path.join(scratch, "late")
-    df = spark.createDataFrame(rows, "seq long, sensor_id string, event_ms long, temperature double").withColumn(
-        "arrival_ts", F.timestamp_millis(F.col("seq") * 1000)
-    )
-    df.coalesce(1).write.parquet(os.path.join(data_dir, "readings.parquet"))
-    out = ss.sensor_tumble_watermark(spark, data_dir, batches=5)
-    got = {(r["window_start"].timestamp(), r["reading_count"]) for r in out.collect()}
-    assert (0.0, 1) in got
-    assert all(c == 1 for _, c in got)
+    rows = [(1, "s", 1_000, 1.0), (2, "s", 8_500, 2.0), (3, "s", 9_900, 3.0), (4, "s", 1_500, 9.0), (5, "s", 8_100, 4.0)]
+    for row in rows:
+        spark.createDataFrame([row], "seq long, sensor_id string, event_ms long, temperature double").withColumn(
+            "arrival_ts", F.timestamp_millis(F.col("seq") * 1000)
+        ).coalesce(1).write.mode("append").parquet(f"{data_dir}/readings.parquet")
+        time.sleep(0.05)
+    out = ss.sensor_tumble_watermark(spark, data_dir, max_files_per_trigger=1)
+    assert sorted((r["window_start"].timestamp(), r["reading_count"]) for r in out.collect()) == [(0.0, 1), (8.0, 3)]
 
 
 @pytest.mark.parametrize(
@@ -109,6 +112,8 @@ def test_late_rows_are_dropped_after_window_closes(spark, scratch):
         (ss.sensor_tumble_stats, ss.TUMBLE_STATS_SQL),
         (ss.sensor_over_rows_stream, ss.OVER_ROWS_SQL),
         (ss.sensor_over_frames_stream, ss.OVER_FRAMES_SQL),
+        (ss.sensor_latest_upsert, ss.LATEST_UPSERT_SQL),
+        (ss.sensor_latest_hash, ss.LATEST_HASH_SQL),
     ],
 )
 def test_older_messages_after_newer_ones_count_once(spark, odd_dir, scratch, job, sql):
@@ -123,7 +128,7 @@ def test_older_messages_after_newer_ones_count_once(spark, odd_dir, scratch, job
     assert_same_rows(job(spark, data_dir, out_dir=out_dir), sql, odd_dir)
 
 
-@pytest.mark.parametrize("bucket", [3, 1_000_000])
+@pytest.mark.parametrize("bucket", [2_500, 1_000_000])
 def test_batch_sessionize_matches_sessions_sql(spark, odd_dir, bucket):
     from pyspark.sql import functions as F
 

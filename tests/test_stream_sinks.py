@@ -50,36 +50,3 @@ def test_merge_statement_updates_and_inserts():
     assert sql.startswith("MERGE INTO sensor_latest t USING sensor_latest_staging s ON t.id = s.id")
     assert "WHEN MATCHED THEN UPDATE SET temp = s.temp" in sql
     assert "WHEN NOT MATCHED THEN INSERT (id, temp) VALUES (s.id, s.temp)" in sql
-
-
-def test_watermark_drops_match_brute_force(spark, odd_dir, scratch):
-    """Replay the ordered batches by hand: a row is dropped when its 2-second window closed before it arrived."""
-    out_dir = os.path.join(scratch, "wm")
-    got = ss.sensor_tumble_watermark(spark, odd_dir, out_dir, batches=4)
-    files = sorted(
-        (os.path.getmtime(os.path.join(out_dir, "arrivals", f)), f) for f in os.listdir(os.path.join(out_dir, "arrivals")) if f.endswith(".parquet")
-    )
-    import pandas as pd
-
-    # Late rows are filtered with the watermark that held one batch before the one used to close windows.
-    watermarks, seen, kept = [None], set(), []
-    for _, f in files:
-        late_mark = watermarks[-2] if len(watermarks) > 1 else None
-        batch = pd.read_parquet(os.path.join(out_dir, "arrivals", f))
-        for row in batch.itertuples():
-            if late_mark is not None and (row.event_ms // 2000 + 1) * 2000 <= late_mark:
-                continue
-            if row.seq in seen:
-                continue
-            seen.add(row.seq)
-            kept.append(row)
-        top = max([r.event_ms for r in kept], default=None)
-        if top is not None:
-            watermarks.append(max(watermarks[-1] or top - 1000, top - 1000))
-    watermark = watermarks[-1]
-    frame = pd.DataFrame(kept)
-    frame["w"] = frame.event_ms // 2000
-    windows = frame.groupby(["sensor_id", "w"]).size()
-    closed = {(s, w): n for (s, w), n in windows.items() if (w + 1) * 2000 <= watermark}
-    result = {(r["sensor_id"], int(r["window_start"].timestamp() * 1000) // 2000): r["reading_count"] for r in got.collect()}
-    assert result == closed
