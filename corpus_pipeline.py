@@ -21,10 +21,14 @@ from rivulet.sources import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; those without a letter go.  Missing labels are filled in."""
-    found = docs.withColumn("_rv_found", identify_language(spark, F.col("text"), sample_by_language(docs)))
-    kept = found.where(F.col("_rv_found.lang") != UNDETERMINED)
-    return kept.withColumn("lang", F.coalesce("lang", "_rv_found.lang")).drop("_rv_found")
+    """Documents in a language; those without a letter go.
+
+    Missing labels are filled in.  They stay missing if no document has one, as
+    there is then nothing to learn the languages from.
+    """
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    found = lettered.withColumn("_rv_found", identify_language(spark, F.col("text"), sample_by_language(docs)))
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("_rv_found.lang", F.lit(UNDETERMINED)))).drop("_rv_found")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
