@@ -18,7 +18,12 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 HEX_ANY_CASE = re.compile(r"(?:[0-9A-Fa-f]{2})+")
 # Anything that can hold a hex string, an encoded key or a signed token.
 LONG_RUN = re.compile(r"[A-Za-z0-9+/_=.-]{32,}")
-PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+# The first of three parts with dots between them, as in a signed token; the second holds JSON, so it starts with "e".
+TOKEN_PARTS = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]++)(?=\.(e[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+))")
+TOKEN_START = re.compile("eyJ")
+# Inside a quoted string, line ends are written as escapes.
+PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:[A-Za-z0-9+/=\s]++|\\++[nr]?)++)-----END \1-----")
+PEM_BREAK = re.compile(r"\\+[nr]?|\s+")
 # In the order in which spans with the same start are listed.
 KINDS = ["assign", "access", "hex", "signed_token", "der_key", "ssh_key"]
 MIN_ASSIGNED = 8
@@ -45,6 +50,15 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and "alg" in header and isinstance(claims, dict)
 
 
+def signed_tokens(run: str) -> Iterator[tuple[int, int]]:
+    """Spans of the signed tokens inside a longer run, such as the path of a URL."""
+    for m in TOKEN_PARTS.finditer(run):
+        for start in TOKEN_START.finditer(m[1]):
+            if is_signed_token(f"{m[1][start.start() :]}.{m[2]}"):
+                yield m.start() + start.start(), m.end(2)
+                break
+
+
 def der_fields(data: bytes) -> list[tuple[int, bytes]] | None:
     """Tags and contents of DER values that fill ``data`` exactly; None if their lengths don't add up."""
     out, at = [], 0
@@ -114,8 +128,10 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
         if kind := confirmed_kind(value.strip(".") if value.count(".") != 2 else value):
             offset = start + run[0].index(value)
             spans.append((offset, KINDS.index(kind), offset + len(value)))
+        if kind != "signed_token" and "eyJ" in run[0]:
+            spans += [(start + a, KINDS.index("signed_token"), start + b) for a, b in signed_tokens(run[0])]
     if "-----BEGIN " in text:
-        spans += [(m.start(), KINDS.index(kind), m.end()) for m in PEM.finditer(text) if (kind := confirmed_kind("".join(m[2].split())))]
+        spans += [(m.start(), KINDS.index(kind), m.end()) for m in PEM.finditer(text) if (kind := confirmed_kind(PEM_BREAK.sub("", m[2])))]
     return sorted(set(spans))
 
 
