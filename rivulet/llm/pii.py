@@ -25,19 +25,42 @@ FEMALE = "anna barbara carla carmen charlotte clara diana elena elizabeth emily
 MALE = "adam alexander andrew antonio arthur carlos charles daniel david edward eric felix frank george henry hugo james john jose joseph juan karl louis lucas manuel martin michael paul pedro peter pierre richard robert thomas victor william".split()
 TITLES = "|".join("Mrs Ms Miss Madam Madame Mme Mlle Frau Señora Señorita Sra Srta Doña Mr Mister Monsieur Herr Señor Sr Don Dr Prof".split())
 
+# Written with or without accents, or all in capitals.
+ACCENTS = str.maketrans({"a": "[aáàâä]", "e": "[eéèêë]", "i": "[iíîï]", "o": "[oóôö]", "u": "[uúûü]"})
+FIRST_NAMES = "|".join(sorted((form for n in FEMALE + MALE for form in (n[0].upper() + n[1:].translate(ACCENTS), n.upper())), key=len, reverse=True))
+# Capitalised words that often follow a first name but aren't surnames.
+NOT_SURNAMES = "|".join(
+    "Monday Tuesday Wednesday Thursday Friday Saturday Sunday January February March April June July August September October November December "
+    "Montag Dienstag Mittwoch Donnerstag Freitag Samstag Sonnabend Sonntag Januar Februar März Mai Juni Juli Oktober Dezember".split()
+)
+PARTICLES = "(?:(?:de|del|da|di|du|van|von)(?: (?:la|las|los|der|den|dem))? |d['’])?"
+
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 # Numbers, the longest form first: card and account numbers, IP addresses, phone and social security numbers.
 NUMBER = re.compile(
     r"(?<![\dA-Z])(?<!\d\.)(?:(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)\b"
+    # French numbers in pairs, whose dots could be those of an IP address.
+    r"|(?P<french_phone>(?:(?:\+|00)33[ .-]?(?:\(0\)[ .-]?)?|0)[1-9](?P<pair>[ .-])\d\d(?:(?P=pair)\d\d){3})(?!\d)"
     r"|(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?![\d])"
-    r"|(?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?!\d)"
+    r"|(?P<card>(?!00(?:33|34|49)\d{8,11}(?!\d))\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?!\d)"
     r"|(?P<ssn>\d{3}-\d{2}-\d{4})(?!\d)"
+    # German area codes with a number of any grouping, and Spanish numbers of nine digits.
+    r"|(?P<german_phone>(?:(?:\+|00)49[ .-]?(?:\(0\)[ .-]?)?\(?|\(0|0)[1-9]\d{1,4}(?:\) ?[/-]? ?| ?[/-] ?| )(?:\d{2}(?: \d{2}){2,3}|\d{3,4} \d{2} \d{2,3}|\d{3,4}[ -]\d{3,5}|\d{4,9}(?:-\d{1,4})?))(?!\d)"
+    r"|(?P<spanish_phone>(?:(?:\+|00)34[ .-]?)?(?:[6-9]\d\d(?P<two>[ .-])\d\d(?P=two)\d\d(?P=two)\d\d|[89]\d(?P<three>[ .-])\d{3}(?P=three)\d\d(?P=three)\d\d)|(?:\+|00)34[ .-]?[6-9]\d{8})(?!\d)"
+    r"|(?P<national_phone>(?<![\w$€£#])(?:00(?:33|34|49)\d{8,11}|0[1-9]\d{8,10}|[2-9]\d{9}|[6-9]\d{8}))(?![\w%€$£]|[.,]\d)"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4})(?!\d)"
-    r"|(?P<plain_phone>\+\d{9,15})(?!\d))|(?P<open_phone>\+\d{1,3} ?\(\d{2,4}\) ?\d{3,4}[ .-]?\d{3,4})"
+    r"|(?P<plain_phone>\+(?:\d{9,15}|\d{1,3}[ .-]\d{8,12}))(?!\d))|(?P<open_phone>\+\d{1,3} ?\(\d{2,4}\) ?\d{3,4}[ .-]?\d{3,4})"
 )
 # What every number above has: most texts lack it and need no closer look.
 DIGITS = re.compile(r"\d[\d .()-]{5}")
 NAME = re.compile(rf"\b(?:{TITLES})\.? ((?:[^\W\d_a-zß-öø-ÿ][^\W\d_]+)(?:[ -][^\W\d_a-zß-öø-ÿ][^\W\d_]+){{0,2}})")
+SURNAME = r"[^\W\d_a-zß-öø-ÿ](?:['’][^\W\d_])?[^\W\d_]+"
+# Places named after saints aren't people.
+PERSON = re.compile(
+    rf"\b(?=[A-Z])(?<!San )(?<!Santa )(?<!St )(?<!St\. )(?<!Saint )(?<!Saint-)(?<!Sankt )"
+    rf"(?:{FIRST_NAMES})(?: [A-Z]\.)*(?:[ -]{PARTICLES}(?!(?:{NOT_SURNAMES})\b){SURNAME}){{1,3}}"
+)
+CAPITALISED = re.compile(rf"\b{SURNAME}")
 TITLE = re.compile(rf"\b(?:{TITLES})\b")
 VOWELS = "aeiou"
 CONSONANTS = "bcdfghjklmnpqrstvwxyz"
@@ -166,9 +189,10 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[tuple
         kind = "ssn" if kind == "ssn" else "phone"
         return put(kind, m[0], surrogates.digits(kind, m[0]))
 
-    words = {w for m in NAME.finditer(text) for w in re.split("[ -]", m[1])} if TITLE.search(text) else None
+    words = {w for m in NAME.finditer(text) for w in re.split("[ -]", m[1])} if TITLE.search(text) else set()
+    words.update(w for m in PERSON.finditer(text) for w in CAPITALISED.findall(m[0]))
     if words:
-        # Later mentions come without the title.
+        # Later mentions come without the title or the first name.
         mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(words, key=len, reverse=True)))})\b")
         text = mention.sub(lambda m: put("name", m[0], surrogates.name(m[0])), text)
     if "@" in text:
@@ -180,7 +204,9 @@ def replace_pii(text: Column, key: bytes) -> Column:
     """Struct of ``text`` with all personal data replaced, and ``entities``, the replacements made.
 
     Detects e-mail and IP addresses, card, account, phone and social security
-    numbers, and names that follow a title, with their later mentions.
+    numbers, and names that follow a title or begin with a listed first name,
+    with their later mentions.  Phone numbers are found in the groupings usual in
+    English, French, German and Spanish texts, and without any.
     ``entities`` lists kind, ``digest`` (a keyed hash of the original, equal for
     equal originals) and ``surrogate``.  Null stays null; a text without
     personal data stays as it is.
