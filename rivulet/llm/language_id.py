@@ -33,18 +33,17 @@ def sample_by_language(
 ) -> dict[str, str]:
     """Training text per language: a bounded sample of the labelled rows.
 
-    At most ``documents_per_language`` documents, chosen by a hash of their
-    text, give their first ``chars_per_document`` characters each.  Rows
-    without text or label are left out.
+    The first ``chars_per_document`` characters of documents count, and of
+    those at most ``documents_per_language`` different ones, chosen by their
+    hash, so that copies don't crowd out other texts.  Rows without text or
+    label are left out.
     """
     text, lang = F.col(text_col), F.col(lang_col)
-    rows = labelled.where(text.isNotNull() & lang.isNotNull()).select(
-        lang.alias("lang"), F.xxhash64(text).alias("pick"), F.substring(text, 1, chars_per_document).alias("text")
-    )
-    by_hash = Window.partitionBy("lang").orderBy("pick", "text")
+    rows = labelled.where(text.isNotNull() & lang.isNotNull()).select(lang.alias("lang"), F.substring(text, 1, chars_per_document).alias("text")).distinct()
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     picked = rows.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= documents_per_language)
     samples: dict[str, list[str]] = {}
-    for row in sorted(picked.collect()):
+    for row in picked.orderBy("lang", "place").collect():
         samples.setdefault(row["lang"], []).append(row["text"])
     return {lang: " ".join(texts) for lang, texts in samples.items()}
 
