@@ -11,6 +11,7 @@ document or in two, stays the same person.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import unicodedata
 from collections.abc import Iterator
@@ -77,24 +78,38 @@ class Surrogates:
         return int.from_bytes(hashlib.blake2b(message, key=self.key[:64], digest_size=16).digest(), "big") % size
 
     def permute(self, label: str, values: list[int], sizes: list[int]) -> list[int]:
-        """A permutation of all lists whose n-th value is below ``sizes[n]``.
+        """A permutation of all lists whose n-th value is below ``sizes[n]``, which leaves none as it is.
+
+        The key puts all lists into one ring, where each is replaced by the next.
+        """
+        label = f"{label}{sizes}"
+        if len(values) == 1:
+            ring = sorted(range(sizes[0]), key=lambda n: (self._offset(label, 0, [n], 1 << 128), n))
+            return [ring[(ring.index(values[0]) + 1) % len(ring)]]
+        place = self._shifted(self._mixed(label, values, sizes, 1), sizes, 0, len(values), 1)
+        return self._mixed(label, place, sizes, -1)
+
+    def _mixed(self, label: str, values: list[int], sizes: list[int], direction: int) -> list[int]:
+        """The place of a list in the ring, or with direction -1 the list at a place.
 
         The two halves take turns: each is shifted by an amount that the key
         and the other half give, which can be undone step by step.
         """
         middle = len(values) // 2
         halves = [(0, middle), (middle, len(values))]
-        values, label = list(values), f"{label}{sizes}"
-        for turn in range(ROUNDS if middle else 1):
+        for turn in range(ROUNDS)[::direction]:
             (a, b), (c, d) = halves if turn % 2 else halves[::-1]
-            whole = 1
-            for size in sizes[a:b]:
-                whole *= size
-            shift = self._offset(label, turn, values[c:d] if middle else [], whole)
-            carry = 0
-            for n in range(b - 1, a - 1, -1):
-                shift, digit = divmod(shift, sizes[n])
-                carry, values[n] = divmod(values[n] + digit + carry, sizes[n])
+            whole = math.prod(sizes[a:b])
+            values = self._shifted(values, sizes, a, b, direction * self._offset(label, turn, values[c:d], whole) % whole)
+        return values
+
+    @staticmethod
+    def _shifted(values: list[int], sizes: list[int], first: int, end: int, shift: int) -> list[int]:
+        """``values`` with ``shift`` added to the number that those from ``first`` to ``end`` spell."""
+        values, carry = list(values), 0
+        for n in range(end - 1, first - 1, -1):
+            shift, digit = divmod(shift, sizes[n])
+            carry, values[n] = divmod(values[n] + digit + carry, sizes[n])
         return values
 
     def digits(self, kind: str, text: str, keep: int = 0) -> str:
@@ -161,7 +176,7 @@ class Surrogates:
 
     @staticmethod
     def _changed(permute, text: str, fits=lambda t: True) -> str:
-        """Permute until the result fits; as ``text`` itself fits, this too is a permutation."""
+        """Permute until the result fits; as ``text`` itself fits, this too is a permutation, and it ends there only if nothing else fits."""
         new = permute(text)
         while not fits(new):
             new = permute(new)
