@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.automata import SuffixAutomaton
+from rivulet.session import written
 
 # Words are runs of ASCII digits, ASCII letters and all characters beyond ASCII.
 WORD = regex.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -143,11 +144,15 @@ def find_contamination(
     ``cleaned``, the text without those passages, or null if there are none.
     Case and everything but letters and digits are ignored.  Null and empty
     texts have no words, an item without words is never found, and an item
-    without an id counts as a hit but isn't named.
+    without an id counts as a hit but isn't named.  If the items fill several
+    blocks, the documents are written once for each further one.
     """
     spark, text = documents.sparkSession, F.col(text_col)
     out, cleaned, held = documents, text, []
     for n, block in enumerate(item_blocks(items, item_id_col, item_text_col)):
+        if n:
+            # Each block is searched in tasks of its own, so that no worker holds the indexes of two.
+            out = written(out, "contamination")
         held.append(f"_rv_block_{n}")
         out = out.withColumn(held[-1], _search_block(spark, text, cleaned, block, window))
         cleaned = F.coalesce(F.col(f"{held[-1]}.cleaned"), cleaned)
