@@ -21,6 +21,7 @@ from rivulet.llm.simhash import near_duplicate_groups
 from rivulet.llm.token_counts import count_tokens
 from rivulet.llm.token_files import read_token_files, write_token_files
 from rivulet.llm.vocabulary import tokenizer_file
+from rivulet.llm.whitening import whiten
 from rivulet.session import workspace
 from rivulet.sources import read_table
 
@@ -111,3 +112,19 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as training token files and read each one's place and checksum back."""
     folder = write_token_files(read_table(spark, data_dir, "documents"), workspace(spark, "token-files"), tokenizer_file(WORD_BPE), END_ID)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened principal components of every embedding, one row a component."""
+    whitened = whiten(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    found = whitened.select("*", F.posexplode(F.arrays_zip("whitened", F.col("explained").alias("share"))))
+    return found.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        "n",
+        # Null where it needs more than 64 bits.
+        F.expr("try_cast(deviation AS bigint)").alias("deviation"),
+        F.col("col.whitened").alias("whitened"),
+        F.col("col.share").alias("explained"),
+        "identity_error",
+    )
