@@ -16,6 +16,7 @@ from rivulet.llm.bpe import bpe_decode, bpe_encode
 from rivulet.llm.decontamination import find_contamination
 from rivulet.llm.language_id import identify_language, sample_by_language
 from rivulet.llm.pii import replace_pii
+from rivulet.llm.quality import learn_quality, score_quality
 from rivulet.llm.secret_scan import KINDS, find_secrets
 from rivulet.llm.simhash import near_duplicate_groups
 from rivulet.llm.token_counts import count_tokens
@@ -29,6 +30,7 @@ BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 END_ID = 1
 CONTEXT_TOKENS = 512
+GOOD_SCORE = 0.7
 SURROGATE_KEY = b"corpus surrogates"
 
 
@@ -128,3 +130,12 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("col.share").alias("explained"),
         "identity_error",
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document is; a quarter of them, chosen by id, is held out from training."""
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    model = learn_quality(documents.where("NOT held_out").select("doc_id", "text").join(good, "doc_id", "left"), F.col("good"))
+    scored = documents.select("doc_id", "held_out", score_quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
