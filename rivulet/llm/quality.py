@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rivulet.llm.vocabulary import in_portions
 
 CHARACTERS = ["lower case", "upper case", "other letter", "digit", "space", "line end", "mark of a sentence", "other sign"]
-HIDDEN, STEPS, RATE, DECAY = 8, 300, 0.02, 3e-3
+HIDDEN, STEPS, RATE = 8, 400, 0.03
 # Chance that the estimated share of good texts is off by more than its margin.
 DOUBT = 0.1
 
@@ -97,6 +97,8 @@ def minimise_risk(good: np.ndarray, unlabelled: np.ndarray, share: float | None)
     # Weights of the loss of calling a text bad (of good and of unlabelled ones), and of the loss of calling a good one good.
     as_bad = np.concatenate([np.full(len(good), -(share or 0) / len(good)), np.full(len(unlabelled), 1 / len(unlabelled))])
     as_good = np.concatenate([np.full(len(good), (share or 1) / len(good)), np.zeros(len(unlabelled))])
+    # Few texts say little, so weights stay small.
+    decay = 1 / len(good)
     for step in range(1, STEPS + 1):
         hidden, out = forward(weights, x)
         called_good = 1 / (1 + np.exp(-out))
@@ -108,7 +110,7 @@ def minimise_risk(good: np.ndarray, unlabelled: np.ndarray, share: float | None)
             slope = slope - as_good * (1 - called_good)
         inner = slope[:, None] * weights[2] * (1 - hidden**2)
         for n, gradient in enumerate([x.T @ inner, inner.sum(0), hidden.T @ slope, slope.sum(keepdims=True)]):
-            gradient = gradient + DECAY * weights[n] * (n % 2 == 0)
+            gradient = gradient + decay * weights[n] * (n % 2 == 0)
             first[n], second[n] = 0.9 * first[n] + 0.1 * gradient, 0.999 * second[n] + 0.001 * gradient**2
             weights[n] = weights[n] - RATE * first[n] / (1 - 0.9**step) / (np.sqrt(second[n] / (1 - 0.999**step)) + 1e-8)
     return weights
