@@ -116,18 +116,20 @@ def minimise_risk(good: np.ndarray, unlabelled: np.ndarray, share: float | None)
     return weights
 
 
-def estimate_share(good: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of good texts among the unlabelled ones.
+def estimate_share(good: list[np.ndarray], unlabelled: list[np.ndarray]) -> float:
+    """Share of good texts among the unlabelled ones; each comes in two parts, and no text is in both.
 
     Above any score there are at least as many unlabelled texts as the good
     ones among them, so each score gives an upper limit.  The one that is
-    lowest with its margin of error counts.  Scores come from a model that
-    saw other texts.
+    lowest with its margin of error counts.  Scores come from a model that saw
+    the other part.  If a part has no good texts, the share is taken as a half.
     """
+    if not all(map(len, good)) or not all(map(len, unlabelled)):
+        return 0.5
     limits = []
     for half in (0, 1):
-        weights = minimise_risk(good[half::2], unlabelled[half::2], None)
-        of_good, of_all = (np.sort(forward(weights, x[1 - half :: 2])[1]) for x in (good, unlabelled))
+        weights = minimise_risk(good[half], unlabelled[half], None)
+        of_good, of_all = (np.sort(forward(weights, x[1 - half])[1]) for x in (good, unlabelled))
         above_good = 1 - np.arange(len(of_good)) / len(of_good)
         above_all = 1 - np.searchsorted(of_all, of_good) / len(of_all)
         margin = sum(np.sqrt(np.log(4 / DOUBT) / 2 / len(s)) for s in (of_good, of_all))
@@ -150,19 +152,22 @@ def learn_quality(
     chance = F.xxhash64(id_col)
     rows = documents.select(id_col, text_col, F.coalesce(is_trusted, F.lit(False)).alias("trusted"))
 
-    def sample(some: DataFrame, most: int) -> np.ndarray:
+    def sample(some: DataFrame, most: int) -> list[np.ndarray]:
         # A little more than needed is drawn first, so that few texts are described and sorted.
         share = min(1.0, 1.2 * most / max(some.count(), 1))
         drawn = some.where(F.pmod(chance, F.lit(1_000_000)) < share * 1_000_000).select(chance.alias("chance"), described.alias("described"))
-        return np.array([r["described"] for r in drawn.orderBy("chance").limit(most).collect()])
+        picked = drawn.orderBy("chance").limit(most).collect()
+        return [np.array([r["described"] for r in picked if r["chance"] // 1_000_000 % 2 == half]) for half in (0, 1)]
 
     good, unlabelled = sample(rows.where("trusted"), trusted_texts), sample(rows, unlabelled_texts)
-    if len(good) < 4:
+    if sum(map(len, good)) < 4:
         return None
-    mean, spread = unlabelled.mean(0), unlabelled.std(0) + 1e-3
-    good, unlabelled = (np.clip((x - mean) / spread, -8, 8) for x in (good, unlabelled))
+    everything = np.vstack([x for x in unlabelled if len(x)])
+    mean, spread = everything.mean(0), everything.std(0) + 1e-3
+    scaled = lambda parts: [np.clip((x.reshape(-1, len(mean)) - mean) / spread, -8, 8) for x in parts]
+    good, unlabelled = scaled(good), scaled(unlabelled)
     share = estimate_share(good, unlabelled)
-    return QualityModel(mean, spread, minimise_risk(good, unlabelled, share), share)
+    return QualityModel(mean, spread, minimise_risk(np.vstack(good), np.vstack(unlabelled), share), share)
 
 
 def describe_texts(text: Column) -> Column:
