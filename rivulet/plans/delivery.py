@@ -28,8 +28,9 @@ from rivulet.operators.quality import (
     label_encode,
     min_max_scale,
 )
+from rivulet.operators.segments import segment_centres, with_segment
 from rivulet.plans.reporting import JobResult, write_report
-from rivulet.session import cut_lineage, workspace
+from rivulet.session import cut_lineage, workspace, written
 from rivulet.sinks.files import write_csv
 from rivulet.sources.tables import read_table
 
@@ -119,7 +120,7 @@ def fill_price_median_job(spark: SparkSession, clean: DataFrame, out_dir: str) -
 def delivery_fill_price_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned merchants with missing prices filled by the upper median."""
     out_dir = workspace(spark, "delivery_fill")
-    clean = remove_anomalies(_shops(spark, data_dir))
+    clean = written(remove_anomalies(_shops(spark, data_dir)), "delivery_clean")
     return fill_price_median_job(spark, clean, out_dir).frame
 
 
@@ -166,10 +167,41 @@ def features_job(spark: SparkSession, filled: DataFrame, out_dir: str) -> JobRes
 def delivery_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded package, scaled accepted orders and price, and review ratio per merchant."""
     out_dir = workspace(spark, "delivery_features")
-    filled, _ = fill_price_median(remove_anomalies(_shops(spark, data_dir)))
+    filled, _ = fill_price_median(written(remove_anomalies(_shops(spark, data_dir)), "delivery_clean"))
     return features_job(spark, filled, out_dir).frame
 
 
+def delivery_shop_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Merchants grouped into ``k`` segments of similar accepted orders, price and share of good reviews.
+
+    Merchants of the cleaned and filled table take part if all these numbers
+    parse and they have reviews.  Orders and prices are scaled to run from 0
+    to 1 over them, so that no feature outweighs the others.
+    """
+    filled, _ = fill_price_median(written(remove_anomalies(_shops(spark, data_dir)), "delivery_clean"))
+    numbers = filled.select(
+        "id",
+        parse_number(F.col("receiveNum")).alias("receive"),
+        price().alias("price"),
+        parse_number(F.col("good_comment")).alias("good"),
+        parse_number(F.col("comment_number")).alias("comments"),
+    )
+    merchants = written(numbers.dropna().where("comments > 0"), "delivery_merchants")
+    lowest = merchants.agg(*[f(c) for c in ("receive", "price") for f in (F.min, F.max)]).first()
+
+    def scaled(c: str, low: float | None, high: float | None) -> F.Column:
+        return (F.col(c) - low) / (high - low) if low != high else F.lit(0.0)
+
+    shaped = merchants.select(
+        "id",
+        scaled("receive", *lowest[:2]).alias("receive_scaled"),
+        scaled("price", *lowest[2:]).alias("price_scaled"),
+        (F.col("good") / F.col("comments")).alias("good_share"),
+    )
+    features = shaped.columns[1:]
+    return with_segment(shaped, features, segment_centres(shaped, features, k)).select("id", "segment", *features)
+
+
 def cleaning_chain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> JobResult:
     """All three stages end to end, each saving its output below ``out_dir``."""
     out_dir = out_dir or workspace(spark, "delivery_chain")
