@@ -51,8 +51,8 @@ RETURN
   SELECT p + 1, w, char_length(w)
   FROM (
     SELECT posexplode(
-      CASE WHEN regexp_replace(s, concat('(\\\\Q', sep, '\\\\E)+$'), '') = '' THEN array()
-           ELSE split(regexp_replace(s, concat('(\\\\Q', sep, '\\\\E)+$'), ''), concat('\\\\Q', sep, '\\\\E'), -1)
+      CASE WHEN regexp_replace(s, concat('(\\\\Q', sep, '\\\\E)+\\\\z'), '') = '' THEN array()
+           ELSE split(regexp_replace(s, concat('(\\\\Q', sep, '\\\\E)+\\\\z'), ''), concat('\\\\Q', sep, '\\\\E'), -1)
       END) AS (p, w)
   )
 """

@@ -30,7 +30,7 @@ def split_fields(c: Column | str, sep: str = ",", drop_trailing_empty: bool = Tr
     pat = quote_regex(sep)
     value = _col(c)
     if drop_trailing_empty:
-        value = F.regexp_replace(value, f"({pat})+$", "")
+        value = F.regexp_replace(value, rf"({pat})+\z", "")
     return F.split(value, pat, -1)
 
 
@@ -41,7 +41,7 @@ def split_words(c: Column | str, pattern: str = WORD_SEPARATOR) -> Column:
 
 def strip_control(c: Column | str) -> Column:
     """Remove leading and trailing characters with code point <= 32."""
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def normalize_token(c: Column | str, token: str = "NA", replacement: str | None = "") -> Column:

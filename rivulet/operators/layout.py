@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 import math
+import os
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _uniform(seed: int) -> Column:
-    """A number in [0, 1) for each row of a file: the same for the same seed, however the files are split."""
-    bits = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+def _uniform(df: DataFrame, seed: int) -> Column:
+    """A number in [0, 1) for each row of a file: the same for the same seed, however the files are split.
+
+    Files are told apart by their path below the folder that holds them all,
+    so a copied table gives the same numbers.
+    """
+    common = os.path.commonprefix([f.split("/")[:-1] for f in df.inputFiles()])
+    path = F.array_join(F.slice(F.split("_metadata.file_path", "/"), len(common) + 1, 1_000_000), "/")
+    bits = F.xxhash64(F.lit(seed), path, F.col("_metadata.row_index"))
     return F.shiftrightunsigned(bits, 11) / F.lit(float(1 << 53))
 
 
 def sample_bernoulli(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``; same seed, same rows.
 
-    ``df`` is read from files: a row is known by its file's name and its place in it.
+    ``df`` is read from files: a row is known by its file and its place in it.
     """
-    return df.where(_uniform(seed) < fraction)
+    return df.where(_uniform(df, seed) < fraction)
 
 
 def sample_with_replacement(df: DataFrame, mean: float, seed: int) -> DataFrame:
@@ -30,7 +37,7 @@ def sample_with_replacement(df: DataFrame, mean: float, seed: int) -> DataFrame:
         limits.append(below)
         chance *= mean / len(limits)
     times = F.size(F.filter(F.array(*map(F.lit, limits)), lambda limit: limit <= F.col("_rv_draw")))
-    drawn = df.select("*", _uniform(seed).alias("_rv_draw"))
+    drawn = df.select("*", _uniform(df, seed).alias("_rv_draw"))
     return drawn.select(*df.columns, F.explode(F.array_repeat(F.lit(1), times)).alias("_rv_copy")).drop("_rv_copy")
 
 

@@ -116,22 +116,22 @@ def meal_order_spend_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stated expenditure of each order against the sum of its detail amounts.
 
     Detail rows are aggregated per order before the join, so the join moves
-    one row per order id from each side.
+    one row per order id from each side.  Amounts beyond 64 bits are null.
     """
     firsts = first_per_order(_orders(spark, data_dir)).select("info_id", parse_long("expenditure").alias("expenditure"))
     details = union_all([_detail(spark, data_dir, t).select("order_id", "amounts", "counts") for t in DETAIL_TABLES])
     per_order = details.groupBy("order_id").agg(
-        F.sum(parse_long("amounts") * parse_long("counts")).alias("detail_amount"),
+        F.sum(parse_long("amounts").cast("decimal(19,0)") * parse_long("counts").cast("decimal(19,0)")).alias("detail_amount"),
         F.count(F.lit(1)).alias("detail_rows"),
     )
     joined = firsts.join(per_order, firsts["info_id"] == per_order["order_id"], "left")
-    amount = F.coalesce(F.col("detail_amount"), F.lit(0)).cast("bigint")
+    amount = F.coalesce(F.col("detail_amount"), F.lit(0))
     return joined.select(
         "info_id",
         "expenditure",
-        amount.alias("detail_amount"),
+        amount.try_cast("bigint").alias("detail_amount"),
         F.coalesce(F.col("detail_rows"), F.lit(0)).cast("bigint").alias("detail_rows"),
-        (F.col("expenditure") - amount).alias("difference"),
+        (F.col("expenditure") - amount).try_cast("bigint").alias("difference"),
     )
 
 

@@ -46,8 +46,20 @@ def append_to_files(
 def for_each_batch(
     df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], mode: str = "append", once: bool = True, wait: bool = True
 ) -> StreamingQuery:
-    """Run ``handler(batch, batch_id)`` on every micro-batch, with a checkpoint."""
-    return _finish(_writer(df, checkpoint, mode, once).foreachBatch(handler).start(), wait)
+    """Run ``handler(batch, batch_id)`` on every micro-batch, with a checkpoint.
+
+    The batch is kept while the handler runs, so one that reads it several
+    times doesn't run the source and its state again.
+    """
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _finish(_writer(df, checkpoint, mode, once).foreachBatch(keep).start(), wait)
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet", **options) -> None:
@@ -61,11 +73,6 @@ def changelog(df: DataFrame, out_dir: str, mode: str = "update", once: bool = Tr
     return for_each_batch(df, f"{out_dir}/checkpoint", lambda b, i: write_batch(b, i, path), mode, once, wait)
 
 
-def snapshots(df: DataFrame, out_dir: str, once: bool = True, wait: bool = True) -> StreamingQuery:
-    """Record each micro-batch's complete result (``complete`` mode) under ``out_dir/changes``."""
-    return changelog(df, out_dir, "complete", once, wait)
-
-
 def read_batches(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
     """All recorded micro-batch rows, with their ``batch_id``."""
     full = StructType([*schema.fields, StructField(BATCH_COL, LongType(), True)])
@@ -87,13 +94,6 @@ def latest_by_key(spark: SparkSession, out_dir: str, schema: StructType, keys: S
     return latest.select(*keys, *[F.col("_rv_row").getField(c).alias(c) for c in others])
 
 
-def last_snapshot(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    """Final content of a complete-mode stream: the rows of its last batch."""
-    rows = read_batches(spark, out_dir, schema)
-    last = rows.agg(F.max(BATCH_COL)).first()[0]
-    return rows.where(F.col(BATCH_COL) == F.lit(last)).drop(BATCH_COL)
-
-
 def all_batches(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
     """Every row an append-only per-batch sink recorded, without the batch id."""
     return read_batches(spark, out_dir, schema).drop(BATCH_COL)

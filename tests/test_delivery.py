@@ -91,3 +91,9 @@ def test_upper_median_with_narrow_bracket_falls_back(spark):
     df = spark.createDataFrame([(float(i % 7),) for i in range(500)], "x double")
     row = delivery.upper_median(df, F.col("x"), margin=0.0, accuracy=10).first()
     assert row["median"] == sorted(float(i % 7) for i in range(500))[250]
+
+
+def test_no_rows_have_no_duplicates(spark):
+    from rivulet.operators.quality import duplicate_count
+
+    assert tuple(duplicate_count(spark.createDataFrame([], "a int, b string")).first()) == (0, 0, 0)

@@ -1,5 +1,6 @@
 import os
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,3 +100,21 @@ def test_csv_other_encoding(spark, scratch):
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     back = read_csv_header(spark, path, encoding="GBK")
     assert [tuple(r) for r in back.collect()] == [("上海", "帝豪")]
+
+
+def test_only_the_true_end_of_a_text_is_trimmed(spark):
+    texts = spark.createDataFrame([("a,b,,\r",), ("a ,,",), (" a \u2028",)], "s string")
+    got = [(r["f"], r["c"]) for r in texts.select(split_fields("s").alias("f"), strip_control("s").alias("c")).collect()]
+    assert got == [(["a", "b", "", "\r"], "a,b,,"), (["a "], "a ,,"), ([" a \u2028"], "a \u2028")]
+
+
+def test_files_of_one_name_are_sampled_apart(spark, scratch):
+    from rivulet.operators.layout import sample_bernoulli
+
+    for part in (1, 2):
+        spark.range(1000).coalesce(1).write.parquet(f"{scratch}/raw-{part}")
+        os.makedirs(f"{scratch}/table/part={part}")
+        shutil.copy(next(f.path for f in os.scandir(f"{scratch}/raw-{part}") if f.name.endswith(".parquet")), f"{scratch}/table/part={part}/rows.parquet")
+    rows = sample_bernoulli(spark.read.parquet(f"{scratch}/table"), 0.5, 1).collect()
+    picked = [{r["id"] for r in rows if r["part"] == part} for part in (1, 2)]
+    assert all(400 < len(p) < 600 for p in picked) and picked[0] != picked[1]

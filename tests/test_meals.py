@@ -1,5 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
+from rivulet.operators.joins import cogroup_lists
+from rivulet.operators.setops import subtract_keep_duplicates
 from rivulet.plans import meals
 from tests.helpers import assert_same_rows
 
@@ -34,22 +37,29 @@ def test_merge_normalizes_tokens(spark):
 
 
 def test_cogroup_sides(spark):
-    from pyspark.sql import functions as F
-
-    from rivulet.operators.joins import cogroup_lists
-
-    a = spark.createDataFrame([("a", 1), ("a", 2), ("a", 3), ("a", 4)], "k string, v int")
-    b = spark.createDataFrame([("a", 5), ("a", 3), ("a", 1), ("b", 2), ("b", None), ("b", 6), ("b", 4)], "k string, v int")
-    got = {r["k"]: (r["x"], r["y"]) for r in cogroup_lists({"x": a, "y": b}, "k", F.col("v")).collect()}
-    assert got == {"a": ([1, 2, 3, 4], [1, 3, 5]), "b": ([], [2, 4, 6, None])}
+    # Made-up stock of two shelves: an article on both, on one only, without an article number and without an amount.
+    left = spark.createDataFrame([("tea", 40), ("tea", 12), (None, 8), ("rice", 90)], "article string, amount int")
+    right = spark.createDataFrame([("tea", 12), ("salt", None), ("salt", 33), ("tea", 12)], "article string, amount int")
+    got = {r["article"]: (r["left"], r["right"]) for r in cogroup_lists({"left": left, "right": right}, "article", F.col("amount")).collect()}
+    got.pop(None, None)
+    assert got == {"tea": ([12, 40], [12, 12]), "rice": ([90], []), "salt": ([], [33, None])}
 
 
 def test_subtract_keeps_duplicates_and_matches_nulls(spark):
-    from rivulet.operators.setops import subtract_keep_duplicates
-
-    a = spark.createDataFrame([(1,), (2,), (2,), (3,), (7,), (None,)], "x int")
-    b = spark.createDataFrame([(5,), (2,), (3,), (4,), (None,)], "x int")
-    assert sorted(r[0] for r in subtract_keep_duplicates(a, b, ["x"]).collect()) == [1, 7]
+    ordered = spark.createDataFrame([("soup",), ("soup",), (None,), ("fish",), ("cake",)], "dish string")
+    served = spark.createDataFrame([(None,), ("cake",), ("cake",), ("stew",)], "dish string")
+    assert sorted(r[0] for r in subtract_keep_duplicates(ordered, served, ["dish"]).collect()) == ["fish", "soup", "soup"]
+
+
+def test_spend_beyond_64_bits_is_null(spark, odd_dir, scratch):
+    # Made-up amounts whose product needs more than 64 bits.
+    orders = spark.read.parquet(f"{odd_dir}/meal_orders.parquet").limit(1).withColumns({"info_id": F.lit("1"), "expenditure": F.lit("5")})
+    orders.write.parquet(f"{scratch}/meal_orders.parquet")
+    for n, table in enumerate("abc"):
+        detail = spark.read.parquet(f"{odd_dir}/meal_detail_{table}.parquet").limit(1)
+        amounts = {"order_id": F.lit("1"), "amounts": F.lit("5000000000000000000" if n else "3"), "counts": F.lit("4")}
+        detail.withColumns(amounts).write.parquet(f"{scratch}/meal_detail_{table}.parquet")
+    assert [tuple(r) for r in meals.meal_order_spend_check(spark, scratch).collect()] == [("1", 5, None, 3, None)]
 
 
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
