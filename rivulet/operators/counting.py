@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.ordering import DEFAULT_ROWS_PER_BUCKET, keyed_positions, rows_frame
+from rivulet.operators.ordering import DEFAULT_ROWS_PER_BUCKET, keyed_positions, position_frame
 
 
 def count_blocks(
@@ -50,7 +50,7 @@ def count_slides(
     the aggregates.
     """
     numbered = keyed_positions(df, keys, order_cols, "_rv_no", rows_per_bucket)
-    framed = rows_frame(numbered, keys, ["_rv_no"], size - 1, aggs, rows_per_bucket)
+    framed = position_frame(numbered, keys, "_rv_no", size - 1, aggs, rows_per_bucket)
     fired = framed.where(F.pmod(F.col("_rv_no"), F.lit(slide)) == 0)
     return fired.select(*keys, F.col("_rv_no").alias("end_no"), *aggs)
 

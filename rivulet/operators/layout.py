@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SCHEME = "^[a-z0-9]+:/+"
+
 
 def _uniform(df: DataFrame, seed: int) -> Column:
     """A number in [0, 1) for each row of a file: the same for the same seed, however the files are split.
@@ -15,8 +18,10 @@ def _uniform(df: DataFrame, seed: int) -> Column:
     Files are told apart by their path below the folder that holds them all,
     so a copied table gives the same numbers.
     """
-    common = os.path.commonprefix([f.split("/")[:-1] for f in df.inputFiles()])
-    path = F.array_join(F.slice(F.split("_metadata.file_path", "/"), len(common) + 1, 1_000_000), "/")
+    # Spark writes a path's start in more than one way.
+    common = os.path.commonprefix([re.sub(SCHEME, "", f).split("/")[:-1] for f in df.inputFiles()])
+    parts = F.split(F.regexp_replace("_metadata.file_path", SCHEME, ""), "/")
+    path = F.array_join(F.slice(parts, len(common) + 1, 1_000_000), "/")
     bits = F.xxhash64(F.lit(seed), path, F.col("_metadata.row_index"))
     return F.shiftrightunsigned(bits, 11) / F.lit(float(1 << 53))
 

@@ -241,19 +241,26 @@ def rows_frame(
     ``preceding`` rows of each bucket are copied into the next bucket as
     context, so every frame is evaluated exactly without a per-key task.
     """
-    width = max(rows_per_bucket, preceding + 1)
     numbered = keyed_positions(df, keys, order_cols, "_rv_pos", rows_per_bucket)
-    slot = F.floor((F.col("_rv_pos") - 1) / width)
+    return position_frame(numbered, keys, "_rv_pos", preceding, aggs, rows_per_bucket).drop("_rv_pos")
+
+
+def position_frame(
+    numbered: DataFrame, keys: Sequence[str], position: str, preceding: int, aggs: dict[str, Column], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """As :func:`rows_frame`, for rows whose column ``position`` numbers them per key without gaps."""
+    width, pos = max(rows_per_bucket, preceding + 1), F.col(position)
+    slot = F.floor((pos - 1) / width)
     own = numbered.withColumn("_rv_pb", slot).withColumn("_rv_own", F.lit(True))
     halo = (
-        numbered.where(F.pmod(F.col("_rv_pos") - 1, F.lit(width)) >= width - preceding)
+        numbered.where(F.pmod(pos - 1, F.lit(width)) >= width - preceding)
         .withColumn("_rv_pb", slot + 1)
         .withColumn("_rv_own", F.lit(False))
     )
     both = own.unionByName(halo) if preceding > 0 else own
-    w = Window.partitionBy(*keys, "_rv_pb").orderBy("_rv_pos").rowsBetween(-preceding, 0)
+    w = Window.partitionBy(*keys, "_rv_pb").orderBy(position).rowsBetween(-preceding, 0)
     out = both.select("*", *[agg.over(w).alias(name) for name, agg in aggs.items()]).where(F.col("_rv_own"))
-    return out.drop("_rv_pos", "_rv_pb", "_rv_own")
+    return out.drop("_rv_pb", "_rv_own")
 
 
 def range_frame(
