@@ -63,8 +63,11 @@ def count_changelog(
     Row k of a key gives ``(change_no=2k-1, is_add=true, k)`` and, when
     ``k > 1``, first ``(change_no=2k-2, is_add=false, k-1)``.
     """
-    numbered = keyed_positions(df, keys, order_cols, "_rv_k", rows_per_bucket)
-    k = F.col("_rv_k")
+    return changes_of_counts(keyed_positions(df, keys, order_cols, "_rv_k", rows_per_bucket), keys, F.col("_rv_k"), count_col)
+
+
+def changes_of_counts(numbered: DataFrame, keys: Sequence[str], k: Column, count_col: str = "count") -> DataFrame:
+    """The changes that each row makes as the ``k``-th of its key."""
     changes = F.array(
         F.struct((2 * k - 1).alias("change_no"), F.lit(True).alias("is_add"), k.alias(count_col)),
         F.struct((2 * k - 2).alias("change_no"), F.lit(False).alias("is_add"), (k - 1).alias(count_col)),

@@ -73,16 +73,18 @@ def ordered_positions(
     )
 
 
-def order_buckets(df: DataFrame, keys: Sequence[str], order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def order_buckets(
+    df: DataFrame, keys: Sequence[str], order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, rows: int | None = None
+) -> DataFrame:
     """Add ``BUCKET``: consecutive ranges of ``(keys, order_col)`` with about ``rows_per_bucket`` rows each.
 
     A key's buckets ascend with ``order_col``, and its rows with equal values
     share a bucket.  Borders come from a sample of the rows, not from the
     span of the values, so a far-off value doesn't upset them.  The rows are
     written once to the shared folder, as a second reading could choose other
-    borders.
+    borders.  ``rows`` is their number, if it is known.
     """
-    buckets = -(-df.count() // rows_per_bucket)
+    buckets = -(-(df.count() if rows is None else rows) // rows_per_bucket)
     if buckets <= 1:
         return df.withColumn(BUCKET, F.lit(0))
     return cut_lineage(df.repartitionByRange(buckets, *keys, order_col).withColumn(BUCKET, F.spark_partition_id()))
@@ -114,6 +116,7 @@ def running_aggregates(
     exclusive: bool = False,
     ties_share: bool = False,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows: int | None = None,
 ) -> DataFrame:
     """Running aggregates per key in the order ``order_cols``.
 
@@ -125,8 +128,10 @@ def running_aggregates(
     result (a RANGE frame); ``rows`` frames count rows one by one.  All
     frames are computed in the same pass.  Results are exact: each bucket is aggregated by a window and
     the totals of earlier buckets are added from a per-bucket summary.
+    ``rows`` is the number of rows or a little more, if it is known.
     """
-    staged = order_buckets(df, keys, order_cols[0], rows_per_bucket)
+    rows = df.count() if rows is None else rows
+    staged = order_buckets(df, keys, order_cols[0], rows_per_bucket, rows)
     part = list(keys) + [BUCKET]
     names = list(aggs)
     for name in names:
@@ -144,14 +149,17 @@ def running_aggregates(
             for n in names
         ],
     )
+    helpers = [BUCKET] + [f"_rv_{p}_{n}" for n in names for p in ("v", "l", "c")]
+    if rows <= rows_per_bucket:
+        # One bucket has nothing to carry over.
+        return local.withColumns({n: _combine(aggs[n][0], F.col(f"_rv_l_{n}"), F.lit(None)) for n in names}).drop(*helpers)
     summary = staged.groupBy(*part).agg(*[_LOCAL[aggs[n][0]](f"_rv_v_{n}").alias(f"_rv_s_{n}") for n in names])
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*part, *[_CARRY[aggs[n][0]](f"_rv_s_{n}").over(earlier).alias(f"_rv_c_{n}") for n in names])
     joined = join_on_keys(local, carry, part)
     for name in names:
         joined = joined.withColumn(name, _combine(aggs[name][0], F.col(f"_rv_l_{name}"), F.col(f"_rv_c_{name}")))
-    helpers = [BUCKET] + [f"_rv_{p}_{n}" for n in names for p in ("v", "l", "c")]
-    return joined.drop(*[c for c in helpers if c not in aggs])
+    return joined.drop(*helpers)
 
 
 def keyed_positions(
@@ -292,23 +300,26 @@ def sessionize(
     gap: int,
     aggs: dict[str, Column],
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    end_col: str | None = None,
 ) -> DataFrame:
     """Per key, sessions of rows whose consecutive ``time_col`` values are at most ``gap`` apart.
 
     Returns one row per key and session: ``session_start`` (first time),
-    ``session_end`` (last time plus ``gap``) and ``aggs`` over its rows.  The
+    ``session_end`` (last time plus ``gap``) and ``aggs`` over its rows.  With
+    ``end_col`` a row lasts from ``time_col`` to it, as an earlier session does,
+    and joins what lies within ``gap`` of either.  The
     previous time of each row and the running count of session breaks are
     bucketed running scans, so a key with a very long history is spread over
     many tasks.
     """
-    order = [time_col, tiebreak_col]
-    with_prev = running_aggregates(df, keys, order, {"_rv_prev": ("max", F.col(time_col))}, exclusive=True, rows_per_bucket=rows_per_bucket)
+    order, end = [time_col, tiebreak_col], end_col or time_col
+    with_prev = running_aggregates(df, keys, order, {"_rv_prev": ("max", F.col(end))}, exclusive=True, rows_per_bucket=rows_per_bucket)
     breaks = F.when(F.col("_rv_prev").isNull() | (F.col(time_col) - F.col("_rv_prev") > gap), 1).otherwise(0)
     numbered = running_aggregates(
         with_prev.withColumn("_rv_break", breaks), keys, order, {"_rv_session": ("sum", F.col("_rv_break"))}, rows_per_bucket=rows_per_bucket
     )
     return numbered.groupBy(*keys, "_rv_session").agg(
         F.min(time_col).alias("session_start"),
-        (F.max(time_col) + F.lit(gap)).alias("session_end"),
+        (F.max(end) + F.lit(gap)).alias("session_end"),
         *[agg.alias(name) for name, agg in aggs.items()],
     ).drop("_rv_session")

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rivulet.functions.numbers import parse_int
-from rivulet.operators.counting import count_changelog
-from rivulet.session import cut_lineage, workspace, written
+from rivulet.session import cut_lineage, workspace
 from rivulet.sources.tables import read_table
 from rivulet.streaming import runner
+from rivulet.streaming.counts import keep_count_changelog
 from rivulet.streaming.sinks import TopicTarget, publish
 from rivulet.streaming.sources import stream_table
 
@@ -92,16 +92,9 @@ def relay_uppercase(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def relay_field_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running count of valid messages per first field, kept as a retract/add changelog; returns the final counts."""
-    out = out_dir or workspace(spark, "relay_counts")
-    runner.append_to_files(stream_table(spark, data_dir, "relay_messages"), out)
-    archived = spark.read.parquet(f"{out}/data").dropDuplicates(["msg_offset"])
-    valid = written(parse_messages(archived).where("valid"), "relay-valid")
-    changes, log = count_changelog(valid, ["field1"], ["msg_offset"], "message_count"), f"{out}/changes"
-    spark.createDataFrame([], changes.schema).write.mode("append").parquet(log)
-    # A count's changes are the same whichever message raised it, so earlier runs' changes stay as they are.
-    known = spark.read.schema(changes.schema).parquet(log)
-    written(changes.join(known, ["field1", "change_no"], "left_anti").select(changes.columns), "relay-changes").write.mode("append").parquet(log)
-    return spark.read.schema(changes.schema).parquet(log).where("is_add").groupBy("field1").agg(F.max("message_count").alias("message_count"))
+    valid = messages_stream(spark, data_dir).where("valid")
+    changes = keep_count_changelog(valid, out_dir or workspace(spark, "relay_counts"), "field1", "msg_offset", "message_count")
+    return changes.where("is_add").groupBy("field1").agg(F.max("message_count").alias("message_count"))
 
 
 def relay_stream_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

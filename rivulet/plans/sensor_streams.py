@@ -15,21 +15,27 @@ change per key is the result.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rivulet.functions.registered import MeanState, register_mean, register_mean_merge
+from rivulet.functions.registered import register_mean, register_mean_merge
 from rivulet.functions.render import double_text
-from rivulet.operators.counting import count_blocks, count_changelog, count_slides
-from rivulet.operators.ordering import range_frame, rows_frame, running_aggregates
+from rivulet.operators.ordering import position_frame, range_frame
+from rivulet.operators.ranking import top_n_per_group
 from rivulet.session import workspace, written
-from rivulet.sinks.tables import RelationalTarget
+from rivulet.sinks.tables import Database, append_once
 from rivulet.streaming import runner
+from rivulet.streaming.counts import keep_count_changelog, keep_sessions
+from rivulet.streaming.ordered import keep_ordered
 from rivulet.streaming.sinks import JdbcUpsertTarget, hash_writer, jdbc_upsert, keep_latest
+from rivulet.streaming.slots import BUCKETS, SLOT, SlotTables, upsert
 from rivulet.streaming.sources import stream_table
-from rivulet.streaming.state import running_mean, running_top2
+
+# Spans of the slots in which results over ordered readings are kept: event time, and message numbers.
+HOUR_MS, MESSAGES = 3_600_000, 1_000_000
 
 
 def readings_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,15 +59,12 @@ def _append(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None)
     return spark.read.schema(df.schema).parquet(f"{out}/data")
 
 
-def _archive(spark: SparkSession, data_dir: str, name: str, out_dir: str | None) -> DataFrame:
-    """Append all new messages to an archive and return its readings, each once.
-
-    Results that depend on the order of readings are worked out from the
-    archive: a late reading changes them as if it had come in time, and no
-    task has to hold a sensor's history.
-    """
-    archived = _append(spark, stream_table(spark, data_dir, "readings"), name, out_dir)
-    return written(archived.dropDuplicates(["seq"]), f"{name}-readings")
+def _ordered(
+    spark: SparkSession, data_dir: str, name: str, out_dir: str | None, order: list[str], width: int, results: Callable[[DataFrame], DataFrame], **reach: int
+) -> DataFrame:
+    """Results that depend on the order of readings, worked out again from the earliest new reading on."""
+    stream = stream_table(spark, data_dir, "readings")
+    return keep_ordered(stream, _out(spark, name, out_dir), "sensor_id", order, "temperature", width, results, **reach)
 
 
 def _latest(spark: SparkSession, df: DataFrame, name: str, keys: list[str], out_dir: str | None, mode: str = "update") -> DataFrame:
@@ -167,15 +170,15 @@ def sensor_slide_sum(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _latest(spark, shaped, "slide_sum", ["sensor_id", "window_start"], out_dir)
 
 
-def sensor_session_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None, gap: str = "10 seconds") -> DataFrame:
-    """Per sensor, event-time sessions split by ``gap`` of silence: bounds, readings and mean temperature."""
-    readings = _archive(spark, data_dir, "session_stats", out_dir).withColumn("event_ts", F.timestamp_millis("event_ms"))
-    sessions = readings.groupBy("sensor_id", F.session_window("event_ts", gap)).agg(
-        F.count(F.lit(1)).alias("reading_count"), F.avg("temperature").alias("avg_temperature")
-    )
-    return sessions.select(
-        "sensor_id", F.col("session_window.start").alias("session_start"), F.col("session_window.end").alias("session_end"), "reading_count", "avg_temperature"
+def sensor_session_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None, gap_ms: int = 10_000) -> DataFrame:
+    """Per sensor, event-time sessions split by more than ``gap_ms`` of silence: bounds, readings and mean temperature."""
+    temperature = F.col("temperature")
+    values = {"reading_count": (F.lit(1).cast("bigint"), "sum"), "total": (temperature, "sum"), "present": (temperature.isNotNull().cast("bigint"), "sum")}
+    sessions = keep_sessions(
+        readings_stream(spark, data_dir), _out(spark, "session_stats", out_dir), "sensor_id", F.col("event_ms"), "seq", gap_ms, HOUR_MS, values
     )
+    bounds = [F.timestamp_millis(c).alias(c) for c in ("session_start", "session_end")]
+    return sessions.select("sensor_id", *bounds, "reading_count", _mean("total", "present").alias("avg_temperature"))
 
 
 def sensor_arrival_tumble(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: str = "15 seconds") -> DataFrame:
@@ -196,88 +199,147 @@ def sensor_arrival_slide(spark: SparkSession, data_dir: str, out_dir: str | None
     return _latest(spark, shaped, "arrival_slide", ["sensor_id", "window_start"], out_dir)
 
 
-def sensor_arrival_session(spark: SparkSession, data_dir: str, out_dir: str | None = None, gap: str = "10 seconds") -> DataFrame:
-    """Per sensor, arrival-time sessions split by ``gap`` without arrivals: bounds, readings, lowest temperature."""
-    sessions = _archive(spark, data_dir, "arrival_session", out_dir).groupBy("sensor_id", F.session_window("arrival_ts", gap)).agg(
-        F.count(F.lit(1)).alias("reading_count"), F.min("temperature").alias("min_temperature")
-    )
-    return sessions.select(
-        "sensor_id", F.col("session_window.start").alias("session_start"), F.col("session_window.end").alias("session_end"), "reading_count", "min_temperature"
+def sensor_arrival_session(spark: SparkSession, data_dir: str, out_dir: str | None = None, gap_ms: int = 10_000) -> DataFrame:
+    """Per sensor, arrival-time sessions split by more than ``gap_ms`` without arrivals: bounds, readings, lowest temperature."""
+    values = {"reading_count": (F.lit(1).cast("bigint"), "sum"), "min_temperature": (F.col("temperature"), "min")}
+    sessions = keep_sessions(
+        readings_stream(spark, data_dir), _out(spark, "arrival_session", out_dir), "sensor_id", F.unix_micros("arrival_ts"), "seq", gap_ms * 1000, HOUR_MS * 1000, values
     )
+    bounds = [F.timestamp_micros(c).alias(c) for c in ("session_start", "session_end")]
+    return sessions.select("sensor_id", *bounds, "reading_count", "min_temperature")
 
 
 def sensor_count_changelog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Retract/add changelog of each sensor's running reading count."""
-    return count_changelog(_archive(spark, data_dir, "count_changelog", out_dir), ["sensor_id"], ["seq"], "reading_count")
+    """Retract/add changelog of each sensor's running reading count, appended to with every micro-batch."""
+    return keep_count_changelog(readings_stream(spark, data_dir), _out(spark, "count_changelog", out_dir), "sensor_id", "seq", "reading_count")
 
 
-def sensor_count_tumble(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 5) -> DataFrame:
+def sensor_count_tumble(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 5, slot: int = MESSAGES) -> DataFrame:
     """Per sensor, the lowest temperature of each full block of ``size`` consecutive arrivals."""
-    lowest = {"min_temperature": F.min("temperature"), "last_seq": F.max("seq")}
-    return count_blocks(_archive(spark, data_dir, "count_tumble", out_dir), ["sensor_id"], ["seq"], size, lowest)
+
+    def blocks(rows: DataFrame) -> DataFrame:
+        found = rows.groupBy("sensor_id", F.floor((F.col("number") - 1) / size).alias("block_no")).agg(
+            F.min("temperature").alias("min_temperature"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("rows"), F.max(SLOT).alias(SLOT)
+        )
+        return found.where(F.col("rows") == size).drop("rows")
+
+    return _ordered(spark, data_dir, "count_tumble", out_dir, ["seq"], slot, blocks, rows_back=size - 1)
 
 
-def sensor_count_slide(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 10, slide: int = 5) -> DataFrame:
+def sensor_count_slide(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 10, slide: int = 5, slot: int = MESSAGES) -> DataFrame:
     """Per sensor, every ``slide`` arrivals, the mean temperature of the last ``size`` arrivals."""
     means = {"reading_count": F.count(F.lit(1)), "avg_temperature": F.avg("temperature")}
-    return count_slides(_archive(spark, data_dir, "count_slide", out_dir), ["sensor_id"], ["seq"], size, slide, means)
+
+    def slides(rows: DataFrame) -> DataFrame:
+        fired = position_frame(rows, ["sensor_id"], "number", size - 1, means).where(~F.col("earlier") & (F.col("number") % slide == 0))
+        return fired.select("sensor_id", F.col("number").alias("end_no"), *means, SLOT)
+
+    return _ordered(spark, data_dir, "count_slide", out_dir, ["seq"], slot, slides, rows_back=size - 1)
 
 
 def sensor_top2_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per sensor, the two highest temperatures seen, with rank."""
-    top = running_top2(readings_stream(spark, data_dir), "sensor_id", "temperature")
-    shaped = top.select("sensor_id", F.col("rank").alias("temp_rank"), F.col("value").alias("temperature"))
-    return _latest(spark, shaped, "top2", ["sensor_id", "temp_rank"], out_dir)
+    """Per sensor, the two highest temperatures seen, with rank; only the best two of a micro-batch leave a task."""
+    readings = readings_stream(spark, data_dir).where(F.col("temperature").isNotNull()).select("sensor_id", F.lit(0).alias("temp_rank"), "temperature")
+    return _merged(
+        readings, _out(spark, "top2", out_dir), "sensor_id", lambda rows: top_n_per_group(rows, ["sensor_id"], [F.col("temperature").desc()], 2, "temp_rank")
+    )
 
 
-def sensor_avg_udaf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per sensor, the mean temperature kept by the ``(sum, count)`` state of the registered mean aggregate.
+def sensor_avg_udaf(spark: SparkSession, data_dir: str, out_dir: str | None = None, parts: int = 32) -> DataFrame:
+    """Per sensor, the mean temperature by the registered aggregates ``mean_value`` and ``merge_means``.
 
-    The aggregate is also registered for query text, as ``mean_value(temperature)``
-    and, to join the means of parts, ``merge_means(mean, count)``
-    (:func:`rivulet.plans.sensors.average_with_registered_aggregate`).
+    A Python aggregate sees a whole group at once, so each micro-batch is
+    averaged per sensor and one of ``parts`` parts, which spreads a busy sensor
+    over several tasks; the parts' means and counts are then merged with those
+    kept from earlier batches.
     """
     register_mean(spark)
     register_mean_merge(spark)
-    means = running_mean(readings_stream(spark, data_dir), "sensor_id", "temperature", MeanState)
-    return _latest(spark, means.withColumnRenamed("mean_value", "avg_temperature"), "avg_udaf", ["sensor_id"], out_dir)
+
+    def average(batch: DataFrame) -> DataFrame:
+        return batch.sparkSession.sql(
+            """
+            SELECT sensor_id, avg_temperature, present
+            FROM (SELECT sensor_id, part, mean_value(temperature) AS avg_temperature FROM {readings} GROUP BY sensor_id, part)
+            JOIN (SELECT sensor_id, part, count(temperature) AS present FROM {readings} GROUP BY sensor_id, part) USING (sensor_id, part)
+            """,
+            readings=batch,
+        )
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.sparkSession.sql(
+            """
+            SELECT sensor_id, avg_temperature, present
+            FROM (SELECT sensor_id, merge_means(avg_temperature, present) AS avg_temperature FROM {parts} GROUP BY sensor_id)
+            JOIN (SELECT sensor_id, sum(present) AS present FROM {parts} GROUP BY sensor_id) USING (sensor_id)
+            """,
+            parts=rows,
+        )
+
+    readings = readings_stream(spark, data_dir).select("sensor_id", "temperature", (F.col("seq") % parts).alias("part"))
+    schema = StructType.fromDDL("sensor_id string, avg_temperature double, present bigint")
+    return _merged(readings, _out(spark, "avg_udaf", out_dir), "sensor_id", merge, average, schema).drop("present")
+
+
+def _merged(
+    stream: DataFrame,
+    out: str,
+    key: str,
+    merge: Callable[[DataFrame], DataFrame],
+    summarise: Callable[[DataFrame], DataFrame] | None = None,
+    schema: StructType | None = None,
+) -> DataFrame:
+    """A table of summaries per ``key``, with which each micro-batch, summed up first, is merged."""
+    tables = SlotTables(stream.sparkSession, f"{out}/tables", {"summaries": schema or stream.schema})
+    summed = summarise or merge
+    runner.for_each_batch(stream, f"{out}/checkpoint", lambda batch, n: upsert(written(summed(batch), "summaries"), n, tables, "summaries", key, BUCKETS, merge))
+    return tables.current("summaries")
 
 
 def _mean(total: str, count: str) -> Column:
     return F.when(F.col(count) > 0, F.col(total) / F.col(count))
 
 
-def sensor_over_arrival_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sensor_over_arrival_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, slot: int = MESSAGES) -> DataFrame:
     """Per reading in arrival order: mean of its sensor's last three arrivals and the running mean."""
-    temperature = F.col("temperature")
-    totals = running_aggregates(
-        _archive(spark, data_dir, "over_arrival", out_dir), ["sensor_id"], ["seq"], {"total": ("sum", temperature), "present": ("count", temperature)}
-    )
-    frames = rows_frame(totals, ["sensor_id"], ["seq"], 2, {"last3_count": F.count(F.lit(1)), "last3_avg": F.avg("temperature")})
-    return frames.select("seq", "sensor_id", "last3_count", "last3_avg", _mean("total", "present").alias("running_avg"))
+    last3 = {"last3_count": F.count(F.lit(1)), "last3_avg": F.avg("temperature")}
+
+    def frames(rows: DataFrame) -> DataFrame:
+        framed = position_frame(rows, ["sensor_id"], "number", 2, last3).where(~F.col("earlier"))
+        return framed.select("seq", "sensor_id", *last3, _mean("total", "present").alias("running_avg"), SLOT)
 
+    return _ordered(spark, data_dir, "over_arrival", out_dir, ["seq"], slot, frames, rows_back=2)
 
-def sensor_over_rows_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def sensor_over_rows_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, slot_ms: int = HOUR_MS) -> DataFrame:
     """Per reading: count and mean of it and the sensor's two readings before it in event-time order."""
     frame = {"frame_count": F.count(F.lit(1)), "frame_avg": F.avg("temperature")}
-    frames = rows_frame(_archive(spark, data_dir, "over_rows", out_dir), ["sensor_id"], ["event_ms", "seq"], 2, frame)
-    return frames.select("seq", "sensor_id", "event_ms", "frame_count", "frame_avg")
 
+    def frames(rows: DataFrame) -> DataFrame:
+        return position_frame(rows, ["sensor_id"], "number", 2, frame).where(~F.col("earlier")).select("seq", "sensor_id", "event_ms", *frame, SLOT)
 
-def sensor_over_frames_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per reading: running sum and mean by rows, running mean by time, and the trailing 10-second mean."""
-    temperature = F.col("temperature")
-    running = {
-        "rows_sum": ("sum", temperature, "rows"),
-        "rows_count": ("count", temperature, "rows"),
-        "range_sum": ("sum", temperature, "range"),
-        "range_count": ("count", temperature, "range"),
-    }
-    totals = running_aggregates(_archive(spark, data_dir, "over_frames", out_dir), ["sensor_id"], ["event_ms", "seq"], running)
-    frames = range_frame(totals, ["sensor_id"], "event_ms", 10_000, {"trailing_avg": F.avg("temperature")})
-    return frames.select(
-        "seq", "sensor_id", "rows_sum", _mean("rows_sum", "rows_count").alias("rows_avg"), _mean("range_sum", "range_count").alias("range_avg"), "trailing_avg"
-    )
+    return _ordered(spark, data_dir, "over_rows", out_dir, ["event_ms", "seq"], slot_ms, frames, rows_back=2)
+
+
+def sensor_over_frames_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, slot_ms: int = HOUR_MS, trailing_ms: int = 10_000) -> DataFrame:
+    """Per reading: running sum and mean by rows, running mean by time, and the trailing mean of ``trailing_ms``."""
+
+    def frames(rows: DataFrame) -> DataFrame:
+        framed = range_frame(rows, ["sensor_id"], "event_ms", trailing_ms, {"trailing_avg": F.avg("temperature")}).where(~F.col("earlier"))
+        # Readings of one instant share the totals of the last of them.
+        instant = Window.partitionBy("sensor_id", "event_ms")
+        last = F.max(F.struct("number", "total", "present")).over(instant)
+        return framed.withColumn("last", last).select(
+            "seq",
+            "sensor_id",
+            F.col("total").alias("rows_sum"),
+            _mean("total", "present").alias("rows_avg"),
+            _mean("last.total", "last.present").alias("range_avg"),
+            "trailing_avg",
+            SLOT,
+        )
+
+    return _ordered(spark, data_dir, "over_frames", out_dir, ["event_ms", "seq"], slot_ms, frames, span_back=trailing_ms)
 
 
 def sensor_latest_upsert(
@@ -344,17 +406,15 @@ def not_null(c: str, message: str) -> F.Column:
     return F.when(F.col(c).isNull(), F.raise_error(F.lit(message))).otherwise(F.col(c))
 
 
-def sensor_log_append(spark: SparkSession, data_dir: str, out_dir: str | None = None, target: RelationalTarget | None = None) -> DataFrame:
+def sensor_log_append(spark: SparkSession, data_dir: str, out_dir: str | None = None, database: Database | None = None) -> DataFrame:
     """Append each reading's ``id, data`` to a table ``(id VARCHAR(20) NOT NULL, data DOUBLE NOT NULL)``.
 
     Readings with a null temperature are set aside in their own folder.  The
     table is partitioned by micro-batch and each batch overwrites only its
     own partition, so a restart neither loses nor repeats rows; a null that
-    reached the writer would fail the batch.  With a JDBC ``target`` the rows
-    are also appended there, the table being created with the same DDL.
+    reached the writer would fail the batch.  With a ``database`` the rows are
+    also appended to its table ``reading_log``, each batch once.
     """
-    from rivulet.sinks.tables import append_rows
-
     out = _out(spark, "log_append", out_dir)
     table = _stable_name("reading_log", out)
     spark.sql(
@@ -372,10 +432,8 @@ def sensor_log_append(spark: SparkSession, data_dir: str, out_dir: str | None =
             f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {int(batch_id)}) SELECT id, data FROM {{good}}", good=good
         )
         runner.write_batch(batch.where(F.col("temperature").isNull()), batch_id, f"{out}/set_aside")
-        if target is not None:
-            if target.column_types is None:
-                target.column_types = "id VARCHAR(20) NOT NULL, data DOUBLE NOT NULL"
-            append_rows(good, target)
+        if database is not None:
+            append_once(good, database, "reading_log", table, batch_id, "id VARCHAR(20) NOT NULL, data DOUBLE NOT NULL")
 
     runner.for_each_batch(stream, f"{out}/checkpoint", handle)
     spark.catalog.refreshTable(table)

@@ -60,3 +60,54 @@ def read_target(spark: SparkSession, target: RelationalTarget) -> DataFrame:
     if target.jdbc_url:
         return spark.read.jdbc(target.jdbc_url, target.table, properties=target.properties)
     return spark.table(target.table)
+
+
+@dataclass
+class Database:
+    """A database reached over JDBC: Spark writes whole tables, one connection runs statements."""
+
+    url: str
+    properties: dict = field(default_factory=dict)
+
+    def write(self, rows: DataFrame, table: str, mode: str, column_types: str | None = None) -> None:
+        _jdbc_writer(rows, RelationalTarget(table, column_types=column_types), mode).jdbc(self.url, table, properties=self.properties)
+
+    def connect(self, spark: SparkSession):
+        """A ``java.sql.Connection``, opened by the JVM's driver manager."""
+        jvm = spark.sparkContext._jvm
+        properties = jvm.java.util.Properties()
+        for k, v in self.properties.items():
+            properties.setProperty(k, str(v))
+        return jvm.java.sql.DriverManager.getConnection(self.url, properties)
+
+
+def append_once(rows: DataFrame, database: Database, table: str, stream: str, batch_id: int, column_types: str | None = None) -> bool:
+    """Append a micro-batch to a database table unless it is there already; says whether it was appended.
+
+    The rows are written to a staging table by all tasks.  One transaction then
+    copies them into ``table`` and notes the batch in ``<table>_batches``, so a
+    batch repeated after a failure at any point adds nothing twice.  ``stream``
+    tells batches of different streams apart and must outlive a restart.
+    """
+    spark, staging, log = rows.sparkSession, f"{table}_staging", f"{table}_batches"
+    database.write(rows.limit(0), table, "append", column_types)
+    database.write(spark.createDataFrame([], "stream string, batch_id long"), log, "append", "stream VARCHAR(200)")
+    database.write(rows, staging, "overwrite", column_types)
+    columns, name = ", ".join(rows.columns), stream.replace("'", "''")
+    connection = database.connect(spark)
+    try:
+        connection.setAutoCommit(False)
+        statement = connection.createStatement()
+        known = statement.executeQuery(f"SELECT count(*) FROM {log} WHERE stream = '{name}' AND batch_id = {batch_id}")
+        known.next()
+        if known.getLong(1):
+            return False
+        statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+        statement.executeUpdate(f"INSERT INTO {log} (stream, batch_id) VALUES ('{name}', {batch_id})")
+        connection.commit()
+        return True
+    except Exception:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()

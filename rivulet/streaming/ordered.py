@@ -44,48 +44,49 @@ def keep_ordered(
     from 1), ``total`` and ``present`` (sum and count of ``value`` so far), and
     ``earlier``: true for the key's last ``rows_back`` rows, and all rows within
     ``span_back`` units of ``order[0]``, before the slots being worked out.
-    These only complete frames.  Its rows keep the column ``SLOT``.  Copies of a
-    message must agree on ``order`` and count once.
+    These only complete frames.  Its rows keep the column ``SLOT``.  Exact
+    copies of a message count once.
     """
     spark, base = stream.sparkSession, stream.schema
     numbered = StructType([*base.fields, StructField(NUMBER, LongType()), StructField(TOTAL, base[value].dataType), StructField(PRESENT, LongType())])
     probe = spark.createDataFrame([], StructType([*numbered.fields, StructField(SLOT, LongType())])).withColumn(EARLIER, F.lit(False))
     shape = results(probe).drop(SLOT).schema
-    tables = SlotTables(spark, f"{out_dir}/tables", {"rows": base, "ends": numbered, "results": shape})
+    tables = SlotTables(spark, f"{out_dir}/tables", {"rows": numbered, "ends": numbered, "results": shape})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batch.withColumn(SLOT, F.floor(F.col(order[0]) / slot_width))
-        slots, first = tables.slots(batch_id), new.agg(F.min(SLOT)).first()[0]
+        slots, (first, last) = tables.slots(batch_id), new.agg(F.min(SLOT), F.max(SLOT)).first()
         if first is None:
             tables.commit(batch_id, slots)
             return
-        later = tables.read("rows", pick(slots, [s for s in slots if s >= first]))
-        rows = written(later.unionByName(new).dropDuplicates(list(order)), "ordered-rows")
+        many = last > first
+        later = tables.read("rows", pick(slots, [s for s in slots if s >= first])).select(new.columns)
         ends = tables.read("ends", pick(slots, [s for s in slots if s < first]))
-        before = written(top_n_per_group(ends, [key], [F.col(NUMBER).desc()], rows_back, "place"), "earlier-rows")
+        before = top_n_per_group(ends, [key], [F.col(NUMBER).desc()], rows_back, "place")
+        if slots:
+            before = written(before, "earlier-rows")
 
         running = {NUMBER: ("count", F.lit(1)), TOTAL: ("sum", F.col(value)), PRESENT: ("count", F.col(value))}
-        local = running_aggregates(rows, [key], order, running)
+        rows = later.unionByName(new)
+        local = running_aggregates(rows.distinct(), [key], order, running, rows=rows.count())
         carried = before.where("place = 1").select(key, *[F.col(c).alias(f"before_{c}") for c in running])
         joined = join_on_keys(local, carried, [key], "left")
         # A sum stays null until there is a value.
         total = F.coalesce(F.col(TOTAL) + F.col(f"before_{TOTAL}"), TOTAL, f"before_{TOTAL}")
         counts = {c: (F.col(c) + F.coalesce(f"before_{c}", F.lit(0))).cast("bigint") for c in (NUMBER, PRESENT)}
-        current = written(joined.withColumns({**counts, TOTAL: total}).select(*numbered.names, SLOT), "numbered-rows")
+        current = tables.write("rows", joined.withColumns({**counts, TOTAL: total}), batch_id, many)
 
-        earlier = before.select(*numbered.names, SLOT)
+        earlier = before.drop("place")
         if span_back:
             start = first * slot_width - span_back
-            near = tables.read("rows", pick(slots, range(start // slot_width, first))).where(F.col(order[0]) >= start)
-            earlier = near.select("*", *[F.lit(None).cast(numbered[c].dataType).alias(c) for c in running]).select(*numbered.names, SLOT)
+            earlier = tables.read("rows", pick(slots, range(start // slot_width, first))).where(F.col(order[0]) >= start)
         both = current.withColumn(EARLIER, F.lit(False)).unionByName(earlier.withColumn(EARLIER, F.lit(True)))
-        tables.write("results", results(both), batch_id)
+        tables.write("results", results(both), batch_id, many)
 
-        last = current.groupBy(key, SLOT).agg(F.max(NUMBER).alias("last"))
-        tables.write("ends", join_on_keys(current, last, [key, SLOT]).where(F.col(NUMBER) > F.col("last") - rows_back), batch_id)
-        tables.write("rows", rows, batch_id)
-        changed = {r[0]: (batch_id, None) for r in rows.select(SLOT).distinct().collect()}
+        final = current.groupBy(key, SLOT).agg(F.max(NUMBER).alias("final"))
+        tables.write("ends", join_on_keys(current, final, [key, SLOT]).where(F.col(NUMBER) > F.col("final") - rows_back), batch_id, many)
+        changed = {r[0]: (batch_id, None) for r in current.select(SLOT).distinct().collect()}
         tables.commit(batch_id, slots | changed)
 
-    for_each_batch(stream, f"{out_dir}/checkpoint", handle)
+    for_each_batch(stream, f"{out_dir}/checkpoint", handle, keep=False)
     return tables.current("results")

@@ -44,22 +44,29 @@ def append_to_files(
 
 
 def for_each_batch(
-    df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], mode: str = "append", once: bool = True, wait: bool = True
+    df: DataFrame,
+    checkpoint: str,
+    handler: Callable[[DataFrame, int], None],
+    mode: str = "append",
+    once: bool = True,
+    wait: bool = True,
+    keep: bool = True,
 ) -> StreamingQuery:
     """Run ``handler(batch, batch_id)`` on every micro-batch, with a checkpoint.
 
-    The batch is kept while the handler runs, so one that reads it several
-    times doesn't run the source and its state again.
+    With ``keep`` the batch is held while the handler runs, so one that reads
+    it several times doesn't run the source and its state again.  That isn't
+    worth it for plain files.
     """
 
-    def keep(batch: DataFrame, batch_id: int) -> None:
+    def hold(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             handler(batch, batch_id)
         finally:
             batch.unpersist()
 
-    return _finish(_writer(df, checkpoint, mode, once).foreachBatch(keep).start(), wait)
+    return _finish(_writer(df, checkpoint, mode, once).foreachBatch(hold if keep else handler).start(), wait)
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet", **options) -> None:

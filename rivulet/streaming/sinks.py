@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.streaming.runner import write_batch
+from rivulet.streaming.slots import BUCKETS, SlotTables, upsert
 
 
 @dataclass
@@ -55,27 +56,29 @@ def latest_per_key(batch: DataFrame, keys: Sequence[str], order_col: str, value_
     return batch.groupBy(*keys).agg(row.alias("_rv_row")).select(*keys, *[F.col("_rv_row").getField(c).alias(c) for c in value_cols])
 
 
-def keep_latest(batch: DataFrame, batch_id: int, table: str, path: str, key: str, order_col: str) -> DataFrame:
+def keep_latest(batch: DataFrame, batch_id: int, table: str, path: str, key: str, order_col: str, buckets: int = BUCKETS) -> DataFrame:
     """Update the catalog table ``table`` with a batch: per ``key``, the row with the greatest ``order_col`` stays.
 
-    The table has two versions below ``path``.  Each batch merges its rows
-    with the version of the batch before and writes the other one, to which
-    the table then points; so readers never see half a batch, and a batch
-    repeated after a restart or one with older rows changes nothing.
-    Returns the table's rows for the keys of this batch.
+    The table lies in hash buckets of ``key`` below ``path``, one partition
+    each.  A batch writes the buckets that hold its keys anew and then points
+    their partitions to the new files.  A batch repeated after a restart, or
+    one with older rows, changes nothing.  Returns the rows of those buckets.
     """
-    spark, current = batch.sparkSession, f"{path}/version={batch_id % 2}"
+    spark, tables = batch.sparkSession, SlotTables(batch.sparkSession, path, {"latest": batch.schema})
     others = [c for c in batch.columns if c != key]
-    rows = batch
-    if batch_id > 0:
-        rows = rows.unionByName(spark.read.schema(batch.schema).parquet(f"{path}/version={(batch_id - 1) % 2}"))
-    latest_per_key(rows, [key], order_col, others).select(*batch.columns).write.mode("overwrite").parquet(current)
+    latest = lambda rows: latest_per_key(rows, [key], order_col, others).select(*batch.columns)
+    changed = upsert(latest(batch), batch_id, tables, "latest", key, buckets, latest)
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in batch.schema)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{current}'")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{current}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, bucket BIGINT) USING parquet PARTITIONED BY (bucket) LOCATION '{path}/table'")
+    folders = {slot: tables.folder("latest", slot, version) for slot, (version, _) in tables.slots().items()}
+    if folders:
+        added = " ".join(f"PARTITION (bucket = {slot}) LOCATION '{folder}'" for slot, folder in folders.items())
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+    for slot, folder in folders.items():
+        if folder == tables.folder("latest", slot, batch_id):
+            spark.sql(f"ALTER TABLE {table} PARTITION (bucket = {slot}) SET LOCATION '{folder}'")
     spark.catalog.refreshTable(table)
-    written = spark.read.schema(batch.schema).parquet(current)
-    return written.join(batch.select(key).distinct(), key, "left_semi").select(*batch.columns)
+    return changed.join(batch.select(key).distinct(), key, "left_semi").select(*batch.columns)
 
 
 def hash_writer(

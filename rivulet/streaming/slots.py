@@ -20,6 +20,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from rivulet.streaming.runner import BATCH_COL, write_batch
 
 SLOT = "_rv_slot"
+# Hash buckets of tables with one row per key.
+BUCKETS = 16
 _VERSION = "_rv_version"
 
 
@@ -55,14 +57,24 @@ class SlotTables:
         wanted = reduce(lambda a, b: a | b, [(F.col(_VERSION) == v) & F.col(SLOT).isin(s) for v, s in by_version.items()])
         return rows.where(wanted).drop(_VERSION)
 
+    def folder(self, table: str, slot: int, version: int) -> str:
+        """Where a version of a slot lies."""
+        return f"{self.path}/{table}/{_VERSION}={version}/{SLOT}={slot}"
+
     def current(self, table: str) -> DataFrame:
         """The table as the last batch left it."""
         return self.read(table, self.slots()).drop(SLOT)
 
-    def write(self, table: str, rows: DataFrame, batch_id: int) -> None:
-        """Write rows, which hold their slot, as the newest version of their slots."""
-        columns = [*self.schemas[table].names, SLOT]
-        rows.select(*columns).hint("rebalance", SLOT).write.mode("overwrite").partitionBy(SLOT).parquet(f"{self.path}/{table}/{_VERSION}={batch_id}")
+    def write(self, table: str, rows: DataFrame, batch_id: int, gather: bool = False) -> DataFrame:
+        """Write rows, which hold their slot, as the newest version of their slots, and read them back.
+
+        ``gather`` brings a slot's rows together first, which saves many small
+        files where a batch has rows of many slots.
+        """
+        schema, path = self.schemas[table], f"{self.path}/{table}/{_VERSION}={batch_id}"
+        chosen = rows.select(*schema.names, SLOT)
+        (chosen.hint("rebalance", SLOT) if gather else chosen).write.mode("overwrite").partitionBy(SLOT).parquet(path)
+        return self.spark.read.schema(StructType([*schema.fields, StructField(SLOT, LongType())])).parquet(path)
 
     def commit(self, batch_id: int, slots: dict[int, tuple[int, int | None]]) -> None:
         """Record where the slots are now; what was written before counts from here on."""
@@ -84,10 +96,9 @@ def upsert(
     touched = [r[0] for r in new.select(SLOT).distinct().collect()]
     stored = tables.read(table, {s: slots[s] for s in touched if s in slots})
     merged = merge(stored.drop(SLOT).unionByName(batch.select(*tables.schemas[table].names))).withColumn(SLOT, slot)
-    tables.write(table, merged, batch_id)
-    now = slots | {s: (batch_id, None) for s in touched}
-    tables.commit(batch_id, now)
-    return tables.read(table, {s: now[s] for s in touched}).drop(SLOT)
+    changed = tables.write(table, merged, batch_id)
+    tables.commit(batch_id, slots | {s: (batch_id, None) for s in touched})
+    return changed.drop(SLOT)
 
 
 def pick(slots: dict[int, tuple[int, int | None]], wanted: Iterable[int]) -> dict[int, tuple[int, int | None]]:
