@@ -77,7 +77,7 @@ def write_batch(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet"
 def changelog(df: DataFrame, out_dir: str, mode: str = "update", once: bool = True, wait: bool = True) -> StreamingQuery:
     """Record the rows each micro-batch emits (``update`` or ``append`` mode) under ``out_dir/changes``."""
     path = f"{out_dir}/changes"
-    return for_each_batch(df, f"{out_dir}/checkpoint", lambda b, i: write_batch(b, i, path), mode, once, wait)
+    return for_each_batch(df, f"{out_dir}/checkpoint", lambda b, i: write_batch(b, i, path), mode, once, wait, keep=False)
 
 
 def read_batches(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
