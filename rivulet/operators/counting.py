@@ -1,6 +1,6 @@
 """Count-based windows and changelogs over keyed, ordered rows, in batch.
 
-These are the batch counterparts of the keyed-state stream operators: rows
+These serve whole tables; streams keep such results up to date in slots.  Rows
 are numbered per key with the bucketed positions of
 :mod:`rivulet.operators.ordering`, so a key holding a large share of the rows
 is still spread over many tasks.

@@ -1,4 +1,4 @@
-"""Structured Streaming: sources, checkpointed sinks and keyed-state operators.
+"""Structured Streaming: sources, checkpointed sinks and tables that streams change in place.
 
 Jobs read tables or folders with ``readStream``, apply the same column logic
 as the batch jobs, and write through a checkpointed sink, so a restarted query
