@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from rivulet.llm.vocabulary import ByteVocabulary, ChunkResults, in_portions, pa
 
 NEVER = 1 << 60
 PAIRS_HELD = 500_000
+WORDS_HELD = 300_000
 ROWS_DECODED = 500
 
 
@@ -30,12 +32,14 @@ class TrieEncoder:
     def __init__(self, vocabulary: ByteVocabulary):
         self.vocabulary = vocabulary
         self.longest = max(map(len, vocabulary.token_ids))
+        self.sizes = {token: len(text) for token, text in vocabulary.token_bytes.items()}
         self.made_from = {}
         for pair, (rank, token) in vocabulary.merges.items():
             self.made_from.setdefault(token, (*pair, rank))
         self._edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         # Pairs that were looked at, left << 32 | right; the table starts afresh when it is full.
         self._apart: dict[int, bool] = {}
+        self._known: dict[str, bytes] = {}
 
     def edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stood at one end of ``token`` while it was merged, with the rank that ended each.
@@ -72,7 +76,7 @@ class TrieEncoder:
         leaves the path before it where the two begin to differ, and ``last``
         holds the state of every node on the current path, the root first.
         """
-        token_ids, token_bytes, longest = self.vocabulary.token_ids, self.vocabulary.token_bytes, self.longest
+        token_id, sizes, longest = self.vocabulary.token_ids.get, self.sizes, self.longest
         if len(self._apart) > PAIRS_HELD:
             self._apart.clear()
         known_apart = self._apart.get
@@ -83,8 +87,8 @@ class TrieEncoder:
                 depth += 1
             del last[depth + 1 :]
             for end in range(depth + 1, len(word) + 1):
-                for start in range(end - 1, max(0, end - longest) - 1, -1):
-                    token = token_ids.get(word[start:end])
+                for start in range(end - 1, end - longest - 1 if end > longest else -1, -1):
+                    token = token_id(word[start:end])
                     if token is None:
                         continue
                     if not start or ((fits := known_apart(last[start] << 32 | token)) is None and self.apart(last[start], token)) or fits:
@@ -94,17 +98,21 @@ class TrieEncoder:
             while at:
                 token = last[at]
                 ids.append(token)
-                at -= len(token_bytes[token])
-            out[text] = b"".join([t.to_bytes(4, "little") for t in reversed(ids)])
+                at -= sizes[token]
+            ids.reverse()
+            out[text] = pack(f"<{len(ids)}I", *ids)
             before = word
         return out
 
     def encode_parts(self, parts: list[str]) -> list[bytes]:
         """Token ids of each string, which may hold any number of pre-tokens."""
-        split = [self.vocabulary.pre_tokens(p) for p in parts]
+        split = self.vocabulary.pre_tokens_of(parts)
         special = self.vocabulary.special_ids
-        ids = self.encode(set(chain.from_iterable(split)) - special.keys())
-        ids |= {text: token.to_bytes(4, "little") for text, token in special.items()}
+        if len(self._known) > WORDS_HELD:
+            self._known = {}
+        ids = self._known
+        ids.update((text, token.to_bytes(4, "little")) for text, token in special.items())
+        ids.update(self.encode(set(chain.from_iterable(split)) - ids.keys()))
         return [ids[words[0]] if len(words) == 1 else b"".join([ids[w] for w in words]) for words in split]
 
 

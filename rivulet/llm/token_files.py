@@ -16,13 +16,14 @@ plus its offset.  The files can be memory-mapped without any library.
 from __future__ import annotations
 
 import os
+import string
 import uuid
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,8 @@ from tokenizers import Tokenizer
 from rivulet.llm.vocabulary import in_portions, parsed_on_workers
 
 MANIFEST = "part int, file string, token_bytes int, n_docs bigint, n_tokens bigint"
-WORDS_PER_CALL = 50
-CONTROLS = regex.compile(r"[\x1c-\x1f]")
-SPACES = regex.compile(r"\s+")
+WORDS_PER_CALL = 500
+MARKS = string.punctuation
 READ_BYTES = 8 << 20
 
 
@@ -53,25 +53,62 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        splitter, normalizer = self.tokenizer.pre_tokenizer, self.tokenizer.normalizer
+        self.cuts_marks = splitter is not None and len(splitter.pre_tokenize_str("a.")) == 2
+        self.ignores_case = normalizer is not None and normalizer.normalize_str("Aa") == "aa"
         self.limit = limit
         self.known: dict[str, bytes] = {}
 
+    def learn(self, words: list[str]) -> list[bytes]:
+        """Token ids of new words, which are held from then on.
+
+        Where the tokenizer takes punctuation at a word's end for itself, or
+        ignores case, words that differ in no more are encoded once.
+        """
+        known, parts, together = self.known, [], "\n".join(words)
+        special = [s for s in self.special if s in together]
+        for word in words:
+            stem = word.rstrip(MARKS) if self.cuts_marks else word
+            # Other letters might join with what follows them, or be none to the tokenizer.
+            if not stem or stem[-1] > "ÿ" or not stem[-1].isalpha() or (special and any(s in word for s in special)):
+                parts.append((word, ""))
+            else:
+                parts.append((stem.lower() if self.ignores_case and stem.isascii() else stem, word[len(stem) :]))
+        self._encode_words(list({p for both in parts for p in both} - known.keys()))
+        ids = [known[stem] + known[marks] if marks else known[stem] for stem, marks in parts]
+        known.update(zip(words, ids, strict=True))
+        return ids
+
+    def _encode_words(self, words: list[str]) -> None:
+        size = self.dtype.itemsize
+        groups = [words[i : i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL)]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(encoded.ids, self.dtype).tobytes()
+            places = np.fromiter(chain.from_iterable(encoded.offsets), np.int64, 2 * len(encoded.offsets))[::2]
+            starts = np.cumsum([0, *map(len, group)]) + np.arange(len(group) + 1)
+            cuts = (np.searchsorted(places, starts) * size).tolist()
+            self.known.update(zip(group, [ids[a:b] for a, b in pairwise(cuts)], strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as bytes of :attr:`dtype`."""
         if len(self.known) > self.limit:
             self.known = {}
-        # Four control characters count as white space for Python only.
-        words, new = [SPACES.split(t) if CONTROLS.search(t) else t.split() for t in texts], set()
-        for w in words:
-            new.update(w)
-        fresh, size = sorted(new - self.known.keys()), self.dtype.itemsize
-        groups = [fresh[i : i + WORDS_PER_CALL] for i in range(0, len(fresh), WORDS_PER_CALL)]
-        for group, encoded in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
-            ids = np.array(encoded.ids, self.dtype).tobytes()
-            starts = accumulate((len(w) + 1 for w in group), initial=0)
-            cuts = (np.searchsorted([at for at, _ in encoded.offsets], list(starts)) * size).tolist()
-            self.known.update((w, ids[a:b]) for w, a, b in zip(group, cuts, cuts[1:], strict=False))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        occurring = split.flatten().dictionary_encode()
+        words = occurring.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, words))
+        new = [n for n, found in enumerate(ids) if found is None]
+        for n, found in zip(new, self.learn([words[n] for n in new]), strict=True):
+            ids[n] = found
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
+        starts, which = np.cumsum(lengths) - lengths, occurring.indices.to_numpy()
+        # Where each occurrence's ids end among those of all texts, and from there where each id comes from.
+        ends = np.concatenate([[0], np.cumsum(lengths[which])])
+        source = np.arange(ends[-1]) + np.repeat(starts[which] - ends[:-1], lengths[which])
+        data = np.frombuffer(b"".join(ids), self.dtype)[source].tobytes()
+        cuts = (ends[split.offsets.to_numpy()] * self.dtype.itemsize).tolist()
+        return [data[a:b] for a, b in pairwise(cuts)]
 
 
 def write_token_files(documents: DataFrame, out_dir: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> str:

@@ -66,6 +66,11 @@ class ByteVocabulary:
             out += [part] if part in self.special_ids else self._find(part)
         return out
 
+    def pre_tokens_of(self, texts: list[str]) -> list[list[str]]:
+        """:meth:`pre_tokens` of each text; most lists of texts hold no special token, which one search tells."""
+        special = self._special is not None and self._special.search("".join(texts))
+        return list(map(self.pre_tokens if special else self._find, texts))
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of the tokenizer file ``name`` in ``folder``, by default the folder that ``TOKENIZER_DIR`` names."""
