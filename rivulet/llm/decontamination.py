@@ -38,20 +38,26 @@ class ItemIndex:
         self.word_ids = {w: n for n, w in enumerate(dict.fromkeys(w for _, words in items for w in words))}
         sequences = [(item, [self.word_ids[w] for w in words]) for item, words in items if words]
         self.automaton = SuffixAutomaton(words for _, words in sequences)
+        self.longest = window
         self.shortest = min((min(window, len(words)) for _, words in sequences), default=window)
         # For each state, the windows that lead to it: their length and the items that hold them.
         self.windows: dict[int, dict[int, set[str]]] = {}
-        link, length = self.automaton.link, self.automaton.length
         for item, words in sequences:
             size, state, matched = min(window, len(words)), 0, 0
             for word in words:
-                state, matched = self.automaton.step(state, matched, word)
-                while length[link[state]] >= size:
-                    state = link[state]
-                    matched = length[state]
+                state, matched = self._step(state, matched, word, size)
                 if matched >= size:
                     self.windows.setdefault(state, {}).setdefault(size, set()).update([item] if item is not None else [])
 
+    def _step(self, state: int, matched: int, word: int, size: int) -> tuple[int, int]:
+        """Follow ``word``, then forget words too far back for a window of ``size``, so that no match grows with the text."""
+        state, matched = self.automaton.step(state, matched, word)
+        link, length = self.automaton.link, self.automaton.length
+        while length[link[state]] >= size:
+            state = link[state]
+            matched = length[state]
+        return state, matched
+
     def search(self, words: list[bytes]) -> tuple[list[list[int]], set[str]]:
         """Spans of word positions inside windows, merged and in order, and the items found."""
         ids = list(map(self.word_ids.get, words))
@@ -68,7 +74,7 @@ class ItemIndex:
     def _search_run(self, ids: list[int], start: int, end: int, spans: list[list[int]], items: set[str]) -> None:
         automaton, state, matched = self.automaton, 0, 0
         for at in range(start, end):
-            state, matched = automaton.step(state, matched, ids[at])
+            state, matched = self._step(state, matched, ids[at], self.longest)
             suffix, size = state, matched
             first = at + 1
             while suffix > 0 and size >= self.shortest:

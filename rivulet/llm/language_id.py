@@ -2,16 +2,15 @@
 
 For each language a suffix automaton holds a sample of labelled text.  A
 document is parsed into phrases, each the longest match from where the last one
-ended.  Text in the sample's language is covered by few long phrases, other
-text by many short ones.  The count, times the bits it takes to point into the
-sample and divided by the document's letters, estimates the cross entropy.
+ended, across as many words as it lasts.  Text in the sample's language is
+covered by few long phrases, other text by many short ones.  Phrases are
+weighed by the bits it takes to point to one of their places in the sample, so
+that a word which one language uses often isn't mistaken for another's rare one.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,118 +22,123 @@ from rivulet.llm.automata import SuffixAutomaton
 from rivulet.llm.vocabulary import in_portions
 
 UNDETERMINED = "und"
-# Longer words are cut, which bounds the steps of a parse.
-WORDS = regex.compile(r"\p{L}{1,64}")
-HELD_CHUNKS = 300_000
+NOT_LETTERS = regex.compile(r"\P{L}+")
+# Blocks are parsed side by side, so a phrase also ends where a block does.
+BLOCK_BYTES = 512
+HASH_GROUPS = 64
 
 
-def sample_by_language(
-    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", documents_per_language: int = 200, chars_per_document: int = 250
-) -> dict[str, str]:
-    """Training text per language: a bounded sample of the labelled rows.
+def letters_only(text: str | None) -> bytes:
+    """Words in lower case as UTF-8, with a space before, between and after them; empty if there are none."""
+    words = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    return f" {words} ".encode() if words else b""
 
-    The first ``chars_per_document`` characters of documents count, and of
-    those at most ``documents_per_language`` different ones, chosen by their
-    hash, so that copies don't crowd out other texts.  Rows without text or
-    label are left out.
+
+def sample_by_language(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", documents_per_language: int = 40) -> dict[str, list[str]]:
+    """Training texts per language: a bounded sample of the labelled rows.
+
+    At most ``documents_per_language`` different whole texts of each language,
+    chosen by their hash, so that copies don't crowd out other texts.  Rows
+    without text or label are left out.
     """
-    text, lang = F.col(text_col), F.col(lang_col)
-    rows = labelled.where(text.isNotNull() & lang.isNotNull()).select(lang.alias("lang"), F.substring(text, 1, chars_per_document).alias("text")).distinct()
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    picked = rows.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= documents_per_language)
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("text IS NOT NULL AND lang IS NOT NULL").withColumn("hash", F.xxhash64("text"))
+    picked = rows.select("lang", "hash").distinct()
+    # First within groups of hashes, so that no task ranks a whole language.
+    for keys in (["lang", F.pmod("hash", F.lit(HASH_GROUPS))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("hash"))
+        picked = picked.withColumn("place", place).where(F.col("place") <= documents_per_language).drop("place")
+    texts = rows.join(picked, ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
     samples: dict[str, list[str]] = {}
-    for row in picked.orderBy("lang", "place").collect():
+    for row in texts.orderBy("lang", "hash").collect():
         samples.setdefault(row["lang"], []).append(row["text"])
-    return {lang: " ".join(texts) for lang, texts in samples.items()}
+    return samples
 
 
 class CrossParser:
-    """Phrase counts of words against every language's sample.
-
-    Phrases end where words do, so a word's count is found once however often
-    it occurs, and all new words are parsed at once, one letter per step.
-    """
+    """Phrase counts of texts against every language's sample, many blocks of text at a time."""
 
-    def __init__(self, samples: dict[str, str]):
+    def __init__(self, samples: dict[str, list[str]]):
         self.languages = sorted(samples)
-        self.edges, self.bits = [], []
-        for language in self.languages:
-            words = WORDS.findall(samples[language].lower())
-            automaton = SuffixAutomaton([f" {' '.join(words)} "])
-            edges = sorted((state << 21 | ord(c), to) for state, found in enumerate(automaton.next) for c, to in found.items())
-            self.edges.append(np.array(edges, np.int64).T)
-            self.bits.append(math.log2(2 + sum(map(len, words))))
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.counts = np.zeros((0, len(self.languages) + 1), np.int32)
-
-    def phrases(self, words: list[str]) -> np.ndarray:
-        """Per word, the phrases it falls into for each language, and its letters."""
-        spaced = [f" {w} " for w in words]
-        letters = np.frombuffer("".join(spaced).encode("utf-32-le"), np.int32).astype(np.int64)
-        lengths = np.array([len(w) for w in spaced], np.int64)
-        starts = np.cumsum(lengths) - lengths
-        out = np.ones((len(words), len(self.languages) + 1), np.int64)
-        out[:, -1] = lengths - 2
-        for n, (keys, targets) in enumerate(self.edges):
-
-            def follow(state, letter, keys=keys, targets=targets):
-                wanted = state << 21 | letter
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                return np.where(keys[at] == wanted, targets[at], -1)
-
-            state, place = np.zeros(len(words), np.int64), 0
-            going = np.arange(len(words))
-            while len(going):
-                letter = letters[starts[going] + place]
-                following = follow(state[going], letter)
-                ended = np.flatnonzero(following < 0)
-                out[going[ended], n] += 1
-                # A letter that the sample lacks leads nowhere, so the next one starts a phrase too.
-                following[ended] = follow(np.zeros(len(ended), np.int64), letter[ended])
-                state[going] = following
-                place += 1
-                going = going[lengths[going] > place]
-        return out
-
-    def learn(self, chunks: list[str]) -> None:
-        """Count the phrases of new chunks, each of which may hold any number of words."""
-        found = [WORDS.findall(c.lower()) for c in chunks]
-        place = {w: n for n, w in enumerate(set(chain.from_iterable(found)))}
-        counts = np.vstack([self.phrases(list(place)), np.zeros((1, self.counts.shape[1]), np.int64)])
-        # The row of zeros stands for chunks without a word.
-        words = [place.get(w, -1) for ws in found for w in ws or ("",)]
-        starts = np.cumsum([0] + [len(ws) or 1 for ws in found])[:-1]
-        self.known.update(zip(chunks, range(len(self.counts), len(self.counts) + len(chunks)), strict=True))
-        if chunks:
-            self.counts = np.vstack([self.counts, np.add.reduceat(counts[words], starts).astype(np.int32)])
+        own = [[letters_only(t) for t in samples[language]] for language in self.languages]
+        # Symbol 0 fills up blocks, and 1 stands for all bytes that no sample holds.
+        used = sorted(set(b"".join(b"".join(texts) for texts in own)))
+        self.symbols = np.ones(256, np.uint8)
+        self.symbols[0] = 0
+        self.symbols[used] = np.arange(2, len(used) + 2)
+        self.width = len(used) + 2
+        self.tables, self.bits = [], []
+        for texts in own:
+            sequences = [self.symbols[np.frombuffer(t, np.uint8)].tolist() for t in texts]
+            automaton = SuffixAutomaton(sequences)
+            self.tables.append(self._table(automaton))
+            self.bits.append(self._bits(automaton, sequences))
+
+    def _table(self, automaton: SuffixAutomaton) -> np.ndarray:
+        """Where each state's row continues for each symbol; inverted (negative) if a new phrase starts there."""
+        width, states = self.width, len(automaton.next)
+        start = np.full(width, ~0, np.int32)
+        for symbol, to in automaton.next[0].items():
+            start[symbol] = ~(to * width)
+        table = np.tile(start, (states, 1))
+        for state in range(1, states):
+            for symbol, to in automaton.next[state].items():
+                table[state, symbol] = to * width
+        table[:, 0] = np.arange(states) * width
+        return table.ravel()
+
+    @staticmethod
+    def _bits(automaton: SuffixAutomaton, sequences: list[list[int]]) -> np.ndarray:
+        """For each state, what it costs to point to one of the places of its strings; unknown bytes count as one place."""
+        places = np.zeros(len(automaton.next), np.int64)
+        for sequence in sequences:
+            state = 0
+            for symbol in sequence:
+                state = automaton.next[state][symbol]
+                places[state] += 1
+        total = places.sum()
+        for state in np.argsort(automaton.length)[:0:-1].tolist():
+            places[automaton.link[state]] += places[state]
+        places[0] = 1
+        return np.log2((total + 2) / places)
+
+    def phrases(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, as :func:`letters_only` gives it, the number of phrases in each language, and their bits."""
+        sizes = np.array([-(-len(t) // BLOCK_BYTES) for t in texts], np.int64)
+        filled = b"".join([t.ljust(n * BLOCK_BYTES, b"\0") for t, n in zip(texts, sizes.tolist(), strict=True)])
+        blocks = self.symbols[np.frombuffer(filled, np.uint8).reshape(-1, BLOCK_BYTES).T]
+        counts, costs = np.zeros((2, len(self.languages), blocks.shape[1] + 1))
+        for table, bits, count, cost in zip(self.tables, self.bits, counts, costs, strict=True):
+            state, started = np.zeros(blocks.shape[1], np.int64), np.zeros(blocks.shape[1], np.int64)
+            # The first phrase of a block ends none.
+            spent = np.full(blocks.shape[1], -bits[0])
+            for symbols in blocks:
+                to = table[state + symbols]
+                new = np.flatnonzero(to < 0)
+                spent[new] += bits[state[new] // self.width]
+                started[new] += 1
+                to[new] = ~to[new]
+                state = to.astype(np.int64)
+            count[1:], cost[1:] = started.cumsum(), (spent + bits[state // self.width]).cumsum()
+        ends = np.concatenate([[0], sizes.cumsum()])
+        return np.diff(counts[:, ends], axis=1).T, np.diff(costs[:, ends], axis=1).T
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and score of each text."""
-        if len(self.counts) > HELD_CHUNKS:
-            self.forget()
-        chunks, new = [(t or "").split() for t in texts], set()
-        for c in chunks:
-            new.update(c)
-        self.learn(list(new - self.known.keys()))
-        sums = np.array([self.counts[list(map(self.known.__getitem__, c))].sum(0, dtype=np.int64) if c else self.counts[:0].sum(0) for c in chunks])
         if not self.languages or not texts:
             return [(UNDETERMINED, 0.0)] * len(texts)
-        letters, cost = sums[:, -1], sums[:, :-1] * np.array(self.bits)
+        words = list(map(letters_only, texts))
+        cost = self.phrases(words)[1]
         best, lowest = cost.argmin(1), cost.min(1)
         cost[np.arange(len(cost)), best] = np.inf
         score = 1 - lowest / np.maximum(cost.min(1), 1)
-        names = [self.languages[b] if n else UNDETERMINED for b, n in zip(best, letters, strict=True)]
-        return list(zip(names, np.where(letters > 0, score, 0.0).tolist(), strict=True))
+        return [(self.languages[b], s) if w else (UNDETERMINED, 0.0) for w, b, s in zip(words, best.tolist(), score.tolist(), strict=True)]
 
 
-def identify_language(spark: SparkSession, text: Column, samples: dict[str, str]) -> Column:
+def identify_language(spark: SparkSession, text: Column, samples: dict[str, list[str]]) -> Column:
     """Struct of ``lang`` and ``score`` for the whole ``text``.
 
-    ``samples`` holds training text by language, as :func:`sample_by_language`
-    gives it.  ``score`` runs from 0 (two languages fit equally) to 1 and is
+    ``samples`` holds training texts by language, as :func:`sample_by_language`
+    gives them.  ``score`` runs from 0 (two languages fit equally) to 1 and is
     the share by which the best language needs less than the next.  Null
     texts and texts without a letter are ``und`` with score 0.  Equal costs go
     to the language whose name sorts first.
@@ -149,8 +153,6 @@ def identify_language(spark: SparkSession, text: Column, samples: dict[str, str]
         for found in (held["parser"].predict(portion) for texts in batches for portion in in_portions(texts)):
             lang, score = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
             yield pa.StructArray.from_arrays([lang, score], ["lang", "score"])
-        # The worker may have other work next, which needs the memory more.
-        held["parser"].forget()
 
     # Otherwise a filter on the result would have Spark work it out twice.
     return identify.asNondeterministic()(text)

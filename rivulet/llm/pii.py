@@ -34,6 +34,22 @@ NOT_SURNAMES = "|".join(
     "Monday Tuesday Wednesday Thursday Friday Saturday Sunday January February March April June July August September October November December "
     "Montag Dienstag Mittwoch Donnerstag Freitag Samstag Sonnabend Sonntag Januar Februar März Mai Juni Juli Oktober Dezember".split()
 )
+# Words that no person's name holds: what follows a title or a first name is then a job.
+NOT_PEOPLE = "|".join(
+    "The This That He She It We They You Le La Les Der Die Das El Los Las Un Une Una Ein Eine And Or "
+    "Software Data Sales Product Project Engineer Engineering Developer Manager Director Designer Analyst Architect Consultant Scientist Officer Lead Team".split()
+)
+# Words of places and institutions named after people; alone after a title, some are surnames.
+PLACES = "|".join(
+    "Bridge Street Road Avenue Boulevard Square Park Airport Station Hospital School College University Institute Museum Library Church Prize Award Foundation "
+    "North South East West Carolina County City River Lake Island Bay Hotel Stadium Company Inc Ltd GmbH Platz Allee Schule Kirche Universidad Calle Plaza Rue Pont".split()
+)
+# What stands before or after a person's full name, whatever the name.
+BEFORE_PERSON = (
+    "Dear|Hi|Hello|Hola|Hallo|Bonjour|Liebe|Lieber|Querido|Querida|Cher|Chère|[Mm]y name is|[Nn]ame:|[Cc]ontact:|[Aa]uthor:|[Ss]igned,?|[Rr]egards,|[Ss]incerely,"
+    "|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|[Mm]i nombre es|Atentamente,|Cordialement,|Grüßen,?"
+)
+AFTER_PERSON = "said|says|wrote|writes|told|asked|replied|explained|added|lives|was born|sagte|sagt|schrieb|erklärte|wohnt|a dit|a déclaré|habite|dijo|dice|escribió|explicó|vive"
 PARTICLES = "(?:(?:de|del|da|di|du|van|von)(?: (?:la|las|los|der|den|dem))? |d['’])?"
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
@@ -61,6 +77,14 @@ PERSON = re.compile(
     rf"\b(?=[A-Z])(?<!San )(?<!Santa )(?<!St )(?<!St\. )(?<!Saint )(?<!Saint-)(?<!Sankt )"
     rf"(?:{FIRST_NAMES})(?: [A-Z]\.)*(?:[ -]{PARTICLES}(?!(?:{NOT_SURNAMES})\b){SURNAME}){{1,3}}"
 )
+FULL_NAME = rf"(?!(?:{NOT_SURNAMES})\b){SURNAME}(?:[ -]{PARTICLES}(?!(?:{NOT_SURNAMES})\b){SURNAME}){{1,2}}"
+NAMED = re.compile(rf"\b(?:{BEFORE_PERSON})\s+({FULL_NAME})")
+SPEAKING = re.compile(rf"\b({FULL_NAME}) (?={AFTER_PERSON})\b")
+SPEAKS = re.compile(rf" (?:{AFTER_PERSON})\b")
+INTRODUCES = re.compile(rf"\b(?:{BEFORE_PERSON})\s")
+NO_PERSON = re.compile(rf"\b(?:{NOT_PEOPLE})\b")
+PLACE = re.compile(rf"[^ ] (?:{PLACES})\b|\b(?:{PLACES}) ")
+NEXT_WORD = re.compile(r"(?: [^\W\d_]+)?")
 CAPITALISED = re.compile(rf"\b{SURNAME}")
 TITLE = re.compile(rf"\b(?:{TITLES})\b")
 VOWELS = "aeiou"
@@ -189,6 +213,27 @@ def luhn(text: str) -> bool:
     return sum(d if n % 2 == 0 else (2 * d - 9 if d > 4 else 2 * d) for n, d in enumerate(digits)) % 10 == 0
 
 
+def people(text: str) -> set[str]:
+    """The words of all names of people in ``text``, as they are written there.
+
+    A name follows a title, begins with a listed first name, or stands where
+    only people do, such as after a greeting or before "said".
+    """
+    found = list(PERSON.finditer(text))
+    if TITLE.search(text):
+        found += NAME.finditer(text)
+    if INTRODUCES.search(text):
+        found += NAMED.finditer(text)
+    if SPEAKS.search(text):
+        found += SPEAKING.finditer(text)
+    words = set()
+    for m in found:
+        name = m[m.lastindex or 0]
+        if not NO_PERSON.search(name) and not PLACE.search(name + NEXT_WORD.match(text, m.end())[0]):
+            words.update(CAPITALISED.findall(name))
+    return words
+
+
 def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[tuple[str, str, str]]]:
     """``text`` with surrogates, and ``(kind, original, surrogate)`` of every replacement."""
     found: list[tuple[str, str, str]] = []
@@ -204,9 +249,7 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[tuple
         kind = "ssn" if kind == "ssn" else "phone"
         return put(kind, m[0], surrogates.digits(kind, m[0]))
 
-    words = {w for m in NAME.finditer(text) for w in re.split("[ -]", m[1])} if TITLE.search(text) else set()
-    words.update(w for m in PERSON.finditer(text) for w in CAPITALISED.findall(m[0]))
-    if words:
+    if words := people(text):
         # Later mentions come without the title or the first name.
         mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(words, key=len, reverse=True)))})\b")
         text = mention.sub(lambda m: put("name", m[0], surrogates.name(m[0])), text)
@@ -219,8 +262,9 @@ def replace_pii(text: Column, key: bytes) -> Column:
     """Struct of ``text`` with all personal data replaced, and ``entities``, the replacements made.
 
     Detects e-mail and IP addresses, card, account, phone and social security
-    numbers, and names that follow a title or begin with a listed first name,
-    with their later mentions.  Phone numbers are found in the groupings usual in
+    numbers, and names that follow a title, begin with a listed first name or
+    stand where only people do, with their later mentions.  Jobs, places and
+    institutions that look like such names stay.  Phone numbers are found in the groupings usual in
     English, French, German and Spanish texts, and without any.
     ``entities`` lists kind, ``digest`` (a keyed hash of the original, equal for
     equal originals) and ``surrogate``.  Null stays null; a text without

@@ -38,24 +38,45 @@ def from_base64(text: str) -> bytes | None:
         return None
 
 
+def json_object(text: str, start: int = 0) -> dict:
+    """The JSON object that fills ``text`` from ``start`` on; empty if there is none."""
+    try:
+        found, end = json.JSONDecoder().raw_decode(text, start)
+    except (ValueError, RecursionError):
+        return {}
+    return found if isinstance(found, dict) and not text[end:].strip() else {}
+
+
+def decoded(text: str) -> str:
+    """Base64 as one character a byte, which is enough to tell JSON."""
+    return (from_base64(text) or b"").decode("latin-1")
+
+
 def is_signed_token(text: str) -> bool:
     """Three parts of base64, the first a JSON header that names its algorithm, the second JSON too."""
     parts = text.split(".")
-    if len(parts) != 3 or not all(parts[:2]):
-        return False
-    try:
-        header, claims = (json.loads(from_base64(p) or b"") for p in parts[:2])
-    except ValueError:
-        return False
-    return isinstance(header, dict) and "alg" in header and isinstance(claims, dict)
+    return len(parts) == 3 and "alg" in json_object(decoded(parts[0])) and is_claims(parts[1])
+
+
+def is_claims(text: str) -> bool:
+    claims = decoded(text)
+    return bool(json_object(claims)) or claims.strip() == "{}"
 
 
 def signed_tokens(run: str) -> Iterator[tuple[int, int]]:
     """Spans of the signed tokens inside a longer run, such as the path of a URL."""
     for m in TOKEN_PARTS.finditer(run):
-        for start in TOKEN_START.finditer(m[1]):
-            if is_signed_token(f"{m[1][start.start() :]}.{m[2]}"):
-                yield m.start() + start.start(), m.end(2)
+        starts = [start.start() for start in TOKEN_START.finditer(m[1])]
+        if not starts or not is_claims(m[2].split(".")[0]):
+            continue
+        # Starts a multiple of four characters apart share their bytes, which are decoded once.
+        headers: dict[int, tuple[int, str]] = {}
+        for start in starts:
+            if start % 4 not in headers:
+                headers[start % 4] = (start, decoded(m[1][start:]))
+            first, header = headers[start % 4]
+            if header.endswith("}") and "alg" in json_object(header, (start - first) // 4 * 3):
+                yield m.start() + start, m.end(2)
                 break
 
 
@@ -107,9 +128,9 @@ def confirmed_kind(text: str) -> str | None:
     """What an encoded string turns out to be once it is decoded."""
     if is_signed_token(text):
         return "signed_token"
-    decoded = [bytes.fromhex(text)] if HEX_ANY_CASE.fullmatch(text) else []
-    decoded += [data for data in [from_base64(text)] if data]
-    return next((kind for data in decoded for kind, fits in (("der_key", is_der_key), ("ssh_key", is_ssh_key)) if fits(data)), None)
+    contents = [bytes.fromhex(text)] if HEX_ANY_CASE.fullmatch(text) else []
+    contents += [data for data in [from_base64(text)] if data]
+    return next((kind for data in contents for kind, fits in (("der_key", is_der_key), ("ssh_key", is_ssh_key)) if fits(data)), None)
 
 
 def secret_spans(text: str) -> list[tuple[int, int, int]]:
