@@ -19,16 +19,23 @@ from rivulet.llm.vocabulary import tokenizer_file
 from rivulet.session import written
 from rivulet.sources import read_table
 
+# From where on a predicted language counts for more than a given one.
+CLEAR_SCORE = 0.3
+CLEAR_CHARS = 200
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language; those without a letter go.
 
-    Missing labels are filled in.  They stay missing if no document has one, as
+    Missing labels are filled in, and labels that clearly contradict a text of
+    some length are put right.  They stay missing if no document has one, as
     there is then nothing to learn the languages from.
     """
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     found = lettered.withColumn("_rv_found", identify_language(spark, F.col("text"), sample_by_language(docs)))
-    return found.withColumn("lang", F.coalesce("lang", F.nullif("_rv_found.lang", F.lit(UNDETERMINED)))).drop("_rv_found")
+    language = F.nullif("_rv_found.lang", F.lit(UNDETERMINED))
+    clear = (F.col("_rv_found.score") >= CLEAR_SCORE) & (F.char_length("text") >= CLEAR_CHARS)
+    return found.withColumn("lang", F.coalesce(F.when(clear, language), "lang", language)).drop("_rv_found")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
