@@ -83,7 +83,7 @@ SPEAKING = re.compile(rf"\b({FULL_NAME}) (?={AFTER_PERSON})\b")
 SPEAKS = re.compile(rf" (?:{AFTER_PERSON})\b")
 INTRODUCES = re.compile(rf"\b(?:{BEFORE_PERSON})\s")
 NO_PERSON = re.compile(rf"\b(?:{NOT_PEOPLE})\b")
-PLACE = re.compile(rf"[^ ] (?:{PLACES})\b|\b(?:{PLACES}) ")
+PLACE = re.compile(rf"[^ ] (?:{PLACES})\b|\b(?:{PLACES}) [^\W\d_a-zß-öø-ÿ]")
 NEXT_WORD = re.compile(r"(?: [^\W\d_]+)?")
 CAPITALISED = re.compile(rf"\b{SURNAME}")
 TITLE = re.compile(rf"\b(?:{TITLES})\b")
