@@ -22,7 +22,7 @@ from rivulet.llm.vocabulary import ByteVocabulary, ChunkResults, in_portions, pa
 
 NEVER = 1 << 60
 PAIRS_HELD = 500_000
-WORDS_HELD = 300_000
+WORDS_HELD = 150_000
 ROWS_DECODED = 500
 
 
