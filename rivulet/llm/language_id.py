@@ -47,7 +47,8 @@ def sample_by_language(labelled: DataFrame, text_col: str = "text", lang_col: st
     for keys in (["lang", F.pmod("hash", F.lit(HASH_GROUPS))], ["lang"]):
         place = F.row_number().over(Window.partitionBy(*keys).orderBy("hash"))
         picked = picked.withColumn("place", place).where(F.col("place") <= documents_per_language).drop("place")
-    texts = rows.join(picked, ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    # As few rows as the sample has, so the texts needn't be shuffled to meet them.
+    texts = rows.join(F.broadcast(picked), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
     samples: dict[str, list[str]] = {}
     for row in texts.orderBy("lang", "hash").collect():
         samples.setdefault(row["lang"], []).append(row["text"])
