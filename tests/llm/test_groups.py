@@ -97,6 +97,15 @@ def test_packed_conversations_read_back(spark, tokenizers_dir):
     assert 0 < seen < 20
 
 
+def test_copied_conversations_fill_sequences(spark, tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    # Made-up chats, all alike: they add no tokens to a sequence after the first.
+    rows = [(c, t, role, "Same again.") for c in range(500) for t, role in enumerate(("user", "assistant"))]
+    packs = format_conversations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), path, pack_tokens=100)
+    assert max(len(p.conversations) for p in packs.collect()) <= 50
+    assert sorted(r.conv_id for r in read_conversations(packs, path).collect()) == list(range(500))
+
+
 def test_escaping_is_reversible():
     draw = random.Random(6)
     for _ in range(3000):
