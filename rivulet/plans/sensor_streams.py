@@ -1,15 +1,14 @@
 """Sensor readings as a stream: routing, running aggregates, windows, changelogs and sinks.
 
-Every job reads ``readings`` with ``readStream``, removes replayed copies
-(same ``seq``) however late they come, and writes through a checkpointed sink
-under a new folder of the shared root.  The returned DataFrame is the sink's final content: the appended rows, or for
-upserting results the latest row per key.
+Every job reads ``readings`` with ``readStream``, counts replayed copies
+(same ``seq``) once however late they come, and writes through a checkpointed sink
+under a new folder of the shared root.  The returned DataFrame is the sink's final content: the appended rows, or
+one row per key.
 
 Event time is ``event_ms`` as a UTC timestamp; arrival time is
-``arrival_ts``.  Aggregations that must count every reading however late
-run in update mode without an event-time watermark, so no reading is
-dropped; their per-batch changes are kept as a changelog and the latest
-change per key is the result.
+``arrival_ts``.  Aggregations count every reading however late: each
+micro-batch is summed up per key, and the sums of all batches are merged.
+What earlier batches brought lies in files, not in the memory of executors.
 """
 
 from __future__ import annotations
@@ -33,30 +32,43 @@ from rivulet.streaming.ordered import keep_ordered
 from rivulet.streaming.sinks import JdbcUpsertTarget, hash_writer, jdbc_upsert, keep_latest
 from rivulet.streaming.slots import BUCKETS, SLOT, SlotTables, upsert
 from rivulet.streaming.sources import stream_table
+from rivulet.streaming.windows import keep_windows
 
 # Spans of the slots in which results over ordered readings are kept: event time, and message numbers.
 HOUR_MS, MESSAGES = 3_600_000, 1_000_000
 
 
-def readings_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """De-duplicated readings as a stream, with ``event_ts`` (event time as a timestamp).
+def _event_us() -> Column:
+    return F.col("event_ms") * 1000
 
-    A copy is dropped however long after the first message it arrives, and no
-    reading is dropped for being late: the ``seq`` of every message stays in
-    the disk-backed state store, dealt out over all tasks.
-    """
-    raw = stream_table(spark, data_dir, "readings", max_files_per_trigger).withColumn("event_ts", F.timestamp_millis("event_ms"))
-    return raw.dropDuplicates(["seq"])
+
+def _last_arrival() -> Column:
+    return F.struct("seq", "event_ms")
+
+
+def _one() -> tuple[Column, str]:
+    """What a reading contributes to a count, and how contributions are joined."""
+    return F.lit(1).cast("bigint"), "sum"
+
+
+def _mean_parts() -> dict[str, tuple[Column, str]]:
+    temperature = F.col("temperature")
+    return {"reading_count": _one(), "total": (temperature, "sum"), "present": (temperature.isNotNull().cast("bigint"), "sum")}
+
+
+def readings_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Readings as a stream, replayed copies included; what handles its micro-batches counts each ``seq`` once."""
+    return stream_table(spark, data_dir, "readings", max_files_per_trigger)
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir or workspace(spark, name)
 
 
-def _append(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    out = _out(spark, name, out_dir)
-    runner.append_to_files(df, out)
-    return spark.read.schema(df.schema).parquet(f"{out}/data")
+def _append(
+    spark: SparkSession, data_dir: str, name: str, out_dir: str | None, shape: Callable[[DataFrame], DataFrame], fmt: str = "parquet"
+) -> DataFrame:
+    return runner.append_new(readings_stream(spark, data_dir), _out(spark, name, out_dir), "seq", shape, fmt)
 
 
 def _ordered(
@@ -67,10 +79,10 @@ def _ordered(
     return keep_ordered(stream, _out(spark, name, out_dir), "sensor_id", order, "temperature", width, results, **reach)
 
 
-def _latest(spark: SparkSession, df: DataFrame, name: str, keys: list[str], out_dir: str | None, mode: str = "update") -> DataFrame:
-    out = _out(spark, name, out_dir)
-    runner.changelog(df, out, mode)
-    return runner.latest_by_key(spark, out, df.schema, keys)
+def _windows(
+    spark: SparkSession, data_dir: str, name: str, out_dir: str | None, time: Column, size: str, values: dict[str, tuple[Column, str]], **options
+) -> DataFrame:
+    return keep_windows(readings_stream(spark, data_dir), _out(spark, name, out_dir), "sensor_id", time, "seq", size, values, **options)
 
 
 def select_labelled(stream: DataFrame, sensor: str = "sensor_1") -> DataFrame:
@@ -85,15 +97,13 @@ def select_labelled(stream: DataFrame, sensor: str = "sensor_1") -> DataFrame:
 
 def sensor_select_labelled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Readings of sensor_1 from both query interfaces, appended with their label."""
-    return _append(spark, select_labelled(readings_stream(spark, data_dir)), "select_labelled", out_dir)
+    return _append(spark, data_dir, "select_labelled", out_dir, select_labelled)
 
 
 def sensor_csv_filter_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, sensor: str = "sensor_1") -> DataFrame:
     """Readings of one sensor appended to a CSV folder as ``id, temperature`` (columns by position)."""
-    out = _out(spark, "csv_filter", out_dir)
-    picked = readings_stream(spark, data_dir).where(F.col("sensor_id") == sensor).select("sensor_id", "temperature")
-    runner.append_to_files(picked.toDF("id", "temperature"), out, fmt="csv")
-    return spark.read.schema("id string, temperature double").csv(f"{out}/data")
+    picked = lambda rows: rows.where(F.col("sensor_id") == sensor).select(F.col("sensor_id").alias("id"), "temperature")
+    return _append(spark, data_dir, "csv_filter", out_dir, picked, "csv")
 
 
 def route_high_low(stream: DataFrame, threshold: float = 30.0) -> DataFrame:
@@ -109,7 +119,7 @@ def route_high_low(stream: DataFrame, threshold: float = 30.0) -> DataFrame:
 
 def sensor_high_low_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Readings routed to high and low streams and unioned back with the combined stream."""
-    return _append(spark, route_high_low(readings_stream(spark, data_dir)), "high_low", out_dir)
+    return _append(spark, data_dir, "high_low", out_dir, route_high_low)
 
 
 def alerts(stream: DataFrame, threshold: float = 30.0) -> DataFrame:
@@ -125,57 +135,55 @@ def alerts(stream: DataFrame, threshold: float = 30.0) -> DataFrame:
 
 def sensor_alert_comap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Warnings and healthy notices in one stream."""
-    return _append(spark, alerts(readings_stream(spark, data_dir)), "alerts", out_dir)
+    return _append(spark, data_dir, "alerts", out_dir, alerts)
 
 
 def sensor_processing_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each reading stamped with the wall-clock time of the micro-batch that processed it."""
-    stamped = readings_stream(spark, data_dir).select("seq", "sensor_id", "event_ms", "temperature", F.current_timestamp().alias("processed_at"))
-    return _append(spark, stamped, "processing_time", out_dir)
+    stamped = lambda rows: rows.select("seq", "sensor_id", "event_ms", "temperature", F.current_timestamp().alias("processed_at"))
+    return _append(spark, data_dir, "processing_time", out_dir, stamped)
 
 
 def sensor_running_min_record(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per sensor, the whole reading with the lowest temperature so far (earliest arrival on ties)."""
-    s = readings_stream(spark, data_dir).where(F.col("temperature").isNotNull())
     record = F.min_by(F.struct("seq", "event_ms", "temperature"), F.struct("temperature", "seq"))
-    agg = s.groupBy("sensor_id").agg(record.alias("r")).select(
-        "sensor_id", F.col("r.seq").alias("seq"), F.col("r.event_ms").alias("event_ms"), F.col("r.temperature").alias("temperature")
-    )
-    return _latest(spark, agg, "running_min", ["sensor_id"], out_dir)
+
+    def lowest(rows: DataFrame, batch_id: int = 0) -> DataFrame:
+        return rows.where(F.col("temperature").isNotNull()).groupBy("sensor_id").agg(record.alias("r")).select("sensor_id", "r.*")
+
+    return runner.keep_summaries(readings_stream(spark, data_dir), _out(spark, "running_min", out_dir), "seq", lowest, lowest)
 
 
 def sensor_running_reduce(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per sensor, the lowest temperature so far and the event time of the latest arrival."""
-    agg = readings_stream(spark, data_dir).groupBy("sensor_id").agg(
-        F.min("temperature").alias("min_temperature"), F.max_by("event_ms", "seq").alias("last_event_ms")
-    )
-    return _latest(spark, agg, "running_reduce", ["sensor_id"], out_dir)
+    lowest = F.min("min_temperature").alias("min_temperature")
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("sensor_id").agg(lowest, F.max("last").alias("last"))
+
+    def summarise(rows: DataFrame, batch_id: int) -> DataFrame:
+        return reduce(rows.select("sensor_id", F.col("temperature").alias("min_temperature"), _last_arrival().alias("last")))
+
+    found = runner.keep_summaries(readings_stream(spark, data_dir), _out(spark, "running_reduce", out_dir), "seq", summarise, reduce)
+    return found.select("sensor_id", "min_temperature", F.col("last.event_ms").alias("last_event_ms"))
 
 
 def sensor_tumble_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: str = "10 seconds") -> DataFrame:
     """Per sensor and event-time tumbling window: readings, mean temperature and window end; late readings count."""
-    agg = readings_stream(spark, data_dir).groupBy("sensor_id", F.window("event_ts", size)).agg(
-        F.count(F.lit(1)).alias("reading_count"), F.avg("temperature").alias("avg_temperature")
-    )
-    shaped = agg.select("sensor_id", F.col("window.end").alias("window_end"), "reading_count", "avg_temperature")
-    return _latest(spark, shaped, "tumble_stats", ["sensor_id", "window_end"], out_dir)
+    found = _windows(spark, data_dir, "tumble_stats", out_dir, _event_us(), size, _mean_parts())
+    return found.select("sensor_id", "window_end", "reading_count", _mean("total", "present").alias("avg_temperature"))
 
 
 def sensor_slide_sum(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
     """Per sensor, temperature sums over sliding event-time windows."""
-    agg = readings_stream(spark, data_dir).groupBy("sensor_id", F.window("event_ts", size, slide)).agg(
-        F.sum("temperature").alias("temperature_sum"), F.count(F.lit(1)).alias("reading_count")
-    )
-    shaped = agg.select("sensor_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "temperature_sum", "reading_count")
-    return _latest(spark, shaped, "slide_sum", ["sensor_id", "window_start"], out_dir)
+    values = {"temperature_sum": (F.col("temperature"), "sum"), "reading_count": _one()}
+    return _windows(spark, data_dir, "slide_sum", out_dir, _event_us(), size, values, slide=slide)
 
 
 def sensor_session_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None, gap_ms: int = 10_000) -> DataFrame:
     """Per sensor, event-time sessions split by more than ``gap_ms`` of silence: bounds, readings and mean temperature."""
-    temperature = F.col("temperature")
-    values = {"reading_count": (F.lit(1).cast("bigint"), "sum"), "total": (temperature, "sum"), "present": (temperature.isNotNull().cast("bigint"), "sum")}
     sessions = keep_sessions(
-        readings_stream(spark, data_dir), _out(spark, "session_stats", out_dir), "sensor_id", F.col("event_ms"), "seq", gap_ms, HOUR_MS, values
+        readings_stream(spark, data_dir), _out(spark, "session_stats", out_dir), "sensor_id", F.col("event_ms"), "seq", gap_ms, HOUR_MS, _mean_parts()
     )
     bounds = [F.timestamp_millis(c).alias(c) for c in ("session_start", "session_end")]
     return sessions.select("sensor_id", *bounds, "reading_count", _mean("total", "present").alias("avg_temperature"))
@@ -183,25 +191,20 @@ def sensor_session_stats(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def sensor_arrival_tumble(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: str = "15 seconds") -> DataFrame:
     """Per sensor and arrival-time tumbling window: lowest temperature and event time of the last arrival."""
-    agg = readings_stream(spark, data_dir).groupBy("sensor_id", F.window("arrival_ts", size)).agg(
-        F.min("temperature").alias("min_temperature"), F.max_by("event_ms", "seq").alias("last_event_ms")
-    )
-    shaped = agg.select("sensor_id", F.col("window.end").alias("window_end"), "min_temperature", "last_event_ms")
-    return _latest(spark, shaped, "arrival_tumble", ["sensor_id", "window_end"], out_dir)
+    values = {"min_temperature": (F.col("temperature"), "min"), "last": (_last_arrival(), "max")}
+    found = _windows(spark, data_dir, "arrival_tumble", out_dir, F.unix_micros("arrival_ts"), size, values)
+    return found.select("sensor_id", "window_end", "min_temperature", F.col("last.event_ms").alias("last_event_ms"))
 
 
 def sensor_arrival_slide(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: str = "15 seconds", slide: str = "5 seconds") -> DataFrame:
     """Per sensor, lowest temperature over sliding arrival-time windows."""
-    agg = readings_stream(spark, data_dir).groupBy("sensor_id", F.window("arrival_ts", size, slide)).agg(
-        F.min("temperature").alias("min_temperature"), F.count(F.lit(1)).alias("reading_count")
-    )
-    shaped = agg.select("sensor_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "min_temperature", "reading_count")
-    return _latest(spark, shaped, "arrival_slide", ["sensor_id", "window_start"], out_dir)
+    values = {"min_temperature": (F.col("temperature"), "min"), "reading_count": _one()}
+    return _windows(spark, data_dir, "arrival_slide", out_dir, F.unix_micros("arrival_ts"), size, values, slide=slide)
 
 
 def sensor_arrival_session(spark: SparkSession, data_dir: str, out_dir: str | None = None, gap_ms: int = 10_000) -> DataFrame:
     """Per sensor, arrival-time sessions split by more than ``gap_ms`` without arrivals: bounds, readings, lowest temperature."""
-    values = {"reading_count": (F.lit(1).cast("bigint"), "sum"), "min_temperature": (F.col("temperature"), "min")}
+    values = {"reading_count": _one(), "min_temperature": (F.col("temperature"), "min")}
     sessions = keep_sessions(
         readings_stream(spark, data_dir), _out(spark, "arrival_session", out_dir), "sensor_id", F.unix_micros("arrival_ts"), "seq", gap_ms * 1000, HOUR_MS * 1000, values
     )
@@ -239,10 +242,13 @@ def sensor_count_slide(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def sensor_top2_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per sensor, the two highest temperatures seen, with rank; only the best two of a micro-batch leave a task."""
-    readings = readings_stream(spark, data_dir).where(F.col("temperature").isNotNull()).select("sensor_id", F.lit(0).alias("temp_rank"), "temperature")
-    return _merged(
-        readings, _out(spark, "top2", out_dir), "sensor_id", lambda rows: top_n_per_group(rows, ["sensor_id"], [F.col("temperature").desc()], 2, "temp_rank")
-    )
+    readings = readings_stream(spark, data_dir).where(F.col("temperature").isNotNull())
+    schema = StructType.fromDDL("sensor_id string, temp_rank int, temperature double")
+
+    def best(rows: DataFrame) -> DataFrame:
+        return top_n_per_group(rows, ["sensor_id"], [F.col("temperature").desc()], 2, "temp_rank").select(*schema.names)
+
+    return _merged(readings, _out(spark, "top2", out_dir), "sensor_id", best, best, schema)
 
 
 def sensor_avg_udaf(spark: SparkSession, data_dir: str, out_dir: str | None = None, parts: int = 32) -> DataFrame:
@@ -276,7 +282,7 @@ def sensor_avg_udaf(spark: SparkSession, data_dir: str, out_dir: str | None = No
             parts=rows,
         )
 
-    readings = readings_stream(spark, data_dir).select("sensor_id", "temperature", (F.col("seq") % parts).alias("part"))
+    readings = readings_stream(spark, data_dir).select("seq", "sensor_id", "temperature", (F.col("seq") % parts).alias("part"))
     schema = StructType.fromDDL("sensor_id string, avg_temperature double, present bigint")
     return _merged(readings, _out(spark, "avg_udaf", out_dir), "sensor_id", merge, average, schema).drop("present")
 
@@ -286,13 +292,13 @@ def _merged(
     out: str,
     key: str,
     merge: Callable[[DataFrame], DataFrame],
-    summarise: Callable[[DataFrame], DataFrame] | None = None,
-    schema: StructType | None = None,
+    summarise: Callable[[DataFrame], DataFrame],
+    schema: StructType,
 ) -> DataFrame:
     """A table of summaries per ``key``, with which each micro-batch, summed up first, is merged."""
-    tables = SlotTables(stream.sparkSession, f"{out}/tables", {"summaries": schema or stream.schema})
-    summed = summarise or merge
-    runner.for_each_batch(stream, f"{out}/checkpoint", lambda batch, n: upsert(written(summed(batch), "summaries"), n, tables, "summaries", key, BUCKETS, merge))
+    tables = SlotTables(stream.sparkSession, f"{out}/tables", {"summaries": schema})
+    handle = lambda rows, n: upsert(written(summarise(rows), "summaries"), n, tables, "summaries", key, BUCKETS, merge)
+    runner.for_each_new(stream, out, "seq", handle, keep=True)
     return tables.current("summaries")
 
 
@@ -435,7 +441,7 @@ def sensor_log_append(spark: SparkSession, data_dir: str, out_dir: str | None =
         if database is not None:
             append_once(good, database, "reading_log", table, batch_id, "id VARCHAR(20) NOT NULL, data DOUBLE NOT NULL")
 
-    runner.for_each_batch(stream, f"{out}/checkpoint", handle)
+    runner.for_each_new(stream, out, "seq", handle, keep=True)
     spark.catalog.refreshTable(table)
     return spark.table(table).select("id", "data")
 
@@ -451,24 +457,19 @@ def sensor_tumble_watermark(
     """Per sensor, event-time tumbling windows with bounded disorder; readings later than their closed window are dropped.
 
     After each micro-batch, windows that end ``disorder`` before the newest
-    event time close and leave the state.  Windows still open when the input
+    event time close.  Windows still open when the input
     ends are part of the result.
     """
-    s = readings_stream(spark, data_dir, max_files_per_trigger).withWatermark("event_ts", disorder)
-    agg = s.groupBy("sensor_id", F.window("event_ts", size)).agg(
-        F.count(F.lit(1)).alias("reading_count"), F.avg("temperature").alias("avg_temperature")
-    )
-    shaped = agg.select("sensor_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "reading_count", "avg_temperature")
-    return _latest(spark, shaped, "tumble_watermark", ["sensor_id", "window_start", "window_end"], out_dir)
+    stream, out = readings_stream(spark, data_dir, max_files_per_trigger), _out(spark, "tumble_watermark", out_dir)
+    found = keep_windows(stream, out, "sensor_id", _event_us(), "seq", size, _mean_parts(), disorder=disorder)
+    return found.select("sensor_id", "window_start", "window_end", "reading_count", _mean("total", "present").alias("avg_temperature"))
 
 
 def sensor_stream_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Readings appended to a folder of text files, one ``SensorReading(id,event_ms,temperature)`` a line; null gives empty text."""
-    out = _out(spark, "stream_text", out_dir)
     fields = [F.coalesce(c, F.lit("")) for c in (F.col("sensor_id"), F.col("event_ms").cast("string"), double_text("temperature"))]
     line = F.concat(F.lit("SensorReading("), F.concat_ws(",", *fields), F.lit(")")).alias("line")
-    runner.append_to_files(readings_stream(spark, data_dir).select(line), out, fmt="text")
-    return spark.read.schema("line string").text(f"{out}/data")
+    return _append(spark, data_dir, "stream_text", out_dir, lambda rows: rows.select(line), "text")
 
 
 # Reference SQL: the final content of each stream equals these batch queries.

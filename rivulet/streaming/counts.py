@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from rivulet.operators.counting import changes_of_counts
 from rivulet.operators.ordering import join_on_keys, keyed_positions, sessionize
 from rivulet.session import written
-from rivulet.streaming.runner import all_batches, for_each_batch, write_batch
+from rivulet.streaming.runner import all_batches, for_each_new, write_batch
 from rivulet.streaming.slots import BUCKETS, SLOT, SlotTables, pick, upsert
 
 
@@ -18,7 +18,8 @@ def keep_count_changelog(stream: DataFrame, out_dir: str, key: str, order_col: s
 
     A new row retracts its key's count and adds the next one.  Only the counts
     are kept between batches; a batch repeated after a restart starts from the
-    same counts and replaces its own changes.
+    same counts and replaces its own changes.  Rows equal in ``order_col`` are
+    copies and count once.
     """
     spark = stream.sparkSession
     counts = StructType().add(key, stream.schema[key].dataType).add("rows", "long")
@@ -33,7 +34,7 @@ def keep_count_changelog(stream: DataFrame, out_dir: str, key: str, order_col: s
         changes = changes_of_counts(numbered, [key], F.col("place") + F.col("before"), count_col)
         write_batch(changes, batch_id, f"{out_dir}/changes")
 
-    for_each_batch(stream, f"{out_dir}/checkpoint", handle)
+    for_each_new(stream, out_dir, order_col, handle, keep=True)
     shape = changes_of_counts(spark.createDataFrame([], counts), [key], F.col("rows"), count_col).schema
     return all_batches(spark, out_dir, shape)
 
@@ -44,8 +45,8 @@ def keep_sessions(stream: DataFrame, out_dir: str, key: str, time: Column, uniqu
     ``values`` maps a name to what a row contributes, as a long or double, and
     the aggregate (``sum``, ``min`` or ``max``) that joins contributions.  Stored sessions
     lie in slots of their start.  A batch reads only the slots with sessions
-    that its rows could extend; a late row may join two of them.  Each row, told
-    apart by ``unique``, must come once.
+    that its rows could extend; a late row may join two of them.  Rows equal in
+    ``unique`` are copies and count once.
 
     Returns ``key``, ``session_start``, ``session_end`` (the last time plus
     ``gap``) and the values.
@@ -69,5 +70,5 @@ def keep_sessions(stream: DataFrame, out_dir: str, key: str, time: Column, uniqu
         reach = {r[0]: (batch_id, r[1]) for r in found.groupBy(SLOT).agg(F.max("last")).collect()}
         tables.commit(batch_id, {s: v for s, v in slots.items() if s not in near} | reach)
 
-    for_each_batch(rows, f"{out_dir}/checkpoint", handle)
+    for_each_new(rows, out_dir, "tie", handle, keep=True)
     return tables.current("sessions").select(key, F.col("start").alias("session_start"), (F.col("last") + gap).alias("session_end"), *values)
