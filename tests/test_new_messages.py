@@ -11,6 +11,7 @@ readings = lambda rows: rows.agg(F.sum("reading_count")).first()[0]
 JOBS = [
     (ss.sensor_tumble_watermark, readings, 4),
     (ss.sensor_arrival_slide, readings, 15),
+    (ss.sensor_tumble_stats, readings, 5),
 ]
 
 
