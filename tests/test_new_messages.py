@@ -12,6 +12,7 @@ JOBS = [
     (ss.sensor_tumble_watermark, readings, 4),
     (ss.sensor_arrival_slide, readings, 15),
     (ss.sensor_tumble_stats, readings, 5),
+    (ss.sensor_select_labelled, lambda rows: rows.count(), 10),
 ]
 
 
