@@ -13,6 +13,7 @@ JOBS = [
     (ss.sensor_arrival_slide, readings, 15),
     (ss.sensor_tumble_stats, readings, 5),
     (ss.sensor_select_labelled, lambda rows: rows.count(), 10),
+    (ss.sensor_high_low_split, lambda rows: rows.count(), 10),
 ]
 
 
