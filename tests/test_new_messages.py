@@ -14,6 +14,7 @@ JOBS = [
     (ss.sensor_tumble_stats, readings, 5),
     (ss.sensor_select_labelled, lambda rows: rows.count(), 10),
     (ss.sensor_high_low_split, lambda rows: rows.count(), 10),
+    (ss.sensor_alert_comap, lambda rows: rows.count(), 5),
 ]
 
 
