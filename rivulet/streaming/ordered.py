@@ -83,8 +83,9 @@ def keep_ordered(
         both = current.withColumn(EARLIER, F.lit(False)).unionByName(earlier.withColumn(EARLIER, F.lit(True)))
         tables.write("results", results(both), batch_id, many)
 
-        final = current.groupBy(key, SLOT).agg(F.max(NUMBER).alias("final"))
-        tables.write("ends", join_on_keys(current, final, [key, SLOT]).where(F.col(NUMBER) > F.col("final") - rows_back), batch_id, many)
+        # Tasks pick the last rows of their own before any are shuffled.
+        ends = top_n_per_group(current, [key, SLOT], [F.col(NUMBER).desc()], rows_back, "place").drop("place")
+        tables.write("ends", ends, batch_id, many)
         changed = {r[0]: (batch_id, None) for r in current.select(SLOT).distinct().collect()}
         tables.commit(batch_id, slots | changed)
 
