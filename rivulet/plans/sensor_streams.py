@@ -22,13 +22,12 @@ from pyspark.sql.types import StructType
 
 from rivulet.functions.registered import register_mean, register_mean_merge
 from rivulet.functions.render import double_text
-from rivulet.operators.ordering import position_frame, range_frame
 from rivulet.operators.ranking import top_n_per_group
 from rivulet.session import workspace, written
 from rivulet.sinks.tables import Database, append_once
 from rivulet.streaming import runner
 from rivulet.streaming.counts import keep_count_changelog, keep_sessions
-from rivulet.streaming.ordered import keep_ordered
+from rivulet.streaming.ordered import BLOCK, in_block, keep_ordered
 from rivulet.streaming.sinks import JdbcUpsertTarget, hash_writer, jdbc_upsert, keep_latest
 from rivulet.streaming.slots import BUCKETS, SLOT, SlotTables, upsert
 from rivulet.streaming.sources import stream_table
@@ -79,6 +78,12 @@ def _ordered(
     return keep_ordered(stream, _out(spark, name, out_dir), "sensor_id", order, "temperature", width, results, **reach)
 
 
+def _framed(rows: DataFrame, preceding: int, aggs: dict[str, Column]) -> DataFrame:
+    """Ordered readings with ``aggs`` over each and the ``preceding`` ones before it."""
+    frame = in_block("sensor_id").rowsBetween(-preceding, 0)
+    return rows.withColumns({name: agg.over(frame) for name, agg in aggs.items()}).where(~F.col("earlier"))
+
+
 def _windows(
     spark: SparkSession, data_dir: str, name: str, out_dir: str | None, time: Column, size: str, values: dict[str, tuple[Column, str]], **options
 ) -> DataFrame:
@@ -221,10 +226,10 @@ def sensor_count_tumble(spark: SparkSession, data_dir: str, out_dir: str | None
     """Per sensor, the lowest temperature of each full block of ``size`` consecutive arrivals."""
 
     def blocks(rows: DataFrame) -> DataFrame:
-        found = rows.groupBy("sensor_id", F.floor((F.col("number") - 1) / size).alias("block_no")).agg(
-            F.min("temperature").alias("min_temperature"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("rows"), F.max(SLOT).alias(SLOT)
+        found = rows.groupBy("sensor_id", BLOCK, SLOT, F.floor((F.col("number") - 1) / size).alias("block_no")).agg(
+            F.min("temperature").alias("min_temperature"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("rows")
         )
-        return found.where(F.col("rows") == size).drop("rows")
+        return found.where(F.col("rows") == size).drop("rows", BLOCK)
 
     return _ordered(spark, data_dir, "count_tumble", out_dir, ["seq"], slot, blocks, rows_back=size - 1)
 
@@ -234,7 +239,7 @@ def sensor_count_slide(spark: SparkSession, data_dir: str, out_dir: str | None =
     means = {"reading_count": F.count(F.lit(1)), "avg_temperature": F.avg("temperature")}
 
     def slides(rows: DataFrame) -> DataFrame:
-        fired = position_frame(rows, ["sensor_id"], "number", size - 1, means).where(~F.col("earlier") & (F.col("number") % slide == 0))
+        fired = _framed(rows, size - 1, means).where(F.col("number") % slide == 0)
         return fired.select("sensor_id", F.col("number").alias("end_no"), *means, SLOT)
 
     return _ordered(spark, data_dir, "count_slide", out_dir, ["seq"], slot, slides, rows_back=size - 1)
@@ -311,8 +316,7 @@ def sensor_over_arrival_stream(spark: SparkSession, data_dir: str, out_dir: str
     last3 = {"last3_count": F.count(F.lit(1)), "last3_avg": F.avg("temperature")}
 
     def frames(rows: DataFrame) -> DataFrame:
-        framed = position_frame(rows, ["sensor_id"], "number", 2, last3).where(~F.col("earlier"))
-        return framed.select("seq", "sensor_id", *last3, _mean("total", "present").alias("running_avg"), SLOT)
+        return _framed(rows, 2, last3).select("seq", "sensor_id", *last3, _mean("total", "present").alias("running_avg"), SLOT)
 
     return _ordered(spark, data_dir, "over_arrival", out_dir, ["seq"], slot, frames, rows_back=2)
 
@@ -322,7 +326,7 @@ def sensor_over_rows_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     frame = {"frame_count": F.count(F.lit(1)), "frame_avg": F.avg("temperature")}
 
     def frames(rows: DataFrame) -> DataFrame:
-        return position_frame(rows, ["sensor_id"], "number", 2, frame).where(~F.col("earlier")).select("seq", "sensor_id", "event_ms", *frame, SLOT)
+        return _framed(rows, 2, frame).select("seq", "sensor_id", "event_ms", *frame, SLOT)
 
     return _ordered(spark, data_dir, "over_rows", out_dir, ["event_ms", "seq"], slot_ms, frames, rows_back=2)
 
@@ -331,11 +335,11 @@ def sensor_over_frames_stream(spark: SparkSession, data_dir: str, out_dir: str |
     """Per reading: running sum and mean by rows, running mean by time, and the trailing mean of ``trailing_ms``."""
 
     def frames(rows: DataFrame) -> DataFrame:
-        framed = range_frame(rows, ["sensor_id"], "event_ms", trailing_ms, {"trailing_avg": F.avg("temperature")}).where(~F.col("earlier"))
+        by_time = in_block("sensor_id", "event_ms")
         # Readings of one instant share the totals of the last of them.
-        instant = Window.partitionBy("sensor_id", "event_ms")
-        last = F.max(F.struct("number", "total", "present")).over(instant)
-        return framed.withColumn("last", last).select(
+        last = F.max(F.when(~F.col("earlier"), F.struct("number", "total", "present"))).over(by_time.rangeBetween(Window.unboundedPreceding, 0))
+        framed = rows.withColumns({"trailing_avg": F.avg("temperature").over(by_time.rangeBetween(-trailing_ms, 0)), "last": last})
+        return framed.where(~F.col("earlier")).select(
             "seq",
             "sensor_id",
             F.col("total").alias("rows_sum"),

@@ -7,24 +7,36 @@ reads the slots from its earliest row on and, of those before, only the few
 rows per key that its frames reach back to.  When messages come in order, that
 is the newest slot alone.  A late one changes later results as if it had come
 in time.
+
+Slots are worked out in blocks of the ordering column.  A key's rows of one
+block are brought together once; all else happens where they are.  What blocks
+need of earlier ones, totals and a few last rows, is gathered per block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from rivulet.operators.ordering import join_on_keys, running_aggregates
+from rivulet.operators.ordering import DEFAULT_ROWS_PER_BUCKET, join_on_keys
 from rivulet.operators.ranking import top_n_per_group
 from rivulet.session import written
 from rivulet.streaming.runner import for_each_batch
 from rivulet.streaming.slots import SLOT, SlotTables, pick
 
-# Added to every row: its place and its key's totals up to it, and whether it belongs to an earlier slot.
+# Added to every row: its place and its key's totals up to it, and whether it belongs to an earlier block.
 NUMBER, TOTAL, PRESENT, EARLIER = "number", "total", "present", "earlier"
+BLOCK = "_rv_block"
+# A block spans at least this many frames, so that few rows are copied to the next one.
+FRAMES_PER_BLOCK = 8
+
+
+def in_block(key: str, *order: str) -> WindowSpec:
+    """A key's rows of one block in their order, for frames within ``results`` of :func:`keep_ordered`."""
+    return Window.partitionBy(key, BLOCK).orderBy(*(order or [NUMBER]))
 
 
 def keep_ordered(
@@ -37,57 +49,123 @@ def keep_ordered(
     results: Callable[[DataFrame], DataFrame],
     rows_back: int = 1,
     span_back: int = 0,
+    rows_per_block: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Apply ``results`` to the rows of a stream in the order ``order`` of each ``key``, and return them all.
 
     ``results`` gets rows with ``number`` (their place in the key's history,
     from 1), ``total`` and ``present`` (sum and count of ``value`` so far), and
-    ``earlier``: true for the key's last ``rows_back`` rows, and all rows within
-    ``span_back`` units of ``order[0]``, before the slots being worked out.
-    These only complete frames.  Its rows keep the column ``SLOT``.  Exact
-    copies of a message count once.
+    ``earlier``: true for rows before the block, which only complete frames.
+    These are the key's last ``rows_back`` rows, with their number but no totals,
+    or with ``span_back`` all rows within so many units of ``order[0]``, with
+    neither.  Frames are windows :func:`in_block`.  The rows returned keep the
+    column ``SLOT``.  Exact copies of a message count once.
     """
     spark, base = stream.sparkSession, stream.schema
-    numbered = StructType([*base.fields, StructField(NUMBER, LongType()), StructField(TOTAL, base[value].dataType), StructField(PRESENT, LongType())])
-    probe = spark.createDataFrame([], StructType([*numbered.fields, StructField(SLOT, LongType())])).withColumn(EARLIER, F.lit(False))
-    shape = results(probe).drop(SLOT).schema
-    tables = SlotTables(spark, f"{out_dir}/tables", {"rows": numbered, "ends": numbered, "results": shape})
+    running = [StructField(NUMBER, LongType()), StructField(TOTAL, base[value].dataType), StructField(PRESENT, LongType())]
+    numbered = StructType([*base.fields, *running])
+    places = [StructField(EARLIER, BooleanType()), StructField(BLOCK, LongType()), StructField(SLOT, LongType())]
+    shape = results(spark.createDataFrame([], StructType([*numbered.fields, *places]))).drop(SLOT).schema
+    tables = SlotTables(spark, f"{out_dir}/tables", {"rows": base, "ends": numbered, "results": shape})
+    others = [c for c in base.names if c != key]
+    place = F.col(order[0])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.withColumn(SLOT, F.floor(F.col(order[0]) / slot_width))
-        slots, (first, last) = tables.slots(batch_id), new.agg(F.min(SLOT), F.max(SLOT)).first()
+        slots = tables.slots(batch_id)
+        slot = F.floor(place / slot_width)
+        first, last, count = batch.agg(F.min(slot), F.max(slot), F.count(place)).first()
         if first is None:
             tables.commit(batch_id, slots)
             return
-        many = last > first
-        later = tables.read("rows", pick(slots, [s for s in slots if s >= first])).select(new.columns)
-        ends = tables.read("ends", pick(slots, [s for s in slots if s < first]))
-        before = top_n_per_group(ends, [key], [F.col(NUMBER).desc()], rows_back, "place")
-        if slots:
-            before = written(before, "earlier-rows")
-
-        running = {NUMBER: ("count", F.lit(1)), TOTAL: ("sum", F.col(value)), PRESENT: ("count", F.col(value))}
-        rows = later.unionByName(new)
-        local = running_aggregates(rows.distinct(), [key], order, running, rows=rows.count())
-        carried = before.where("place = 1").select(key, *[F.col(c).alias(f"before_{c}") for c in running])
-        joined = join_on_keys(local, carried, [key], "left")
-        # A sum stays null until there is a value.
-        total = F.coalesce(F.col(TOTAL) + F.col(f"before_{TOTAL}"), TOTAL, f"before_{TOTAL}")
-        counts = {c: (F.col(c) + F.coalesce(f"before_{c}", F.lit(0))).cast("bigint") for c in (NUMBER, PRESENT)}
-        current = tables.write("rows", joined.withColumns({**counts, TOTAL: total}), batch_id, many)
-
-        earlier = before.drop("place")
-        if span_back:
-            start = first * slot_width - span_back
-            earlier = tables.read("rows", pick(slots, range(start // slot_width, first))).where(F.col(order[0]) >= start)
-        both = current.withColumn(EARLIER, F.lit(False)).unionByName(earlier.withColumn(EARLIER, F.lit(True)))
-        tables.write("results", results(both), batch_id, many)
-
-        # Tasks pick the last rows of their own before any are shuffled.
-        ends = top_n_per_group(current, [key, SLOT], [F.col(NUMBER).desc()], rows_back, "place").drop("place")
-        tables.write("ends", ends, batch_id, many)
-        changed = {r[0]: (batch_id, None) for r in current.select(SLOT).distinct().collect()}
+        start = first * slot_width - span_back
+        stored = pick(slots, [s for s in slots if s >= (start // slot_width if span_back else first)])
+        rows = batch.where(place.isNotNull())
+        if stored:
+            found = tables.read("rows", stored).where(place >= start).drop(SLOT)
+            rows, last, count = rows.unionByName(found), max(last, *stored), count + found.count()
+
+        # Blocks per slot.
+        parts = max(1, min(round(count / ((last - first + 1) * rows_per_block)), slot_width // (FRAMES_PER_BLOCK * (span_back + 1))))
+
+        def block(at: Column) -> Column:
+            own = F.floor(at / slot_width)
+            return (own * parts + F.floor((at - own * slot_width) * parts / slot_width)).cast("bigint")
+
+        blocks = F.explode(F.sequence(block(place), block(place + span_back))) if span_back else block(place)
+        placed = rows.withColumn(BLOCK, blocks).where(F.col(BLOCK) >= first * parts)
+        # Few tasks share a slot, which saves many small files.
+        dealt = placed.repartitionByRange(BLOCK, key).distinct().withColumn(EARLIER, F.col(BLOCK) != block(place))
+        own, sofar = ~F.col(EARLIER), in_block(key, *order).rowsBetween(Window.unboundedPreceding, 0)
+        local = {
+            NUMBER: F.count(F.when(own, 1)).over(sofar),
+            TOTAL: F.sum(F.when(own, F.col(value))).over(sofar),
+            PRESENT: F.count(F.when(own, F.col(value))).over(sofar),
+            "at_end": F.lead(F.lit(True), rows_back).over(in_block(key, *order)).isNull(),
+        }
+        current = dealt.withColumns(local).persist()
+        try:
+            before = tables.read("ends", pick(slots, [s for s in slots if s < first])).withColumn(BLOCK, F.lit(first * parts - 1))
+            before = top_n_per_group(before, [key], [F.col(NUMBER).desc()], rows_back, "nth")
+            ends = written(_ends(current.where(own & F.col("at_end")), before, key, others, rows_back), "block-ends")
+
+            tables.write("rows", current.where(own).withColumn(SLOT, _slot(parts)), batch_id)
+            rows = join_on_keys(current.drop("at_end"), ends.drop("tail"), [key, BLOCK])
+            if not span_back:
+                rows = _with_context(rows, others)
+            # A sum stays null until there is a value.
+            total = F.when(~F.col(EARLIER), F.coalesce(F.col(TOTAL) + F.col("total_before"), TOTAL, "total_before"))
+            counts = {NUMBER: F.col(NUMBER) + F.col("number_before"), PRESENT: F.col(PRESENT) + F.col("present_before")}
+            rows = rows.withColumns({**counts, TOTAL: total, SLOT: _slot(parts)}).drop("number_before", "total_before", "present_before", "context")
+            tables.write("results", results(rows), batch_id)
+        finally:
+            current.unpersist()
+
+        kept = ends.where(F.col(BLOCK) >= first * parts).select("*", F.inline("tail")).select(
+            key,
+            *[F.col("row").getField(c).alias(c) for c in others],
+            (F.col(NUMBER) + F.col("number_before")).alias(NUMBER),
+            F.coalesce(F.col(TOTAL) + F.col("total_before"), TOTAL, "total_before").alias(TOTAL),
+            (F.col(PRESENT) + F.col("present_before")).alias(PRESENT),
+            _slot(parts).alias(SLOT),
+        )
+        tables.write("ends", top_n_per_group(kept, [key, SLOT], [F.col(NUMBER).desc()], rows_back, "nth"), batch_id, gather=True)
+        changed = {r[0]: (batch_id, None) for r in ends.where(F.col(BLOCK) >= first * parts).select(_slot(parts)).distinct().collect()}
         tables.commit(batch_id, slots | changed)
 
     for_each_batch(stream, f"{out_dir}/checkpoint", handle, keep=False)
     return tables.current("results")
+
+
+def _slot(parts: int) -> Column:
+    return F.floor(F.col(BLOCK) / parts)
+
+
+def _ends(last_rows: DataFrame, before: DataFrame, key: str, others: list[str], rows_back: int) -> DataFrame:
+    """Per key and block its last rows (``tail``), the totals before it and the last rows before it (``context``)."""
+    row = F.struct(NUMBER, TOTAL, PRESENT, F.struct(*others).alias("row"))
+    tails = last_rows.select(key, BLOCK, row.alias("end")).unionByName(before.select(key, BLOCK, row.alias("end")))
+    tails = tails.groupBy(key, BLOCK).agg(F.sort_array(F.collect_list("end")).alias("tail"))
+    by_block, end = Window.partitionBy(key).orderBy(BLOCK), F.element_at("tail", -1)
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    near = F.flatten(F.collect_list("tail").over(by_block.rowsBetween(-rows_back, -1)))
+    return tails.select(
+        "*",
+        F.coalesce(F.sum(end[NUMBER]).over(earlier), F.lit(0)).alias("number_before"),
+        F.sum(end[TOTAL]).over(earlier).alias("total_before"),
+        F.coalesce(F.sum(end[PRESENT]).over(earlier), F.lit(0)).alias("present_before"),
+        F.slice(near["row"], F.greatest(F.size(near) - rows_back + 1, F.lit(1)), rows_back).alias("context"),
+    )
+
+
+def _with_context(rows: DataFrame, others: list[str]) -> DataFrame:
+    """Put the last rows before a block in front of its first row, numbered down from 0."""
+    kept = [c for c in rows.columns if c not in (*others, NUMBER, TOTAL, PRESENT, EARLIER)]
+    own = F.struct(*others, NUMBER, TOTAL, PRESENT, EARLIER)
+
+    def earlier(row: Column, i: Column) -> Column:
+        number = (i + 1 - F.size("context")).cast("bigint")
+        total = F.lit(None).cast(rows.schema[TOTAL].dataType)
+        return F.struct(*[row[c].alias(c) for c in others], number.alias(NUMBER), total.alias(TOTAL), F.lit(None).cast("bigint").alias(PRESENT), F.lit(True).alias(EARLIER))
+
+    both = F.when(F.col(NUMBER) == 1, F.concat(F.transform("context", earlier), F.array(own))).otherwise(F.array(own))
+    return rows.select(*kept, F.inline(both))

@@ -1,6 +1,7 @@
 """Tables that streams change in place: later runs read little, and repeated batches change nothing."""
 
 import os
+from functools import partial
 
 import duckdb
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from rivulet.operators.ranking import top_n_per_group
 from rivulet.plans import sensor_streams as ss
 from rivulet.sinks.tables import append_once
+from rivulet.streaming.ordered import keep_ordered
 from rivulet.streaming.slots import SlotTables, upsert
 from tests.helpers import assert_same_rows
 
@@ -129,3 +131,9 @@ def test_database_gets_each_batch_once(spark):
     assert not append_once(rows, database, "log", "a", 0)
     assert append_once(rows, database, "log", "another stream", 0)
     assert content() == [("s", 2), ("t", 2)]
+
+
+@pytest.mark.parametrize("job, sql, options", ORDERED[:5])
+def test_small_blocks_share_totals_and_frames(spark, sf_small, scratch, monkeypatch, job, sql, options):
+    monkeypatch.setattr(ss, "keep_ordered", partial(keep_ordered, rows_per_block=100))
+    assert_same_rows(job(spark, sf_small, out_dir=scratch), sql, sf_small)
