@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,10 @@ from rivulet.session import written
 from rivulet.streaming.runner import all_batches, for_each_new, write_batch
 from rivulet.streaming.slots import BUCKETS, SLOT, SlotTables, pick, upsert
 
+BLOCK = "_rv_block"
+# Gaps that a block of one key's rows spans.
+GAPS_PER_BLOCK = 64
+
 
 def keep_count_changelog(stream: DataFrame, out_dir: str, key: str, order_col: str, count_col: str) -> DataFrame:
     """Append the changes of each key's running row count with every micro-batch, and return them all.
@@ -44,7 +48,8 @@ def keep_sessions(stream: DataFrame, out_dir: str, key: str, time: Column, uniqu
 
     ``values`` maps a name to what a row contributes, as a long or double, and
     the aggregate (``sum``, ``min`` or ``max``) that joins contributions.  Stored sessions
-    lie in slots of their start.  A batch reads only the slots with sessions
+    lie in slots of their start.  A batch's rows are first joined to sessions
+    within blocks of a key's time, and only these are merged further.  It reads only the slots with sessions
     that its rows could extend; a late row may join two of them.  Rows equal in
     ``unique`` are copies and count once.
 
@@ -59,7 +64,16 @@ def keep_sessions(stream: DataFrame, out_dir: str, key: str, time: Column, uniqu
     tables = SlotTables(spark, f"{out_dir}/tables", {"sessions": sessions})
     slot = F.floor(F.col("start") / slot_width)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def within_blocks(batch: DataFrame) -> DataFrame:
+        # A block's rows lie in one task, so nothing is shuffled here.
+        block = Window.partitionBy(key, BLOCK).orderBy("start", "tie")
+        leap = F.coalesce(F.col("start") - F.lag("start").over(block) > gap, F.lit(False)).cast("int")
+        numbered = batch.withColumn("_rv_leap", leap).withColumn("_rv_session", F.sum("_rv_leap").over(block.rowsBetween(Window.unboundedPreceding, 0)))
+        found = numbered.groupBy(key, BLOCK, "_rv_session").agg(F.min("start").alias("start"), *[agg.alias(name) for name, agg in merged.items()])
+        return found.select(*sessions.names)
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        batch = written(within_blocks(rows), "sessions")
         slots = tables.slots(batch_id)
         spans = [tuple(r) for r in batch.groupBy(slot).agg(F.min("start"), F.max("last")).collect()]
         new_slots = {s for s, _, _ in spans}
@@ -70,5 +84,6 @@ def keep_sessions(stream: DataFrame, out_dir: str, key: str, time: Column, uniqu
         reach = {r[0]: (batch_id, r[1]) for r in found.groupBy(SLOT).agg(F.max("last")).collect()}
         tables.commit(batch_id, {s: v for s, v in slots.items() if s not in near} | reach)
 
-    for_each_new(rows, out_dir, "tie", handle, keep=True)
+    blocks = F.floor(F.col("start") / (GAPS_PER_BLOCK * gap))
+    for_each_new(rows.withColumn(BLOCK, blocks), out_dir, "tie", handle, [key, BLOCK])
     return tables.current("sessions").select(key, F.col("start").alias("session_start"), (F.col("last") + gap).alias("session_end"), *values)
