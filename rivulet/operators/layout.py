@@ -49,10 +49,14 @@ def sample_with_replacement(df: DataFrame, mean: float, seed: int) -> DataFrame:
 def write_compacted(df: DataFrame, path: str, n_files: int, fmt: str = "parquet") -> None:
     """Write the rows as ``n_files`` files (fewer only when there are fewer rows).
 
-    A round-robin repartition spreads rows evenly; Spark keeps an explicit
-    partition count as requested.
+    ``df`` is read from files.  If these can be joined to ``n_files`` shares of
+    similar size, each task copies its share straight from them.  Else a
+    round-robin repartition spreads the rows evenly.
     """
-    df.repartition(n_files).write.format(fmt).mode("errorifexists").save(path)
+    joined = df.coalesce(n_files)
+    shares = [r["count"] for r in joined.groupBy(F.spark_partition_id().alias("share")).count().collect()]
+    even = len(shares) == n_files and max(shares) <= 1.5 * min(shares)
+    (joined if even else df.repartition(n_files)).write.format(fmt).mode("errorifexists").save(path)
 
 
 def key_bucket(key: str, n: int):
