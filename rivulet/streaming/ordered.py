@@ -8,13 +8,15 @@ rows per key that its frames reach back to.  When messages come in order, that
 is the newest slot alone.  A late one changes later results as if it had come
 in time.
 
-Slots are worked out in blocks of the ordering column.  A key's rows of one
-block are brought together once; all else happens where they are.  What blocks
-need of earlier ones, totals and a few last rows, is gathered per block.
+Slots are worked out in blocks: a range of the ordering column for a share of
+the keys.  A block's rows are brought together once; all else happens where they
+are.  What blocks need of earlier ones, totals and a few last rows, is gathered
+per block and sent to the rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -32,6 +34,8 @@ NUMBER, TOTAL, PRESENT, EARLIER = "number", "total", "present", "earlier"
 BLOCK = "_rv_block"
 # A block spans at least this many frames, so that few rows are copied to the next one.
 FRAMES_PER_BLOCK = 8
+# Rows that a task gets on average, and a block at most where slots and keys are alike.
+ROWS_PER_TASK = 100_000
 
 
 def in_block(key: str, *order: str) -> WindowSpec:
@@ -73,28 +77,34 @@ def keep_ordered(
     def handle(batch: DataFrame, batch_id: int) -> None:
         slots = tables.slots(batch_id)
         slot = F.floor(place / slot_width)
-        first, last, count = batch.agg(F.min(slot), F.max(slot), F.count(place)).first()
-        if first is None:
+        sizes = {r[0]: r[1] for r in batch.where(place.isNotNull()).groupBy(slot).count().collect()}
+        if not sizes:
             tables.commit(batch_id, slots)
             return
+        first, count = min(sizes), sum(sizes.values())
+        # A join by block and key leaves rows that are partitioned by block where they are.  Holds for this stream's own session only.
+        batch.sparkSession.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
         start = first * slot_width - span_back
         stored = pick(slots, [s for s in slots if s >= (start // slot_width if span_back else first)])
         rows = batch.where(place.isNotNull())
         if stored:
             found = tables.read("rows", stored).where(place >= start).drop(SLOT)
-            rows, last, count = rows.unionByName(found), max(last, *stored), count + found.count()
+            rows, count = rows.unionByName(found), count + found.count()
 
-        # Blocks per slot.
-        parts = max(1, min(round(count / ((last - first + 1) * rows_per_block)), slot_width // (FRAMES_PER_BLOCK * (span_back + 1))))
+        # Ranges per slot, and shares of the keys per range.  Few blocks to a slot save many small files.
+        per_slot = count / len(sizes.keys() | stored.keys())
+        ranges = max(1, min(round(per_slot / rows_per_block), slot_width // (FRAMES_PER_BLOCK * (span_back + 1))))
+        shares, tasks = math.ceil(per_slot / ranges / ROWS_PER_TASK), math.ceil(count / ROWS_PER_TASK)
+        parts = ranges * shares
 
         def block(at: Column) -> Column:
             own = F.floor(at / slot_width)
-            return (own * parts + F.floor((at - own * slot_width) * parts / slot_width)).cast("bigint")
+            nth = own * ranges + F.floor((at - own * slot_width) * ranges / slot_width)
+            return (nth * shares + F.pmod(F.xxhash64(key), F.lit(shares))).cast("bigint")
 
-        blocks = F.explode(F.sequence(block(place), block(place + span_back))) if span_back else block(place)
+        blocks = F.explode(F.sequence(block(place), block(place + span_back), F.lit(shares).cast("bigint"))) if span_back else block(place)
         placed = rows.withColumn(BLOCK, blocks).where(F.col(BLOCK) >= first * parts)
-        # Few tasks share a slot, which saves many small files.
-        dealt = placed.repartitionByRange(BLOCK, key).distinct().withColumn(EARLIER, F.col(BLOCK) != block(place))
+        dealt = placed.repartition(tasks, BLOCK).distinct().withColumn(EARLIER, F.col(BLOCK) != block(place))
         own, sofar = ~F.col(EARLIER), in_block(key, *order).rowsBetween(Window.unboundedPreceding, 0)
         local = {
             NUMBER: F.count(F.when(own, 1)).over(sofar),
@@ -109,7 +119,8 @@ def keep_ordered(
             ends = written(_ends(current.where(own & F.col("at_end")), before, key, others, rows_back), "block-ends")
 
             tables.write("rows", current.where(own).withColumn(SLOT, _slot(parts)), batch_id)
-            rows = join_on_keys(current.drop("at_end"), ends.drop("tail"), [key, BLOCK])
+            # Dealt out like the rows, which therefore stay where they are.
+            rows = join_on_keys(current.drop("at_end"), ends.drop("tail").repartition(tasks, BLOCK), [key, BLOCK], never_null=[BLOCK])
             if not span_back:
                 rows = _with_context(rows, others)
             # A sum stays null until there is a value.

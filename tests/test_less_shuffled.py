@@ -2,11 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators.layout import write_compacted
 from rivulet.plans import sensor_streams as ss
 from rivulet.streaming import counts
+from rivulet.streaming.slots import SlotTables
 
 
 def test_only_sessions_are_merged_across_blocks(spark, scratch, monkeypatch):
@@ -41,3 +43,26 @@ def test_files_of_similar_size_are_joined_without_a_shuffle(spark, scratch, monk
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert len([f for f in os.listdir(f"{scratch}/out") if f.endswith(".parquet")]) == 4
     assert spark.read.parquet(f"{scratch}/out").distinct().count() == 16000
+
+
+@pytest.mark.parametrize("job", [ss.sensor_over_rows_stream, ss.sensor_over_frames_stream, ss.sensor_count_tumble])
+def test_ordered_readings_are_shuffled_once(spark, sf_small, scratch, monkeypatch, job):
+    plans, write = {}, SlotTables.write
+
+    def watched(self, table, rows, *args, **options):
+        plans[table] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(self, table, rows, *args, **options)
+
+    monkeypatch.setattr(SlotTables, "write", watched)
+    # What blocks need of earlier ones may be too large to be broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        job(spark, sf_small, out_dir=scratch)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plans["results"]
+    # Only the first shuffle, by block, is left; a range shuffle would read the input once more for its borders.
+    assert "ENSURE_REQUIREMENTS" not in plans["results"]
+    assert "rangepartitioning" not in plans["results"]
+    # The caller's session keeps its settings.
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"

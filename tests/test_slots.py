@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rivulet.operators.ranking import top_n_per_group
 from rivulet.plans import sensor_streams as ss
 from rivulet.sinks.tables import append_once
+from rivulet.streaming import ordered
 from rivulet.streaming.ordered import keep_ordered
 from rivulet.streaming.slots import SlotTables, upsert
 from tests.helpers import assert_same_rows
@@ -137,3 +138,24 @@ def test_database_gets_each_batch_once(spark):
 def test_small_blocks_share_totals_and_frames(spark, sf_small, scratch, monkeypatch, job, sql, options):
     monkeypatch.setattr(ss, "keep_ordered", partial(keep_ordered, rows_per_block=100))
     assert_same_rows(job(spark, sf_small, out_dir=scratch), sql, sf_small)
+
+
+@pytest.mark.parametrize("job, sql, options", ORDERED[:5])
+def test_blocks_share_out_keys(spark, scratch, monkeypatch, job, sql, options):
+    # Made-up readings: sensors without a name or a value, copies, and one reading with a clock that wasn't set.
+    rows = spark.range(600).select(
+        F.col("id").alias("seq"),
+        F.when(F.col("id") % 5 > 0, F.concat(F.lit("sensor_"), F.col("id") % 5)).alias("sensor_id"),
+        F.when(F.col("id") != 77, 1_772_409_600_000 + F.col("id") * 7_919 % 600 * 20_000).otherwise(0).alias("event_ms"),
+        F.when(F.col("id") % 7 > 0, F.col("id") % 40 / 2).alias("temperature"),
+        F.timestamp_seconds(F.col("id") + 1_772_409_600).alias("arrival_ts"),
+    )
+    deliver(rows.union(rows.where("seq % 9 = 0")), scratch)
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(ss, "keep_ordered", partial(keep_ordered, rows_per_block=50))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        result = job(spark, scratch, **options)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert_same_rows(result, sql, scratch)
