sensor_count_tumble: rows of earlier blocks are added once a block

Symptom: Readings were read three times and shuffled again to join what blocks need of earlier ones. Every reading also carried the last rows of the block before, which only its first reading uses, and was packed into an array and unpacked again.
Evidence: Over 5 million readings, 397 MB were shuffled and 16.2 million rows read; the plan has a Generate over all joined rows.
Fix: The last rows before a block are now added to it by a plain union, dealt out like the block. The join brings totals only. The single shuffle itself came with the change to sensor_over_rows_stream.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 868 -> 880 s, shuffle 1.40 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 9.15 -> 8.23 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 176 -> 369 MB; at 6 GB of input CPU 4384 -> 3390 s, shuffle 23.58 -> 8.49 GB, spill 0.00 -> 0.00 GB, read 54.59 -> 49.34 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 717 -> 854 s, shuffle 1.39 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 8.95 -> 7.99 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 185 -> 369 MB.

@@ -94,7 +94,9 @@ def keep_ordered(
         # Ranges per slot, and shares of the keys per range.  Few blocks to a slot save many small files.
         per_slot = count / len(sizes.keys() | stored.keys())
         ranges = max(1, min(round(per_slot / rows_per_block), slot_width // (FRAMES_PER_BLOCK * (span_back + 1))))
-        shares, tasks = math.ceil(per_slot / ranges / ROWS_PER_TASK), math.ceil(count / ROWS_PER_TASK)
+        shares = math.ceil(per_slot / ranges / ROWS_PER_TASK)
+        # With a single task, Spark would shuffle again after the union below.
+        tasks = max(2, math.ceil(count / ROWS_PER_TASK))
         parts = ranges * shares
 
         def block(at: Column) -> Column:
@@ -120,13 +122,15 @@ def keep_ordered(
 
             tables.write("rows", current.where(own).withColumn(SLOT, _slot(parts)), batch_id)
             # Dealt out like the rows, which therefore stay where they are.
-            rows = join_on_keys(current.drop("at_end"), ends.drop("tail").repartition(tasks, BLOCK), [key, BLOCK], never_null=[BLOCK])
-            if not span_back:
-                rows = _with_context(rows, others)
+            totals = ends.drop("tail", "context").repartition(tasks, BLOCK)
+            rows = join_on_keys(current.drop("at_end"), totals, [key, BLOCK], never_null=[BLOCK])
             # A sum stays null until there is a value.
             total = F.when(~F.col(EARLIER), F.coalesce(F.col(TOTAL) + F.col("total_before"), TOTAL, "total_before"))
             counts = {NUMBER: F.col(NUMBER) + F.col("number_before"), PRESENT: F.col(PRESENT) + F.col("present_before")}
-            rows = rows.withColumns({**counts, TOTAL: total, SLOT: _slot(parts)}).drop("number_before", "total_before", "present_before", "context")
+            rows = rows.withColumns({**counts, TOTAL: total}).drop("number_before", "total_before", "present_before")
+            if not span_back:
+                rows = rows.unionByName(_context(ends, key, others).repartition(tasks, BLOCK), allowMissingColumns=True)
+            rows = rows.withColumn(SLOT, _slot(parts))
             tables.write("results", results(rows), batch_id)
         finally:
             current.unpersist()
@@ -168,15 +172,8 @@ def _ends(last_rows: DataFrame, before: DataFrame, key: str, others: list[str],
     )
 
 
-def _with_context(rows: DataFrame, others: list[str]) -> DataFrame:
-    """Put the last rows before a block in front of its first row, numbered down from 0."""
-    kept = [c for c in rows.columns if c not in (*others, NUMBER, TOTAL, PRESENT, EARLIER)]
-    own = F.struct(*others, NUMBER, TOTAL, PRESENT, EARLIER)
-
-    def earlier(row: Column, i: Column) -> Column:
-        number = (i + 1 - F.size("context")).cast("bigint")
-        total = F.lit(None).cast(rows.schema[TOTAL].dataType)
-        return F.struct(*[row[c].alias(c) for c in others], number.alias(NUMBER), total.alias(TOTAL), F.lit(None).cast("bigint").alias(PRESENT), F.lit(True).alias(EARLIER))
-
-    both = F.when(F.col(NUMBER) == 1, F.concat(F.transform("context", earlier), F.array(own))).otherwise(F.array(own))
-    return rows.select(*kept, F.inline(both))
+def _context(ends: DataFrame, key: str, others: list[str]) -> DataFrame:
+    """The last rows before each block, with their number but no totals."""
+    rows = ends.select(key, BLOCK, "number_before", F.size("context").alias("rows"), F.posexplode("context").alias("i", "row"))
+    number = F.col("number_before") - F.col("rows") + F.col("i") + 1
+    return rows.select(key, BLOCK, *[F.col("row").getField(c).alias(c) for c in others], number.alias(NUMBER), F.lit(True).alias(EARLIER))

@@ -64,5 +64,7 @@ def test_ordered_readings_are_shuffled_once(spark, sf_small, scratch, monkeypatc
     # Only the first shuffle, by block, is left; a range shuffle would read the input once more for its borders.
     assert "ENSURE_REQUIREMENTS" not in plans["results"]
     assert "rangepartitioning" not in plans["results"]
+    # Rows of earlier blocks are added as they are, not unpacked from each row.
+    assert "Generate inline" not in plans["results"]
     # The caller's session keeps its settings.
     assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
